@@ -27,16 +27,17 @@ from dirlens.functions.text import (
 )
 from dirlens.site import DEFAULT_SITE, SiteProfile
 
+# The card fields in the order the listing rows and exports show them.
 CARD_FIELDS = [
     "name",
     "description",
     "tags",
     "logo_url",
-    "external_url",
     "rating",
     "review_count",
     "pricing",
     "badge",
+    "external_url",
 ]
 
 
