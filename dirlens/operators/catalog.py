@@ -322,3 +322,24 @@ def top_categories(counts: DataFrame, k: int = 6) -> DataFrame:
         F.row_number().over(Window.orderBy(F.desc("tools"), F.col("category"))).cast("int").alias("rank"),
         *[c for c in counts.columns],
     )
+
+
+# -- reference SQL ---------------------------------------------------------------------------
+# Merging exports stated in plain SQL (DuckDB dialect) over prior_catalog, used by the tests.
+
+DEDUP_LAST_WINS_SQL = """
+WITH k AS (
+    SELECT DISTINCT * FROM prior_catalog WHERE url <> ''
+), firsts AS (
+    SELECT url, run_id, position FROM k
+    QUALIFY row_number() OVER (PARTITION BY url ORDER BY run_id, position) = 1
+), ranked AS (
+    SELECT url, row_number() OVER (ORDER BY run_id, position) - 1 AS position FROM firsts
+), lasts AS (
+    SELECT * FROM k
+    QUALIFY row_number() OVER (PARTITION BY url ORDER BY run_id DESC, position DESC) = 1
+)
+SELECT CAST(r.position AS BIGINT) AS position, l.name, l.description, l.category, l.subcategory,
+       l.tags, l.url, l.logo_url, l.rating, l.review_count, l.pricing, l.badge, l.external_url
+FROM lasts l JOIN ranked r ON r.url = l.url
+"""

@@ -54,7 +54,10 @@ def running_totals(
         *[F.coalesce(F.sum(f"_bt_{n}").over(before), F.lit(0)).alias(f"_pr_{n}") for n in sums],
         *[F.last(f"_bt_{n}", ignorenulls=True).over(before).alias(f"_pr_{n}") for n in lasts],
     )
-    out = local.join(prior, part)
+    # Keys may be null (a task without a name is still a task), so match them null-safely.
+    renamed = prior.select(*[F.col(c).alias(f"_j_{c}") for c in part], *[c for c in prior.columns if c not in part])
+    cond = [local[c].eqNullSafe(renamed[f"_j_{c}"]) for c in part]
+    out = local.join(renamed, cond).drop(*[f"_j_{c}" for c in part])
     for n in sums:
         out = out.withColumn(n, F.col(f"_pr_{n}") + F.col(f"_in_{n}"))
     for n in lasts:
@@ -248,9 +251,10 @@ def open_tasks(events: DataFrame, n: int = 4, block: int = BLOCK) -> DataFrame:
         F.count_if(_is("task_start")).alias("starts"),
     )
     per_name = per_name.withColumn("open", F.col("final") - F.least(F.lit(0), F.col("lowest")))
+    per_name = per_name.withColumnRenamed("run_id", "_run").withColumnRenamed("name", "_name")
     open_starts = (
         running.filter(_is("task_start"))
-        .join(per_name, ["run_id", "name"])
+        .join(per_name, (F.col("run_id") == F.col("_run")) & F.col("name").eqNullSafe(F.col("_name")))
         .filter(F.col("start_rank") > F.col("starts") - F.col("open"))
         .select("run_id", "seq", "name")
     )
@@ -271,3 +275,155 @@ def open_tasks(events: DataFrame, n: int = 4, block: int = BLOCK) -> DataFrame:
             F.greatest(F.coalesce(F.col("n_open"), F.lit(0)) - F.lit(n), F.lit(0)).cast("bigint").alias("overflow"),
         )
     )
+
+
+# -- reference SQL ---------------------------------------------------------------------------
+# The same results stated in plain SQL (DuckDB dialect) over the raw tables, used by the
+# tests to check the Spark plans above, which are shaped for scale rather than clarity.
+
+FETCH_OUTCOMES_SQL = """
+WITH f AS (
+    SELECT DISTINCT run_id, url, attempt, max_retries, ts, status, error
+    FROM fetch_log WHERE attempt <= max_retries
+), decisive AS (
+    SELECT run_id, url, attempt, status
+    FROM f WHERE error IS NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY run_id, url ORDER BY attempt, ts, status NULLS FIRST) = 1
+), keys AS (
+    SELECT run_id, url, max(attempt) AS last_attempt FROM f GROUP BY run_id, url
+)
+SELECT k.run_id, k.url,
+       CASE WHEN d.url IS NULL THEN 'failed'
+            WHEN d.status = 404 THEN 'not_found'
+            ELSE 'ok' END AS outcome,
+       CAST(coalesce(d.attempt, k.last_attempt) AS INTEGER) AS retries
+FROM keys k LEFT JOIN decisive d ON d.run_id = k.run_id AND d.url = k.url
+"""
+
+FETCH_OUTCOMES_BY_KIND_SQL = """
+WITH o AS ({fetch_outcomes}), p AS (
+    SELECT *, regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)', 1) AS path,
+           CASE WHEN regexp_matches(url, '^[^#]*[?]')
+                THEN regexp_extract(url, '^[^?#]*[?]([^#]*)', 1) END AS q
+    FROM o
+), k AS (
+    SELECT *, CASE
+        WHEN regexp_matches(path, '^/ai-tools/?$') THEN 'index'
+        WHEN regexp_matches(path, '^/ai-tools/[^/]+$')
+             AND (q IS NULL OR regexp_matches(q, '^page=[0-9]+$')) THEN 'listing'
+        WHEN contains(url, '/tool/') THEN 'detail'
+        ELSE 'other' END AS kind
+    FROM p
+)
+SELECT run_id, kind, outcome, count(*) AS urls, CAST(sum(retries) AS BIGINT) AS retries
+FROM k GROUP BY run_id, kind, outcome
+""".replace("{fetch_outcomes}", FETCH_OUTCOMES_SQL)
+
+RUN_SUMMARY_SQL = """
+WITH latest_total AS (
+    SELECT run_id, kind, n FROM run_events
+    WHERE kind IN ('categories_total', 'details_total')
+    QUALIFY row_number() OVER (PARTITION BY run_id, kind ORDER BY seq DESC) = 1
+), agg AS (
+    SELECT run_id,
+           arg_max(phase, seq) AS phase,
+           CAST(coalesce(sum(n) FILTER (WHERE kind = 'category_done'), 0) AS BIGINT) AS tools,
+           count(*) FILTER (WHERE kind = 'category_done') AS finished_slugs,
+           count(*) FILTER (WHERE kind = 'page_done') AS listing_pages,
+           count(*) FILTER (WHERE kind IN ('detail_ok', 'detail_failed')) AS details,
+           count(*) FILTER (WHERE kind = 'detail_failed') AS failures,
+           count(*) FILTER (WHERE kind = 'retry') AS retries,
+           count(*) FILTER (WHERE kind = 'error') AS errors,
+           epoch_us(max(ts)) - epoch_us(min(ts)) AS micros
+    FROM run_events GROUP BY run_id
+)
+SELECT a.run_id, a.phase, a.tools, a.finished_slugs, a.listing_pages, a.details, a.failures,
+       a.retries, a.errors,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS categories_total,
+       CAST(coalesce(d.n, 0) AS BIGINT) AS details_total,
+       CAST(a.micros // 60000000 AS BIGINT) AS minutes,
+       CAST((a.micros - (a.micros // 60000000) * 60000000) // 1000000 AS BIGINT) AS seconds
+FROM agg a
+LEFT JOIN latest_total c ON c.run_id = a.run_id AND c.kind = 'categories_total'
+LEFT JOIN latest_total d ON d.run_id = a.run_id AND d.kind = 'details_total'
+"""
+
+RUN_PROGRESS_SQL = """
+WITH r AS (
+    SELECT run_id, seq,
+           count(*) FILTER (WHERE kind = 'category_done') OVER w AS cats_done,
+           last_value(CASE WHEN kind = 'categories_total' THEN n END IGNORE NULLS) OVER w AS cats_total,
+           count(*) FILTER (WHERE kind IN ('detail_ok', 'detail_failed')) OVER w AS details_done,
+           last_value(CASE WHEN kind = 'details_total' THEN n END IGNORE NULLS) OVER w AS details_total
+    FROM run_events
+    WINDOW w AS (PARTITION BY run_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT run_id, seq,
+       CAST(CASE WHEN coalesce(cats_total, 0) <= 0 THEN 0
+                 ELSE (cats_done * 200 + cats_total) // (cats_total * 2) END AS BIGINT) AS listing_pct,
+       CAST(CASE WHEN coalesce(details_total, 0) <= 0 THEN 0
+                 ELSE (details_done * 200 + details_total) // (details_total * 2) END AS BIGINT) AS detail_pct
+FROM r
+"""
+
+RUN_THROUGHPUT_SQL = """
+WITH r AS (
+    SELECT run_id, seq, phase,
+           (epoch_us(ts) - epoch_us(min(ts) OVER (PARTITION BY run_id))) // 1000 / 1000.0 AS elapsed,
+           count(*) FILTER (WHERE kind IN ('detail_ok', 'detail_failed')) OVER w AS details_done,
+           coalesce(sum(CASE WHEN kind = 'category_done' THEN n END) OVER w, 0) AS tools_done
+    FROM run_events
+    WINDOW w AS (PARTITION BY run_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT run_id, seq, CAST(elapsed AS DOUBLE) AS elapsed,
+       CAST(CASE WHEN elapsed < 1 THEN 0.0
+                 WHEN phase = 'details' THEN details_done / elapsed
+                 ELSE tools_done / elapsed END AS DOUBLE) AS rate
+FROM r
+"""
+
+RECENT_ERRORS_SQL = """
+WITH latest AS (
+    SELECT run_id, seq, message FROM run_events WHERE kind = 'error'
+    QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY seq DESC) <= 10
+)
+SELECT run_id, seq,
+       CAST(row_number() OVER (PARTITION BY run_id ORDER BY seq) AS INTEGER) AS rank,
+       substring(message, 1, 54) AS message
+FROM latest
+"""
+
+OPEN_TASKS_SQL = """
+WITH t AS (
+    SELECT run_id, seq, name, CASE WHEN kind = 'task_start' THEN 1 ELSE -1 END AS x
+    FROM run_events WHERE kind IN ('task_start', 'task_end')
+), s AS (
+    SELECT *,
+           sum(x) OVER w AS level,
+           sum(CASE WHEN x = 1 THEN 1 ELSE 0 END) OVER w AS start_rank
+    FROM t
+    WINDOW w AS (PARTITION BY run_id, name ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), per_name AS (
+    SELECT run_id, name, sum(x) - least(0, min(level)) AS open,
+           count(*) FILTER (WHERE x = 1) AS starts
+    FROM s GROUP BY run_id, name
+), open_starts AS (
+    SELECT s.run_id, s.seq, s.name
+    FROM s JOIN per_name p ON p.run_id = s.run_id AND p.name IS NOT DISTINCT FROM s.name
+    WHERE s.x = 1 AND s.start_rank > p.starts - p.open
+), shown AS (
+    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY seq DESC) AS rn FROM open_starts
+)
+SELECT r.run_id,
+       coalesce((SELECT list(name ORDER BY seq) FROM shown s
+                 WHERE s.run_id = r.run_id AND s.rn <= 4), []) AS names,
+       CAST(greatest((SELECT count(*) FROM open_starts o WHERE o.run_id = r.run_id) - 4, 0) AS BIGINT)
+           AS overflow
+FROM (SELECT DISTINCT run_id FROM t) r
+"""
+
+RUN_COUNTERS_SQL = """
+SELECT run_id, tools, finished_slugs, listing_pages, details, failures, retries, errors
+FROM ({run_summary})
+""".replace("{run_summary}", RUN_SUMMARY_SQL)

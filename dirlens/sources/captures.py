@@ -149,3 +149,55 @@ def capture_intake(captures: DataFrame, site: SiteProfile = DEFAULT_SITE) -> Dat
         disposition.alias("disposition"),
         F.col("duplicate_rows").cast("bigint").alias("duplicate_rows"),
     )
+
+
+# -- reference SQL ---------------------------------------------------------------------------
+# The same results in plain SQL (DuckDB dialect) over the raw captures, used by the tests.
+
+CLASSIFIED_CAPTURES_SQL = """
+WITH p AS (
+    SELECT *, regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)', 1) AS path,
+           CASE WHEN regexp_matches(url, '^[^#]*[?]')
+                THEN regexp_extract(url, '^[^?#]*[?]([^#]*)', 1) END AS q
+    FROM (SELECT DISTINCT page_id, url, html, status, page_num, fetched_at, final_url FROM captures)
+), k AS (
+    SELECT *, CASE
+        WHEN regexp_matches(path, '^/ai-tools/?$') THEN 'index'
+        WHEN regexp_matches(path, '^/ai-tools/[^/]+$')
+             AND (q IS NULL OR regexp_matches(q, '^page=[0-9]+$')) THEN 'listing'
+        WHEN contains(url, '/tool/') THEN 'detail'
+        ELSE 'other' END AS kind
+    FROM p
+)
+SELECT page_id, url, html, status, fetched_at, final_url, kind,
+       CASE WHEN kind = 'listing' THEN regexp_extract(path, '^/ai-tools/([^/]+)$', 1) END AS slug,
+       CAST(CASE WHEN kind = 'listing' THEN coalesce(
+           page_num, TRY_CAST(regexp_extract(q, '^page=([0-9]+)$', 1) AS INTEGER), 1) END AS INTEGER)
+           AS page_num
+FROM k
+"""
+
+SCAN_PAGES_SQL = """
+SELECT page_id, url, html, status, fetched_at, final_url, kind, slug, page_num
+FROM ({classified})
+WHERE (status IS NULL OR status <> 404) AND html IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY kind,
+                 CASE WHEN kind = 'listing' THEN slug END,
+                 CASE WHEN kind = 'listing' THEN page_num END,
+                 CASE WHEN kind <> 'listing' THEN url END
+    ORDER BY fetched_at DESC, page_id DESC) = 1
+""".replace("{classified}", CLASSIFIED_CAPTURES_SQL)
+
+CAPTURE_INTAKE_SQL = """
+WITH copies AS (
+    SELECT page_id, count(*) - 1 AS duplicate_rows FROM captures GROUP BY page_id
+), kept AS ({scan_pages})
+SELECT c.page_id, c.url, c.kind, c.slug, c.page_num,
+       CASE WHEN c.status = 404 THEN 'rejected_404'
+            WHEN c.html IS NULL THEN 'rejected_empty'
+            WHEN c.page_id IN (SELECT page_id FROM kept) THEN 'kept'
+            ELSE 'superseded' END AS disposition,
+       CAST(d.duplicate_rows AS BIGINT) AS duplicate_rows
+FROM ({classified}) c JOIN copies d ON d.page_id = c.page_id
+""".replace("{scan_pages}", SCAN_PAGES_SQL).replace("{classified}", CLASSIFIED_CAPTURES_SQL)
