@@ -8,7 +8,10 @@ usual DOM navigation becomes array arithmetic that never leaves the page's own r
     first match   get(filter(...), 0)
     by node id    get(elements, id)
     ancestors     filter(slice(elements, 1, node_id), a -> a.end_id >= node_id)
-    text content  substring(text, ts + 1, te - ts)
+    text content  substring(text, ts + 1, te - ts), decoded
+
+The page text is UTF-8 bytes and ``ts``/``te`` are byte offsets, so cutting out one
+element's text costs its own length, wherever the element sits in the page.
 """
 
 from __future__ import annotations
@@ -20,8 +23,8 @@ from dirlens.functions.text import js_trim
 
 
 def text_of(text: Column, el: Column) -> Column:
-    """An element's text content: its slice of the page text."""
-    return F.substring(text, el["ts"] + 1, el["te"] - el["ts"])
+    """An element's text content: its byte slice of the page text, decoded."""
+    return F.substring(text, el["ts"] + 1, el["te"] - el["ts"]).cast("string")
 
 
 def trimmed_text_of(text: Column, el: Column) -> Column:
@@ -70,4 +73,4 @@ def href_contains(el: Column, marker: str) -> Column:
 def body_text(text: Column, elements: Column) -> Column:
     """Text content of the first ``body`` element, or of the whole page without one."""
     body = first(F.filter(elements, lambda e: e["tag"] == "body"))
-    return F.when(body.isNull(), text).otherwise(text_of(text, body))
+    return F.when(body.isNull(), text.cast("string")).otherwise(text_of(text, body))

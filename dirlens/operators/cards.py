@@ -8,6 +8,7 @@ element array and nothing here shuffles.
 
 from __future__ import annotations
 
+import re
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -91,26 +92,17 @@ def _card_field_builders(site: SiteProfile) -> dict[str, Callable[[Column, Colum
         return first_group(card_text, PAREN_INT_PATTERN)
 
     def pricing(text, elements, card, card_text):
-        def is_pricing(e):
-            t = E.trimmed_text_of(text, e)
-            low = F.lower(t)
-            words = F.array(*[F.lit(w) for w in PRICING_WORDS])
-            return (
-                e["tag"].isin("span", "div")
-                & (F.char_length(t) < 40)
-                & F.exists(words, lambda w: low.contains(w))
-            )
-
-        return _first_text(text, F.filter(E.descendants(elements, card), is_pricing))
+        # Each candidate's trimmed text is computed once, then tested with one pattern.
+        words = "|".join(re.escape(w) for w in PRICING_WORDS)
+        spans = F.filter(E.descendants(elements, card), lambda e: e["tag"].isin("span", "div"))
+        texts = F.transform(spans, lambda e: E.trimmed_text_of(text, e))
+        hits = F.filter(texts, lambda t: (F.char_length(t) < 40) & F.lower(t).rlike(words))
+        return F.coalesce(E.first(hits), F.lit(""))
 
     def badge(text, elements, card, card_text):
-        return _first_text(
-            text,
-            F.filter(
-                E.descendants(elements, card),
-                lambda e: e["tag"].isin("span", "div") & E.trimmed_text_of(text, e).isin(*BADGES),
-            ),
-        )
+        spans = F.filter(E.descendants(elements, card), lambda e: e["tag"].isin("span", "div"))
+        texts = F.transform(spans, lambda e: E.trimmed_text_of(text, e))
+        return F.coalesce(E.first(F.filter(texts, lambda t: t.isin(*BADGES))), F.lit(""))
 
     return {
         "name": name,

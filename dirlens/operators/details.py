@@ -69,20 +69,61 @@ def _points_to(domain: str, brand_token: str):
     return test
 
 
-def _builders(site: SiteProfile) -> dict[str, Callable[[Column, Column, Column], Column]]:
-    """Field name -> f(text, elements, body) for one detail page."""
+def pros_cons_items(text: Column, elements: Column) -> Column:
+    """array<struct(label, item)>: every li with the lower-cased label before its list.
 
-    def full_description(text, elements, body):
+    The label is the text of the previous element sibling of the li's nearest div, section
+    or ul ancestor ('' without one); the item is the li's trimmed text.
+    """
+
+    def label_of(li):
+        holder = E.last(F.filter(E.ancestors(elements, li), lambda a: a["tag"].isin("div", "section", "ul")))
+        prev = E.by_id(elements, holder["prev_id"])
+        return F.coalesce(F.lower(E.text_of(text, prev)), F.lit(""))
+
+    return F.transform(
+        F.filter(elements, lambda e: e["tag"] == "li"),
+        lambda li: F.struct(label_of(li).alias("label"), E.trimmed_text_of(text, li).alias("item")),
+    )
+
+
+# Fields that read the body text, and those that read the labelled list items.
+BODY_FIELDS = {
+    "prices_found", "rating_dimensions", "overall_rating", "detail_review_count", "platform",
+    "verified", "visit_count", "last_updated", "target_users", "creator",
+}
+ITEM_FIELDS = {"pros", "cons"}
+
+
+def staged_inputs(text: Column, elements: Column, fields: list[str]) -> dict[str, Column]:
+    """The shared inputs the requested fields read, by column name (``_body``, ``_items``).
+
+    Projected once per page, ahead of the fields: several fields read each of them, and
+    the optimizer keeps a costly expression that is read more than once in its own
+    projection instead of inlining it into every reader.
+    """
+    cols = {}
+    if BODY_FIELDS & set(fields):
+        cols["_body"] = E.body_text(text, elements)
+    if ITEM_FIELDS & set(fields):
+        cols["_items"] = pros_cons_items(text, elements)
+    return cols
+
+
+def _builders(site: SiteProfile) -> dict[str, Callable[[Column, Column, Column, Column], Column]]:
+    """Field name -> f(text, elements, body, items) for one detail page."""
+
+    def full_description(text, elements, body, items):
         long_p = E.first(
             F.filter(elements, lambda e: (e["tag"] == "p") & (F.char_length(E.trimmed_text_of(text, e)) > 80))
         )
         return F.when(long_p.isNull(), F.lit("")).otherwise(E.trimmed_text_of(text, long_p))
 
-    def meta_description(text, elements, body):
+    def meta_description(text, elements, body, items):
         meta = E.first(F.filter(elements, lambda e: (e["tag"] == "meta") & (E.attr(e, "name") == "description")))
         return F.coalesce(E.attr(meta, "content"), F.lit(""))
 
-    def pricing_raw(text, elements, body):
+    def pricing_raw(text, elements, body, items):
         blocks = F.filter(
             elements,
             lambda e: e["tag"].isin("div", "section")
@@ -91,13 +132,13 @@ def _builders(site: SiteProfile) -> dict[str, Callable[[Column, Column, Column],
         )
         return F.slice(F.array_distinct(_ordered_texts(text, blocks)), 1, 10)
 
-    def prices_found(text, elements, body):
+    def prices_found(text, elements, body, items):
         return F.coalesce(
             F.array_distinct(F.regexp_extract_all(body, F.lit(PRICE_PATTERN), 0)),
             F.array().cast("array<string>"),
         )
 
-    def rating_dimensions(text, elements, body):
+    def rating_dimensions(text, elements, body, items):
         entries = F.array(
             *[
                 F.struct(F.lit(label).alias("key"), first_group(body, rating_label_pattern(label)).alias("value"))
@@ -106,13 +147,13 @@ def _builders(site: SiteProfile) -> dict[str, Callable[[Column, Column, Column],
         )
         return F.map_from_entries(F.filter(entries, lambda kv: kv["value"] != ""))
 
-    def overall_rating(text, elements, body):
+    def overall_rating(text, elements, body, items):
         return first_group(body, RATING_PATTERN)
 
-    def detail_review_count(text, elements, body):
+    def detail_review_count(text, elements, body, items):
         return first_group(body, REVIEWS_PATTERN)
 
-    def features(text, elements, body):
+    def features(text, elements, body, items):
         def is_feature(e):
             n = F.char_length(E.trimmed_text_of(text, e))
             nxt = E.by_id(elements, e["next_id"])
@@ -128,25 +169,12 @@ def _builders(site: SiteProfile) -> dict[str, Callable[[Column, Column, Column],
         )
         return F.slice(pairs, 1, 15)
 
-    def _pros_cons_items(text, elements):
-        def label_of(li):
-            holder = E.last(F.filter(E.ancestors(elements, li), lambda a: a["tag"].isin("div", "section", "ul")))
-            prev = E.by_id(elements, holder["prev_id"])
-            return F.coalesce(F.lower(E.text_of(text, prev)), F.lit(""))
-
-        return F.transform(
-            F.filter(elements, lambda e: e["tag"] == "li"),
-            lambda li: F.struct(label_of(li).alias("label"), E.trimmed_text_of(text, li).alias("item")),
-        )
-
-    def pros(text, elements, body):
-        items = _pros_cons_items(text, elements)
+    def pros(text, elements, body, items):
         return F.slice(
             F.transform(F.filter(items, lambda i: i["label"].contains("pros")), lambda i: i["item"]), 1, 10
         )
 
-    def cons(text, elements, body):
-        items = _pros_cons_items(text, elements)
+    def cons(text, elements, body, items):
         return F.slice(
             F.transform(
                 F.filter(items, lambda i: ~i["label"].contains("pros") & i["label"].contains("cons")),
@@ -156,14 +184,14 @@ def _builders(site: SiteProfile) -> dict[str, Callable[[Column, Column, Column],
             10,
         )
 
-    def all_categories(text, elements, body):
+    def all_categories(text, elements, body, items):
         labels = F.transform(
             F.filter(elements, lambda e: E.href_contains(e, site.category_marker)),
             lambda e: strip_one_hash(E.trimmed_text_of(text, e)),
         )
         return F.array_distinct(F.filter(labels, lambda t: t != ""))
 
-    def social_links(text, elements, body):
+    def social_links(text, elements, body, items):
         anchors = F.filter(elements, lambda e: (e["tag"] == "a") & E.attr(e, "href").isNotNull())
         found = []
         for idx, domain in enumerate(SOCIAL_DOMAINS):
@@ -179,29 +207,29 @@ def _builders(site: SiteProfile) -> dict[str, Callable[[Column, Column, Column],
         ordered = F.array_sort(F.filter(F.array(*found), lambda s: s["node_id"].isNotNull()))
         return F.map_from_entries(F.transform(ordered, lambda s: F.struct(s["key"], s["value"])))
 
-    def official_url(text, elements, body):
+    def official_url(text, elements, body, items):
         link = E.first(F.filter(elements, lambda e: E.href_contains(e, site.referral_marker)))
         return F.coalesce(F.substring_index(link["abs_url"], "?", 1), F.lit(""))
 
-    def platform(text, elements, body):
+    def platform(text, elements, body, items):
         return js_trim(first_group(body, PLATFORM_PATTERN))
 
-    def verified(text, elements, body):
+    def verified(text, elements, body, items):
         return F.when(F.coalesce(body.contains("Verified"), F.lit(False)), F.lit("Yes")).otherwise(F.lit("No"))
 
-    def visit_count(text, elements, body):
+    def visit_count(text, elements, body, items):
         return remove_first_comma(first_group(body, VISITS_PATTERN))
 
-    def last_updated(text, elements, body):
+    def last_updated(text, elements, body, items):
         return first_group(body, UPDATED_PATTERN)
 
-    def target_users(text, elements, body):
+    def target_users(text, elements, body, items):
         return F.substring(js_trim(first_group(body, TARGET_USERS_PATTERN)), 1, 500)
 
-    def creator(text, elements, body):
+    def creator(text, elements, body, items):
         return js_trim(first_group(body, CREATOR_PATTERN))
 
-    def json_ld(text, elements, body):
+    def json_ld(text, elements, body, items):
         scripts = F.filter(
             elements, lambda e: (e["tag"] == "script") & (E.attr(e, "type") == "application/ld+json")
         )
@@ -238,23 +266,35 @@ def detail_fields(
     keep: list[str] | None = None,
 ) -> DataFrame:
     """url, the requested detail ``fields`` (default all 20) and the ``keep`` columns."""
-    builders = _builders(site)
     fields = fields or list(DETAIL_TYPES)
     keep = keep or []
     text = F.col("text")
     elements = F.col("elements")
-    with_body = parsed_details.withColumn("_body", E.body_text(text, elements))
-    body = F.col("_body")
-    return with_body.select(
-        "url",
-        *keep,
-        *[builders[f](text, elements, body).cast(DETAIL_TYPES[f]).alias(f) for f in fields],
+    inputs = [c.alias(name) for name, c in staged_inputs(text, elements, fields).items()]
+    staged = parsed_details.select("url", *keep, "text", "elements", *inputs)
+    return staged.select("url", *keep, detail_struct(text, elements, fields, site, staged=True).alias("d")).select(
+        "url", *keep, *[F.col(f"d.{f}").alias(f) for f in fields]
     )
 
 
-def detail_struct(text: Column, elements: Column, fields: list[str] | None = None, site: SiteProfile = DEFAULT_SITE) -> Column:
-    """struct of the requested detail fields for one parsed page."""
+def detail_struct(
+    text: Column,
+    elements: Column,
+    fields: list[str] | None = None,
+    site: SiteProfile = DEFAULT_SITE,
+    staged: bool = False,
+) -> Column:
+    """struct of the requested detail fields for one parsed page.
+
+    With ``staged`` the row already holds the ``_body`` and ``_items`` columns of
+    ``staged_inputs``; otherwise they are computed inline.
+    """
     builders = _builders(site)
     fields = fields or list(DETAIL_TYPES)
-    body = E.body_text(text, elements)
-    return F.struct(*[builders[f](text, elements, body).cast(DETAIL_TYPES[f]).alias(f) for f in fields])
+    if staged:
+        body = F.col("_body") if BODY_FIELDS & set(fields) else F.lit(None).cast("string")
+        items = F.col("_items") if ITEM_FIELDS & set(fields) else F.lit(None)
+    else:
+        body = E.body_text(text, elements)
+        items = pros_cons_items(text, elements)
+    return F.struct(*[builders[f](text, elements, body, items).cast(DETAIL_TYPES[f]).alias(f) for f in fields])

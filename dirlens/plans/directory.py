@@ -35,11 +35,18 @@ def parsed_pages(captures: DataFrame, kinds: list[str], site: SiteProfile = DEFA
 def facts_of(parsed: DataFrame, site: SiteProfile = DEFAULT_SITE, detail_fields: list[str] | None = None) -> DataFrame:
     """Per-page facts: links for index pages, cards for listings, details for detail pages."""
     text, elements, kind = F.col("text"), F.col("elements"), F.col("kind")
-    return parsed.select(
+    fields = detail_fields or list(D.DETAIL_TYPES)
+    staged = parsed.select(
+        *PAGE_META,
+        "text",
+        "elements",
+        *[F.when(kind == "detail", c).alias(name) for name, c in D.staged_inputs(text, elements, fields).items()],
+    )
+    return staged.select(
         *PAGE_META,
         F.when(kind == "index", T.link_array(text, elements, site)).alias("links"),
         F.when(kind == "listing", C.card_array(text, elements, C.CARD_FIELDS, site)).alias("cards"),
-        F.when(kind == "detail", D.detail_struct(text, elements, detail_fields, site)).alias("detail"),
+        F.when(kind == "detail", D.detail_struct(text, elements, fields, site, staged=True)).alias("detail"),
     )
 
 

@@ -6,8 +6,11 @@ lies inside the page text. Selection, matching and aggregation are Spark express
 the result (see ``dirlens.functions.elements``).
 
 The page text is every text node of the document concatenated in document order with no
-separator. Because an element's descendants are contiguous in document order, its text
-content is the slice ``text[ts:te]``. Script and style text count, comments do not.
+separator, kept as UTF-8 bytes. Because an element's descendants are contiguous in document
+order, its text content is the byte slice ``text[ts:te]``. Byte offsets make that slice
+constant-time to locate on the JVM, where a character offset into UTF-8 text would need a
+scan from the start of the page for every element. Script and style text count, comments
+do not.
 
 Browser behaviour reproduced on top of the standard library tokenizer:
   * CR and CRLF are read as LF before parsing;
@@ -109,8 +112,8 @@ class _Builder(HTMLParser):
         self.elements: list[list] = []  # [node_id, end_id, parent_id, prev_id, next_id, depth, tag, attrs, ts, te]
         self.stack: list[int] = []
         self.last_child: dict[int, int] = {}  # parent node_id (-1 for the document) -> last child
-        self.chunks: list[str] = []
-        self._text_len = 0
+        self.chunks: list[bytes] = []
+        self._text_len = 0  # bytes of UTF-8 page text so far
         self.template_depth = 0
 
     # -- tree construction -------------------------------------------------
@@ -219,20 +222,23 @@ class _Builder(HTMLParser):
     def handle_data(self, data):
         if self.template_depth or not data:
             return
-        self.chunks.append(data)
-        self._text_len += len(data)
+        # A character reference can decode to a lone surrogate, which UTF-8 cannot hold.
+        chunk = data.encode("utf-8", "replace")
+        self.chunks.append(chunk)
+        self._text_len += len(chunk)
 
-    def finish(self) -> tuple[str, list[list]]:
+    def finish(self) -> tuple[bytes, list[list]]:
         self.close()
         self._pop_through(0)
-        return "".join(self.chunks), self.elements
+        return b"".join(self.chunks), self.elements
 
 
 def parse_page(html: str | None, url: str | None, final_url: str | None = None):
-    """Parse one page into ``(text, elements)``.
+    """Parse one page into ``(text, elements)``; ``text`` is the page text as UTF-8 bytes.
 
     Each element is a dict with node_id, end_id (last descendant), parent_id, prev_id and
-    next_id (element siblings, -1 when absent), depth, tag, attrs, ts/te (text offsets) and
+    next_id (element siblings, -1 when absent), depth, tag, attrs, ts/te (byte offsets of
+    its text content in ``text``) and
     abs_url: its href, or else its src, resolved against ``<base href>``, else
     ``final_url``, else ``url``.
     """
@@ -244,7 +250,7 @@ def parse_page(html: str | None, url: str | None, final_url: str | None = None):
         text, raw = builder.finish()
     except Exception:  # the tokenizer gave up; keep what was built so far
         builder._pop_through(0)
-        text, raw = "".join(builder.chunks), builder.elements
+        text, raw = b"".join(builder.chunks), builder.elements
     document_url = final_url or url
     base = document_url
     for el in raw:

@@ -4,7 +4,8 @@
 pages move between the JVM and Python in columnar batches, and it keeps every input
 column except ``html``. Each output row holds:
 
-    text      the page's text nodes concatenated in document order (see ``html_tree``)
+    text      binary: the page's text nodes concatenated in document order, as UTF-8
+              (see ``html_tree``); ``ts``/``te`` of an element are byte offsets into it
     elements  array<struct> in document order; element i has node_id i
 
 Filter and project captures before calling it: Parquet pushdown does not reach through a
@@ -71,7 +72,7 @@ def _parse_batches(batches, keep: list[str]):
             texts.append(text)
             elements.append(els)
         arrays = [batch.column(name) for name in keep]
-        arrays.append(pa.array(texts, pa.string()))
+        arrays.append(pa.array(texts, pa.binary()))
         arrays.append(pa.array(elements, _ARROW_ELEMENTS))
         yield pa.RecordBatch.from_arrays(arrays, names=keep + ["text", "elements"])
 
@@ -82,26 +83,27 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     keep = [f.name for f in pages.schema.fields if f.name != "html"]
     schema = T.StructType(
         [f for f in pages.schema.fields if f.name != "html"]
-        + [T.StructField("text", T.StringType()), T.StructField("elements", T.ArrayType(ELEMENT_TYPE))]
+        + [T.StructField("text", T.BinaryType()), T.StructField("elements", T.ArrayType(ELEMENT_TYPE))]
     )
     return pages.mapInArrow(lambda it: _parse_batches(it, keep), schema)
 
 
+ELEMENT_COLUMNS = ["node_id", "end_id", "parent_id", "prev_id", "next_id", "depth", "tag", "attrs", "abs_url"]
+
+
 def page_elements(parsed: DataFrame) -> DataFrame:
-    """The element table: one row per element, with its text cut out of the page text."""
-    return parsed.select(
-        "page_id", "url", F.inline("elements")
-    ).join(parsed.select("page_id", "text"), "page_id").select(
-        "page_id",
-        "url",
-        "node_id",
-        "end_id",
-        "parent_id",
-        "prev_id",
-        "next_id",
-        "depth",
-        "tag",
-        "attrs",
-        "abs_url",
-        F.substring("text", F.col("ts") + 1, F.col("te") - F.col("ts")).alias("text"),
+    """The element table: one row per element, with its own text content.
+
+    Each element's text is cut out of its page's text inside the page row, before the
+    array is exploded, so the page text is never copied onto every element row and no
+    join back to the pages is needed.
+    """
+    text = F.col("text")
+    with_text = F.transform(
+        F.col("elements"),
+        lambda e: F.struct(
+            *[e[c].alias(c) for c in ELEMENT_COLUMNS],
+            F.substring(text, e["ts"] + 1, e["te"] - e["ts"]).cast("string").alias("text"),
+        ),
     )
+    return parsed.select("page_id", "url", F.inline(with_text))
