@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dirlens.functions import elements as E
+from dirlens.functions.joins import broadcast_if_small
 from dirlens.functions.text import (
     BADGES,
     COMMA,
@@ -207,13 +208,12 @@ LISTING_COLUMNS = [
 def attach_category(cards: DataFrame, categories: DataFrame) -> DataFrame:
     """Listing rows: cards of discovered slugs with category and subcategory.
 
-    ``cards`` carries its page's slug and page_num. The category dimension is small (it
-    comes from the index page), and adaptive execution broadcasts it once its size is known.
+    ``cards`` carries its page's slug and page_num. The category dimension has one row
+    per slug linked from the index page, so it is broadcast once its size is checked: the
+    cards never shuffle by slug, where the largest category would fill one task.
     """
-    return (
-        cards.join(categories.withColumnRenamed("slug", "subcategory"), F.col("slug") == F.col("subcategory"))
-        .select(*LISTING_COLUMNS)
-    )
+    dimension = broadcast_if_small(categories.withColumnRenamed("slug", "subcategory"))
+    return cards.join(dimension, F.col("slug") == F.col("subcategory")).select(*LISTING_COLUMNS)
 
 
 def card_rows(parsed_listings: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from dirlens.functions.joins import broadcast_if_small
 from dirlens.functions.text import COMMA, DPIPE, PIPE, nonblank_or
 from dirlens.operators.cards import LISTING_COLUMNS
 from dirlens.operators.ranking import with_global_position
@@ -133,6 +134,8 @@ def pagination_cutoff(
         "slug",
         F.when(F.col("has_first") == 1, F.least(*limits)).otherwise(F.lit(0)).alias("cutoff"),
     )
+    # One row per slug: broadcast after a size check, so pages never shuffle by slug.
+    cutoff = broadcast_if_small(cutoff.checkpoint(eager=True))
     return pages.join(cutoff, "slug").select(
         "slug",
         "page_num",
