@@ -158,12 +158,19 @@ def latest_facts(facts: DataFrame) -> DataFrame:
 
 
 class CatalogPublisher:
-    """foreachBatch handler: stage each batch's page facts, then republish the catalog.
-
-    Listing and index facts of a batch are staged first and the catalog is published with
-    the details known so far (listings only, on the first batch). The batch's detail pages
-    are then staged ``detail_batch`` pages at a time, republishing after each group. Every
-    publication is a complete new version (see ``sinks.publish_atomically``).
+    """foreachBatch handler: stage each batch's page facts once, then publish versions.
+
+    A batch's index and listing facts are staged first and a version is published that
+    holds them with the detail pages of earlier batches only (listings only, on the first
+    batch). The batch's detail pages are staged in one part, numbered into groups of
+    ``detail_batch`` pages, and one version is published per group.
+
+    A version is a one-row manifest ``(batch_id, detail_group)`` written atomically next to
+    the staged parts, which never change once written. The catalog of a version is every
+    part up to and including that batch and group (``catalog_of_version``), so publishing
+    costs the same however large the catalog grows, instead of rewriting it every time.
+    Replaying a batch rewrites its own parts with the same rows and republishes the same
+    versions, which changes nothing.
     """
 
     def __init__(self, out_dir: str, site: SiteProfile = DEFAULT_SITE, detail_batch: int = 60):
@@ -171,40 +178,51 @@ class CatalogPublisher:
         self.site = site
         self.detail_batch = detail_batch
 
-    def _staged(self, spark: SparkSession) -> DataFrame | None:
-        path = f"{self.out_dir}/facts"
-        try:
-            return spark.read.parquet(path)
-        except Exception:
-            return None
-
-    def publish(self, spark: SparkSession) -> None:
-        staged = self._staged(spark)
-        if staged is None:
-            return
-        facts = latest_facts(staged.drop("batch", "part"))
-        d = Directory(facts, self.site)
-        if d.categories().isEmpty():
-            return
-        sinks.publish_atomically(d.flat(), f"{self.out_dir}/catalog")
+    def _publish(self, spark: SparkSession, batch_id: int, group: int) -> None:
+        manifest = spark.createDataFrame([(int(batch_id), int(group))], "batch_id bigint, detail_group bigint")
+        sinks.publish_atomically(manifest.coalesce(1), f"{self.out_dir}/catalog")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        from dirlens.operators.ranking import with_global_position
+
         spark = batch.sparkSession
         pages = _usable_pages(batch, self.site, ["index", "listing", "detail"]).select(*PAGE_META, "html")
-        facts = facts_of(parse_pages(pages), self.site).checkpoint(eager=True)
-        listing = facts.filter(F.col("kind") != "detail")
-        listing.write.mode("overwrite").parquet(f"{self.out_dir}/facts/batch={batch_id}/part=listing")
-        self.publish(spark)
+        # A capture delivered twice in one batch is staged once; facts are small, so the
+        # copies are removed after parsing rather than shuffling the HTML for it.
+        facts = facts_of(parse_pages(pages), self.site).dropDuplicates(["page_id"]).checkpoint(eager=True)
+        staged = f"{self.out_dir}/facts/batch_id={batch_id}"
+        facts.filter(F.col("kind") != "detail").withColumn("detail_group", F.lit(-1).cast("bigint")).write.mode(
+            "overwrite"
+        ).parquet(f"{staged}/part=pages")
+        self._publish(spark, batch_id, -1)
         details = facts.filter(F.col("kind") == "detail")
-        from dirlens.operators.ranking import with_global_position
+        ranked = with_global_position(details, [F.col("page_id"), F.col("url")], "_rank")
+        grouped = ranked.withColumn("detail_group", F.floor(F.col("_rank") / F.lit(self.detail_batch)).cast("bigint"))
+        grouped.drop("_rank").write.mode("overwrite").parquet(f"{staged}/part=details")
+        n_groups = spark.read.parquet(f"{staged}/part=details").agg(F.max("detail_group")).first()[0]
+        for group in range(int(n_groups) + 1 if n_groups is not None else 0):
+            self._publish(spark, batch_id, group)
+
+
+def catalog_of_version(spark: SparkSession, out_dir: str, version: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
+    """The flat catalog a published version stands for, derived from its staged parts."""
+    latest = spark.read.parquet(version).first()
+    batch_id, group = int(latest["batch_id"]), int(latest["detail_group"])
+    staged = spark.read.parquet(f"{out_dir}/facts")
+    visible = staged.filter(
+        (F.col("batch_id") < batch_id)
+        | ((F.col("batch_id") == batch_id) & (F.col("detail_group") <= group))
+    )
+    facts = latest_facts(visible.drop("batch_id", "part", "detail_group"))
+    return Directory(facts, site).flat()
+
 
-        ranked = with_global_position(details, [F.col("page_id")], "_rank")
-        groups = ranked.withColumn("_group", F.floor(F.col("_rank") / F.lit(self.detail_batch))).checkpoint(eager=True)
-        n_groups = groups.agg(F.max("_group")).first()[0]
-        for g in range(int(n_groups) + 1 if n_groups is not None else 0):
-            chunk = groups.filter(F.col("_group") == g).drop("_rank", "_group")
-            chunk.write.mode("overwrite").parquet(f"{self.out_dir}/facts/batch={batch_id}/part=detail-{g:06d}")
-            self.publish(spark)
+def read_stream_catalog(spark: SparkSession, out_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
+    """The catalog of the newest complete version published under ``out_dir``."""
+    version = sinks.latest_version(spark, f"{out_dir}/catalog")
+    if version is None:
+        raise FileNotFoundError(f"no catalog published under {out_dir}")
+    return catalog_of_version(spark, out_dir, version, site)
 
 
 def run_stream_catalog(
@@ -224,4 +242,4 @@ def run_stream_catalog(
         .start()
     )
     query.awaitTermination()
-    return sinks.read_published(spark, f"{out_dir}/catalog")
+    return read_stream_catalog(spark, out_dir, site)
