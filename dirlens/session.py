@@ -17,6 +17,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Pages travel to the parser in Arrow batches; a thousand pages keeps a batch (and the
+    # element arrays built from it) to tens of megabytes per Python worker.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.sql.session.timeZone": "UTC",
 }
 
@@ -74,15 +77,10 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 _SHIPPED: set[str] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make ``dirlens`` importable in Python workers by shipping it as a zip once per session."""
+def _package_zip() -> bytes:
     import io
     import zipfile
 
-    sc = spark.sparkContext
-    key = sc.applicationId
-    if key in _SHIPPED:
-        return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(pkg_dir)
     buf = io.BytesIO()
@@ -92,10 +90,33 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, root))
-    out_dir = tempfile.mkdtemp(prefix="dirlens-pkg-")
-    path = os.path.join(out_dir, "dirlens.zip")
-    with open(path, "wb") as fh:
-        fh.write(buf.getvalue())
+    return buf.getvalue()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``dirlens`` importable in Python workers by shipping it as a zip once per session.
+
+    In local mode the zip goes to a private temporary folder. On a cluster it is written
+    under the shared checkpoint folder, from where every executor fetches it.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    data = _package_zip()
+    if sc.master.startswith("local"):
+        out_dir = tempfile.mkdtemp(prefix="dirlens-pkg-")
+        path = os.path.join(out_dir, "dirlens.zip")
+        with open(path, "wb") as fh:
+            fh.write(data)
+    else:
+        path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/pkg-{uuid.uuid4().hex[:12]}/dirlens.zip"
+        jvm = sc._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+        out = fs.create(hpath, True)
+        out.write(bytearray(data))
+        out.close()
     sc.addPyFile(path)
     _SHIPPED.add(key)
 
