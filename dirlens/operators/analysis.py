@@ -94,3 +94,59 @@ def reachable_pages(
     detail = pages.filter(F.col("kind") == "detail").select("url", "kind").join(carried, "url")
     reached = index.unionByName(listing).unionByName(detail)
     return reached.groupBy("url").agg(F.min_by("kind", "depth").alias("kind"), F.min("depth").cast("int").alias("depth"))
+
+
+# Pricing label classes, tested in this order on the lower-cased card label: a label such
+# as "Freemium" or "Free Trial" also contains "free", so the longer phrases come first.
+PRICING_CLASSES = ["contact for pricing", "free trial", "freemium", "free", "paid"]
+
+
+def pricing_mix(deduped: DataFrame) -> DataFrame:
+    """Per category, how many catalog tools carry each class of pricing label.
+
+    The class is the first of ``PRICING_CLASSES`` the lower-cased label contains, 'other'
+    for a label matching none and 'none' for an empty label. Counts are partial
+    aggregates, so a large category costs one row per task before the shuffle.
+    """
+    label = F.lower(F.coalesce(F.col("pricing"), F.lit("")))
+    cls = F.when(label == "", F.lit("none"))
+    for name in PRICING_CLASSES:
+        cls = cls.when(label.contains(name), F.lit(name))
+    cls = cls.otherwise(F.lit("other"))
+    return deduped.groupBy("category", cls.alias("pricing_class")).agg(F.count(F.lit(1)).cast("bigint").alias("tools"))
+
+
+def catalog_changes(prior_catalog: DataFrame, current: DataFrame, fields: list[str]) -> DataFrame:
+    """How this crawl's listing differs from the latest earlier export of each url.
+
+    ``prior_catalog`` holds earlier export rows ordered by (run_id, position); a url's
+    earlier state is its last row there. ``current`` holds one row per url. change is
+    'new' (only now), 'gone' (only before), 'changed' or 'unchanged'; changed_fields lists
+    the listing fields whose text differs, in field order. Both sides have one row per url
+    after a partial aggregation, so the join never meets a hot key.
+    """
+    others = [f for f in fields if f != "url"]
+    before = (
+        prior_catalog.filter(F.col("url") != "")
+        .groupBy("url")
+        .agg(F.max(F.struct("run_id", "position", *others)).alias("b"))
+    )
+    now = current.select("url", F.struct(*others).alias("n"))
+    joined = before.join(now, "url", "full_outer")
+    diffs = F.array(
+        *[F.when(~F.col(f"b.{f}").eqNullSafe(F.col(f"n.{f}")), F.lit(f)) for f in others]
+    )
+    changed = F.filter(diffs, lambda x: x.isNotNull())
+    change = (
+        F.when(F.col("b").isNull(), F.lit("new"))
+        .when(F.col("n").isNull(), F.lit("gone"))
+        .when(F.size(changed) > 0, F.lit("changed"))
+        .otherwise(F.lit("unchanged"))
+    )
+    return joined.select(
+        "url",
+        change.alias("change"),
+        F.when(F.col("b").isNotNull() & F.col("n").isNotNull(), changed)
+        .otherwise(F.array().cast("array<string>"))
+        .alias("changed_fields"),
+    )

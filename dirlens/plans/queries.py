@@ -334,6 +334,17 @@ def reachable_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.reachable_pages(d.pages(), d.categories(), d.cutoff(), urls)
 
 
+def pricing_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog tools per category and pricing label class."""
+    return A.pricing_mix(_dir(spark, tables_dir, LISTING_KINDS).deduped())
+
+
+def catalog_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change feed of this crawl's listings against the latest earlier export of each url."""
+    current = _dir(spark, tables_dir, LISTING_KINDS).deduped()
+    return A.catalog_changes(read_table(spark, tables_dir, "prior_catalog"), current, K.LISTING_FIELDS)
+
+
 # -- run analytics --------------------------------------------------------------------------
 
 

@@ -192,3 +192,40 @@ def test_results_do_not_depend_on_input_partitioning(spark, data_root):
     one = directory(captures.coalesce(1)).deduped()
     many = directory(captures.repartition(13, "url")).deduped()
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
+
+
+def test_pricing_mix(world):
+    first, _ = expected_dedup(world, expected_cutoff(world))
+
+    def cls(label):
+        low = label.lower()
+        if low == "":
+            return "none"
+        for name in ["contact for pricing", "free trial", "freemium", "free", "paid"]:
+            if name in low:
+                return name
+        return "other"
+
+    want = Counter((r["category"], cls(r["pricing"])) for r in first.values())
+    got = {(r["category"], r["pricing_class"]): r["tools"] for r in A.pricing_mix(world.d.deduped()).collect()}
+    assert got == dict(want)
+
+
+def test_catalog_changes(world):
+    first, _ = expected_dedup(world, expected_cutoff(world))
+    fields = [f for f in K.LISTING_FIELDS if f != "url"]
+    before = {}
+    for r in sorted((r.asDict() for r in world.prior.collect()), key=lambda r: (r["run_id"], r["position"])):
+        if r["url"] != "":
+            before[r["url"]] = r
+    want = {}
+    for url in set(before) | set(first):
+        if url not in before:
+            want[url] = ("new", [])
+        elif url not in first:
+            want[url] = ("gone", [])
+        else:
+            diff = [f for f in fields if before[url][f] != first[url][f]]
+            want[url] = ("changed" if diff else "unchanged", diff)
+    got = A.catalog_changes(world.prior, world.d.deduped(), K.LISTING_FIELDS).collect()
+    assert {r["url"]: (r["change"], r["changed_fields"]) for r in got} == want
