@@ -30,6 +30,10 @@ from dirlens.functions.text import (
 from dirlens.site import DEFAULT_SITE, SiteProfile
 
 # The card fields in the order the listing rows and exports show them.
+# Kept with the page facts besides the card fields: the tag labels as a list, for the
+# typed catalog (joined text cannot be split back, since labels are not escaped).
+FACT_FIELDS_EXTRA = ["tag_items"]
+
 CARD_FIELDS = [
     "name",
     "description",
@@ -66,13 +70,16 @@ def _card_field_builders(site: SiteProfile) -> dict[str, Callable[[Column, Colum
         found = _first_text(text, F.filter(d, lambda e: (e["tag"] == "p") | E.has_class_part(e, "desc")))
         return F.substring(found, 1, 500)
 
-    def tags(text, elements, card, card_text):
+    def tag_items(text, elements, card, card_text):
         d = E.descendants(elements, card)
         labels = F.transform(
             F.filter(d, lambda e: E.href_contains(e, site.category_marker)),
             lambda e: strip_one_hash(E.trimmed_text_of(text, e)),
         )
-        return F.array_join(F.filter(labels, lambda t: t != ""), COMMA)
+        return F.filter(labels, lambda t: t != "")
+
+    def tags(text, elements, card, card_text):
+        return F.array_join(tag_items(text, elements, card, card_text), COMMA)
 
     def logo_url(text, elements, card, card_text):
         img = E.first(F.filter(E.descendants(elements, card), lambda e: e["tag"] == "img"))
@@ -109,6 +116,7 @@ def _card_field_builders(site: SiteProfile) -> dict[str, Callable[[Column, Colum
         "name": name,
         "description": description,
         "tags": tags,
+        "tag_items": tag_items,
         "logo_url": logo_url,
         "external_url": external_url,
         "rating": rating,

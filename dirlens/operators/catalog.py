@@ -266,16 +266,25 @@ def flat_catalog(enriched_sorted: DataFrame) -> DataFrame:
     return d.select(*cols)
 
 
-def typed_catalog(enriched: DataFrame) -> DataFrame:
-    """Typed columns for analysis: numbers, lists, maps, flags and dates."""
+def typed_catalog(enriched: DataFrame, tag_items: DataFrame | None = None) -> DataFrame:
+    """Typed columns for analysis: numbers, lists, maps, flags and dates.
+
+    ``tag_items`` is (page_id, card_id, tag_items): the card's tag labels as a list, joined
+    to the catalog row's own card. Without it the tags text is split on its separator,
+    which is exact only when no label contains the separator itself.
+    """
 
     def integer(c: str) -> Column:
         return F.regexp_replace(F.col(c), ",", "").try_cast("bigint")
 
-    tags = F.when(
-        F.col("tags").isNotNull(),
-        F.when(F.col("tags") == "", F.array().cast("array<string>")).otherwise(F.split(F.col("tags"), COMMA, -1)),
-    )
+    if tag_items is not None:
+        enriched = enriched.join(tag_items, ["page_id", "card_id"], "left")
+        tags = F.col("tag_items")
+    else:
+        tags = F.when(
+            F.col("tags").isNotNull(),
+            F.when(F.col("tags") == "", F.array().cast("array<string>")).otherwise(F.split(F.col("tags"), COMMA, -1)),
+        )
     verified = F.when(F.col("verified") == "Yes", F.lit(True)).when(F.col("verified") == "No", F.lit(False))
     return enriched.select(
         "url",

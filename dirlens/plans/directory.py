@@ -45,7 +45,9 @@ def facts_of(parsed: DataFrame, site: SiteProfile = DEFAULT_SITE, detail_fields:
     return staged.select(
         *PAGE_META,
         F.when(kind == "index", T.link_array(text, elements, site)).alias("links"),
-        F.when(kind == "listing", C.card_array(text, elements, C.CARD_FIELDS, site)).alias("cards"),
+        F.when(kind == "listing", C.card_array(text, elements, C.CARD_FIELDS + C.FACT_FIELDS_EXTRA, site)).alias(
+            "cards"
+        ),
         F.when(kind == "detail", D.detail_struct(text, elements, fields, site, staged=True)).alias("detail"),
     )
 
@@ -99,6 +101,14 @@ class Directory:
         listing = self.facts.filter(F.col("kind") == "listing")
         return C.explode_cards(listing, F.col("cards"), C.CARD_FIELDS, ["slug", "page_num"])
 
+    def tag_items(self) -> DataFrame:
+        """(page_id, card_id, tag_items): each card's tag labels as a list."""
+        listing = self.facts.filter(F.col("kind") == "listing")
+        return C.explode_cards(listing, F.col("cards"), C.FACT_FIELDS_EXTRA, [])
+
+    def typed(self) -> DataFrame:
+        return K.typed_catalog(self.enriched(), self.tag_items().select("page_id", "card_id", "tag_items"))
+
     def cards(self) -> DataFrame:
         return C.fill_card_names(C.card_urls(self.raw_cards(), self.site), self.site)
 

@@ -174,7 +174,7 @@ def flat_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typed_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return K.typed_catalog(_dir(spark, tables_dir).enriched())
+    return _dir(spark, tables_dir).typed()
 
 
 # -- detail fields --------------------------------------------------------------------------
@@ -316,7 +316,7 @@ def approx_tools_per_category(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def approx_rating_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.approx_rating_quantiles(K.typed_catalog(_dir(spark, tables_dir).enriched()))
+    return A.approx_rating_quantiles(_dir(spark, tables_dir).typed())
 
 
 def cross_listed_tools(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""A small hand-written directory site, captured as rows of the captures table."""
+"""A small hand-written directory site, captured as rows of the captures table.
+
+Every page, tool, URL and social profile here is made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -37,7 +40,7 @@ LISTING_WRITING_1 = "<html><body>" + "".join(
             "/tool/quill",
             '<img data-src="https://cdn.example/q.png"><h3> Quill </h3><p>Writes things.</p>'
             '<span>Rated 4.5 out of 5 (120)</span><div><span>Freemium plan</span></div>'
-            '<span> New </span><a href="/ai-tools/writing">#Writing</a><a href="/ai-tools/seo"> </a>'
+            '<span> New </span><a href="/ai-tools/writing">#Writing</a><a href="/ai-tools/seo"> </a><a href="/ai-tools/docs">Docs, PDFs</a>'
             '<a href="https://quill.example/?utm_source=tooldex&amp;ref=1">Visit</a>',
         ),
         card("https://tooldex.example/tool/shared", '<div class="tool-title">Shared</div>'),

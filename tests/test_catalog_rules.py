@@ -170,7 +170,7 @@ def test_estimates_stay_within_their_bounds(world):
 
 
 def test_rating_quantiles_lie_within_one_percent_of_rank(world):
-    typed = K.typed_catalog(world.d.enriched())
+    typed = world.d.typed()
     ratings = defaultdict(list)
     for r in typed.collect():
         if r["overall_rating"] is not None:

@@ -101,7 +101,7 @@ def test_card_fields(spark, site):
         "url": f"{T}/quill",
         "name": "Quill",
         "description": "Writes things.",
-        "tags": "Writing",
+        "tags": "Writing, Docs, PDFs",
         "logo_url": "https://cdn.example/q.png",
         "rating": "4.5",
         "review_count": "120",
@@ -296,7 +296,8 @@ def test_flat_and_typed_catalog(spark, site):
     typed = by_url(Q.typed_catalog(spark, site))
     q = typed[f"{T}/quill"]
     assert (q["rating"], q["overall_rating"], q["review_count"], q["visit_count"]) == (4.5, 4.6, 120, 1234567)
-    assert q["tags"] == ["Writing"] and q["verified"] is True and q["last_updated"] is None
+    assert q["tags"] == ["Writing", "Docs, PDFs"] and q["verified"] is True and q["last_updated"] is None
+    assert typed[f"{T}/shared"]["tags"] == []
     assert typed[f"{T}/late"]["verified"] is False
     assert typed[f"{T}/shared"]["verified"] is None
 
