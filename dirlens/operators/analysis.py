@@ -150,3 +150,50 @@ def catalog_changes(prior_catalog: DataFrame, current: DataFrame, fields: list[s
         .otherwise(F.array().cast("array<string>"))
         .alias("changed_fields"),
     )
+
+
+def capture_freshness(captures: DataFrame, stale_days: float = 30.0, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
+    """Per page kind: pages, and how old their latest usable captures are.
+
+    A page's age is the time from its latest usable capture to the newest usable capture
+    of the whole table, in days. Reports the page count, the median age (approximate,
+    within 1% of rank), the oldest age and how many pages are older than ``stale_days``.
+    Reads only narrow columns and the html null test; per-page latest times are partial
+    aggregates, so a page captured very often costs one row per task.
+    """
+    from dirlens.sources.captures import classify, page_key
+
+    usable = captures.filter(
+        (F.col("status").isNull() | (F.col("status") != 404)) & F.col("html").isNotNull()
+    ).select("page_id", "url", "status", "page_num", "fetched_at")
+    pages = (
+        classify(usable, site)
+        .groupBy("kind", page_key().alias("page_key"))
+        .agg(F.max("fetched_at").alias("latest"))
+    )
+    newest = pages.agg(F.max("latest")).first()[0]
+    if newest is None:
+        return pages.sparkSession.createDataFrame(
+            [], "kind string, pages bigint, median_age_days double, oldest_age_days double, stale_pages bigint"
+        )
+    age = F.timestamp_diff("SECOND", F.col("latest"), F.lit(newest)) / F.lit(86400.0)
+    return (
+        pages.withColumn("age", age)
+        .groupBy("kind")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("pages"),
+            F.percentile_approx("age", 0.5, 10000).cast("double").alias("median_age_days"),
+            F.max("age").cast("double").alias("oldest_age_days"),
+            F.count_if(F.col("age") > F.lit(stale_days)).cast("bigint").alias("stale_pages"),
+        )
+    )
+
+
+def rating_disagreement(typed: DataFrame, tolerance: float = 0.25) -> DataFrame:
+    """Catalog tools whose card rating and detail-page overall rating differ by more than
+    ``tolerance``; both must be numbers. A detail page without a rating falls back to the
+    card's, so it never disagrees."""
+    diff = F.abs(F.col("rating") - F.col("overall_rating"))
+    return typed.filter(diff > F.lit(tolerance)).select(
+        "url", "name", "category", "rating", "overall_rating", diff.alias("difference")
+    )

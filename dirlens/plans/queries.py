@@ -345,6 +345,16 @@ def catalog_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.catalog_changes(read_table(spark, tables_dir, "prior_catalog"), current, K.LISTING_FIELDS)
 
 
+def capture_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age of each page kind's latest captures, against the newest capture, for recrawls."""
+    return A.capture_freshness(read_captures(spark, tables_dir))
+
+
+def rating_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog tools whose listing-card rating disagrees with their detail page's rating."""
+    return A.rating_disagreement(_dir(spark, tables_dir).typed())
+
+
 # -- run analytics --------------------------------------------------------------------------
 
 

@@ -229,3 +229,34 @@ def test_catalog_changes(world):
             want[url] = ("changed" if diff else "unchanged", diff)
     got = A.catalog_changes(world.prior, world.d.deduped(), K.LISTING_FIELDS).collect()
     assert {r["url"]: (r["change"], r["changed_fields"]) for r in got} == want
+
+
+def test_rating_disagreement(world):
+    typed = world.d.typed()
+    want = {
+        r["url"]: abs(r["rating"] - r["overall_rating"])
+        for r in typed.collect()
+        if r["rating"] is not None and r["overall_rating"] is not None and abs(r["rating"] - r["overall_rating"]) > 0.25
+    }
+    got = {r["url"]: r["difference"] for r in A.rating_disagreement(typed).collect()}
+    assert got == pytest.approx(want)
+
+
+def test_capture_freshness(world):
+    from dirlens.sources.captures import scan_pages
+
+    pages = defaultdict(dict)
+    for p in scan_pages(world.captures).drop("html").collect():
+        pages[p["kind"]][(p["slug"], p["page_num"]) if p["kind"] == "listing" else p["url"]] = p["fetched_at"]
+    newest = max(t for by_key in pages.values() for t in by_key.values())
+    got = {r["kind"]: r for r in A.capture_freshness(world.captures).collect()}
+    assert set(got) == set(pages)
+    for kind, by_key in pages.items():
+        ages = sorted((newest - t).total_seconds() // 1 / 86400.0 for t in by_key.values())
+        row = got[kind]
+        assert row["pages"] == len(ages)
+        assert row["oldest_age_days"] == pytest.approx(ages[-1])
+        assert row["stale_pages"] == sum(a > 30 for a in ages)
+        n = len(ages)
+        lo, hi = math.floor(max(0.0, 0.5 * n - 0.01 * n - 1)), math.ceil(min(n - 1.0, 0.5 * n + 0.01 * n))
+        assert any(row["median_age_days"] == pytest.approx(a) for a in ages[lo : hi + 1])
