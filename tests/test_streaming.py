@@ -93,3 +93,8 @@ def test_stream_counters_and_outcomes_equal_batch(spark, data_root, folder):
     summary = Q.run_summary(spark, tables).select(*counters.columns)
     assert_same_rows(spark_rows(counters), spark_rows(summary))
     assert_same_rows(spark_rows(S.stream_fetch_outcomes(spark, tables)), spark_rows(Q.fetch_outcomes(spark, tables)))
+
+
+def test_stream_catalog_equals_batch_catalog_on_test_tables(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    assert_same_rows(spark_rows(S.stream_catalog(spark, tables)), spark_rows(Q.flat_catalog(spark, tables)))
