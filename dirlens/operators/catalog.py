@@ -336,7 +336,7 @@ def top_categories(counts: DataFrame, k: int = 6) -> DataFrame:
     )
 
 
-# -- reference SQL ---------------------------------------------------------------------------
+# -- the same results as SQL statements --------------------------------------------------
 # Merging exports stated in plain SQL (DuckDB dialect) over prior_catalog, used by the tests.
 
 DEDUP_LAST_WINS_SQL = """

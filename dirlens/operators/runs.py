@@ -277,7 +277,7 @@ def open_tasks(events: DataFrame, n: int = 4, block: int = BLOCK) -> DataFrame:
     )
 
 
-# -- reference SQL ---------------------------------------------------------------------------
+# -- the same results as SQL statements --------------------------------------------------
 # The same results stated in plain SQL (DuckDB dialect) over the raw tables, used by the
 # tests to check the Spark plans above, which are shaped for scale rather than clarity.
 

@@ -179,7 +179,7 @@ def capture_intake(captures: DataFrame, site: SiteProfile = DEFAULT_SITE) -> Dat
     )
 
 
-# -- reference SQL ---------------------------------------------------------------------------
+# -- the same results as SQL statements --------------------------------------------------
 # The same results in plain SQL (DuckDB dialect) over the raw captures, used by the tests.
 
 CLASSIFIED_CAPTURES_SQL = """

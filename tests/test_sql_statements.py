@@ -26,6 +26,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,query,sql,tables", CASES, ids=[c[0] for c in CASES])
-def test_query_matches_reference_sql(spark, data_root, folder, name, query, sql, tables):
+def test_query_matches_its_sql_statement(spark, data_root, folder, name, query, sql, tables):
     tables_dir = f"{data_root}/{folder}"
     assert_same_rows(spark_rows(query(spark, tables_dir)), duckdb_rows(sql, tables_dir, tables))
