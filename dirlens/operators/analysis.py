@@ -166,17 +166,19 @@ def capture_freshness(captures: DataFrame, stale_days: float = 30.0, site: SiteP
     usable = captures.filter(
         (F.col("status").isNull() | (F.col("status") != 404)) & F.col("html").isNotNull()
     ).select("page_id", "url", "status", "page_num", "fetched_at")
+    # Times as microseconds since the epoch of their own clock, so no time zone applies.
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     pages = (
         classify(usable, site)
         .groupBy("kind", page_key().alias("page_key"))
-        .agg(F.max("fetched_at").alias("latest"))
+        .agg(F.max(F.timestamp_diff("MICROSECOND", epoch, F.col("fetched_at"))).alias("latest"))
     )
     newest = pages.agg(F.max("latest")).first()[0]
     if newest is None:
         return pages.sparkSession.createDataFrame(
             [], "kind string, pages bigint, median_age_days double, oldest_age_days double, stale_pages bigint"
         )
-    age = F.timestamp_diff("SECOND", F.col("latest"), F.lit(newest)) / F.lit(86400.0)
+    age = (F.lit(int(newest)) - F.col("latest")) / F.lit(86_400_000_000.0)
     return (
         pages.withColumn("age", age)
         .groupBy("kind")

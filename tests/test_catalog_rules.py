@@ -7,6 +7,7 @@ force over the collected rows and compared with the Spark operators.
 
 from __future__ import annotations
 
+import datetime
 import math
 from collections import Counter, defaultdict
 
@@ -252,7 +253,7 @@ def test_capture_freshness(world):
     got = {r["kind"]: r for r in A.capture_freshness(world.captures).collect()}
     assert set(got) == set(pages)
     for kind, by_key in pages.items():
-        ages = sorted((newest - t).total_seconds() // 1 / 86400.0 for t in by_key.values())
+        ages = sorted((newest - t) / datetime.timedelta(days=1) for t in by_key.values())
         row = got[kind]
         assert row["pages"] == len(ages)
         assert row["oldest_age_days"] == pytest.approx(ages[-1])
