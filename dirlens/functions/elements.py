@@ -22,6 +22,16 @@ from pyspark.sql import functions as F
 from dirlens.functions.text import js_trim
 
 
+def let(value: Column, body) -> Column:
+    """``body(v)`` with ``v`` bound to ``value``, which is evaluated once.
+
+    Spark does not share repeated subexpressions inside lambda functions, so an element
+    found by a search and then read several times (null test, start, end) would repeat the
+    search for every read. Binding it to a lambda variable evaluates it once.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def text_of(text: Column, el: Column) -> Column:
     """An element's text content: its byte slice of the page text, decoded."""
     return F.substring(text, el["ts"] + 1, el["te"] - el["ts"]).cast("string")
@@ -43,6 +53,28 @@ def ancestors(elements: Column, el: Column) -> Column:
     )
 
 
+def nearest_ancestor_id(elements: Column, el: Column, tags: list[str]) -> Column:
+    """node_id of the closest ancestor of ``el`` whose tag is one of ``tags``, or -1.
+
+    Walks up the parent links one level per step, so it costs the element's depth rather
+    than a scan of everything before it in the page.
+    """
+    start = F.struct(el["parent_id"].alias("cur"), F.lit(-1).alias("found"))
+
+    def step(acc, _):
+        cur = acc["cur"]
+        node = F.get(elements, cur)
+        searching = (acc["found"] < 0) & (cur >= 0)
+        hit = searching & F.coalesce(node["tag"].isin(*tags), F.lit(False))
+        return F.struct(
+            F.when(searching & ~hit, node["parent_id"]).otherwise(F.lit(-1)).alias("cur"),
+            F.when(hit, cur).otherwise(acc["found"]).alias("found"),
+        )
+
+    steps = F.sequence(F.lit(0), F.greatest(el["depth"], F.lit(0)))
+    return F.aggregate(steps, start, step)["found"]
+
+
 def by_id(elements: Column, node_id: Column) -> Column:
     """Element with the given node id, or null for -1 / out of range."""
     return F.when(node_id >= 0, F.get(elements, node_id))
@@ -72,5 +104,7 @@ def href_contains(el: Column, marker: str) -> Column:
 
 def body_text(text: Column, elements: Column) -> Column:
     """Text content of the first ``body`` element, or of the whole page without one."""
-    body = first(F.filter(elements, lambda e: e["tag"] == "body"))
-    return F.when(body.isNull(), text.cast("string")).otherwise(text_of(text, body))
+    return let(
+        first(F.filter(elements, lambda e: e["tag"] == "body")),
+        lambda body: F.when(body.isNull(), text.cast("string")).otherwise(text_of(text, body)),
+    )

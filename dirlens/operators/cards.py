@@ -48,8 +48,7 @@ CARD_FIELDS = [
 
 
 def _first_text(text: Column, arr: Column) -> Column:
-    el = E.first(arr)
-    return F.when(el.isNull(), F.lit("")).otherwise(E.trimmed_text_of(text, el))
+    return E.let(E.first(arr), lambda el: F.when(el.isNull(), F.lit("")).otherwise(E.trimmed_text_of(text, el)))
 
 
 def _card_field_builders(site: SiteProfile) -> dict[str, Callable[[Column, Column, Column, Column], Column]]:
@@ -82,12 +81,11 @@ def _card_field_builders(site: SiteProfile) -> dict[str, Callable[[Column, Colum
         return F.array_join(tag_items(text, elements, card, card_text), COMMA)
 
     def logo_url(text, elements, card, card_text):
-        img = E.first(F.filter(E.descendants(elements, card), lambda e: e["tag"] == "img"))
-        src = E.attr(img, "src")
-        resolved = F.when(F.coalesce(src, F.lit("")) != "", img["abs_url"])
-        return F.when(img.isNull(), F.lit("")).otherwise(
-            F.coalesce(resolved, E.attr(img, "data-src"), F.lit(""))
-        )
+        def from_img(img):
+            resolved = F.when(F.coalesce(E.attr(img, "src"), F.lit("")) != "", img["abs_url"])
+            return F.when(img.isNull(), F.lit("")).otherwise(F.coalesce(resolved, E.attr(img, "data-src"), F.lit("")))
+
+        return E.let(E.first(F.filter(E.descendants(elements, card), lambda e: e["tag"] == "img")), from_img)
 
     def external_url(text, elements, card, card_text):
         link = E.first(F.filter(E.descendants(elements, card), lambda e: E.href_contains(e, site.referral_marker)))

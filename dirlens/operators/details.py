@@ -76,16 +76,21 @@ def pros_cons_items(text: Column, elements: Column) -> Column:
     or ul ancestor ('' without one); the item is the li's trimmed text.
     """
 
-    def label_of(li):
-        holder = E.last(F.filter(E.ancestors(elements, li), lambda a: a["tag"].isin("div", "section", "ul")))
-        prev = E.by_id(elements, holder["prev_id"])
-        return F.coalesce(F.lower(E.text_of(text, prev)), F.lit(""))
-
-    return F.transform(
+    # First bind each li to its holder's id, so the upward walk runs once per li.
+    with_holder = F.transform(
         F.filter(elements, lambda e: e["tag"] == "li"),
-        lambda li: F.struct(label_of(li).alias("label"), E.trimmed_text_of(text, li).alias("item")),
+        lambda li: F.struct(
+            li.alias("li"), E.nearest_ancestor_id(elements, li, ["div", "section", "ul"]).alias("holder_id")
+        ),
     )
 
+    def label_and_item(x):
+        prev = E.by_id(elements, E.by_id(elements, x["holder_id"])["prev_id"])
+        label = E.let(prev, lambda p: F.coalesce(F.lower(E.text_of(text, p)), F.lit("")))
+        return F.struct(label.alias("label"), E.trimmed_text_of(text, x["li"]).alias("item"))
+
+    return F.transform(with_holder, label_and_item)
+
 
 # Fields that read the body text, and those that read the labelled list items.
 BODY_FIELDS = {
@@ -114,10 +119,8 @@ def _builders(site: SiteProfile) -> dict[str, Callable[[Column, Column, Column,
     """Field name -> f(text, elements, body, items) for one detail page."""
 
     def full_description(text, elements, body, items):
-        long_p = E.first(
-            F.filter(elements, lambda e: (e["tag"] == "p") & (F.char_length(E.trimmed_text_of(text, e)) > 80))
-        )
-        return F.when(long_p.isNull(), F.lit("")).otherwise(E.trimmed_text_of(text, long_p))
+        texts = F.transform(F.filter(elements, lambda e: e["tag"] == "p"), lambda e: E.trimmed_text_of(text, e))
+        return F.coalesce(E.first(F.filter(texts, lambda t: F.char_length(t) > 80)), F.lit(""))
 
     def meta_description(text, elements, body, items):
         meta = E.first(F.filter(elements, lambda e: (e["tag"] == "meta") & (E.attr(e, "name") == "description")))
@@ -192,20 +195,27 @@ def _builders(site: SiteProfile) -> dict[str, Callable[[Column, Column, Column,
         return F.array_distinct(F.filter(labels, lambda t: t != ""))
 
     def social_links(text, elements, body, items):
-        anchors = F.filter(elements, lambda e: (e["tag"] == "a") & E.attr(e, "href").isNotNull())
-        found = []
-        for idx, domain in enumerate(SOCIAL_DOMAINS):
-            hit = E.first(F.filter(anchors, _points_to(domain, site.brand_token)))
-            found.append(
-                F.struct(
-                    hit["node_id"].alias("node_id"),
-                    F.lit(idx).alias("domain_idx"),
-                    F.lit(domain.split(".")[0]).alias("key"),
-                    hit["abs_url"].alias("value"),
-                )
+        anchors = F.transform(
+            F.filter(elements, lambda e: (e["tag"] == "a") & E.attr(e, "href").isNotNull()),
+            lambda a: F.struct(a["node_id"].alias("node_id"), a["abs_url"].alias("abs_url")),
+        )
+
+        def entry(idx: int, domain: str):
+            return lambda h: F.struct(
+                h["node_id"].alias("node_id"),
+                F.lit(idx).alias("domain_idx"),
+                F.lit(domain.split(".")[0]).alias("key"),
+                h["abs_url"].alias("value"),
             )
-        ordered = F.array_sort(F.filter(F.array(*found), lambda s: s["node_id"].isNotNull()))
-        return F.map_from_entries(F.transform(ordered, lambda s: F.struct(s["key"], s["value"])))
+
+        def per_domain(links):
+            found = []
+            for idx, domain in enumerate(SOCIAL_DOMAINS):
+                found.append(E.let(E.first(F.filter(links, _points_to(domain, site.brand_token))), entry(idx, domain)))
+            ordered = F.array_sort(F.filter(F.array(*found), lambda s: s["node_id"].isNotNull()))
+            return F.map_from_entries(F.transform(ordered, lambda s: F.struct(s["key"], s["value"])))
+
+        return E.let(anchors, per_domain)
 
     def official_url(text, elements, body, items):
         link = E.first(F.filter(elements, lambda e: E.href_contains(e, site.referral_marker)))
