@@ -13,7 +13,7 @@ from dirlens.plans.directory import ALL_KINDS, LISTING_KINDS, Directory, directo
 from dirlens.session import ensure_checkpoint_dir
 from dirlens.site import DEFAULT_SITE, SiteProfile
 from dirlens.sources import sinks
-from dirlens.sources.captures import CAPTURE_COLUMNS, capture_intake, classify, latest_capture_ids
+from dirlens.sources.captures import CAPTURE_COLUMNS, capture_intake
 
 LISTING_EXPORT = ["position"] + K.LISTING_FIELDS
 
@@ -53,25 +53,25 @@ def category_discovery_job(captures: DataFrame, out_path: str, site: SiteProfile
 def capture_intake_job(captures: DataFrame, out_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Split captures into the clean page table and a quarantine table with reasons.
 
-    clean:      the current usable capture of every page, one row per page_id
-    quarantine: every other distinct capture, with its disposition
+    Both tables are written in one pass over the HTML, as the two partitions of
+    ``{out_dir}/captures``:
+
+    table=clean_pages  the current usable capture of every page, one row per page_id
+    table=quarantine   every other distinct capture
+
+    Rows hold the capture's own columns plus kind, slug, the classified page number
+    (``page``) and the disposition. Returns the per-capture dispositions.
     """
     ensure_checkpoint_dir(captures.sparkSession)
     intake = capture_intake(captures, site).checkpoint(eager=True)
-    winners = latest_capture_ids(captures, site)
-    clean = (
-        classify(captures.select(*CAPTURE_COLUMNS), site)
-        .join(winners, "page_id", "left_semi")
-        .dropDuplicates(["page_id"])
-    )
-    clean.write.mode("overwrite").parquet(f"{out_dir}/clean_pages")
-    rejected = intake.filter(F.col("disposition") != "kept").select("page_id", "disposition")
-    quarantine = (
-        captures.select(*CAPTURE_COLUMNS)
-        .dropDuplicates(["page_id"])
-        .join(rejected, "page_id")
+    labels = intake.select(
+        "page_id", "kind", "slug", F.col("page_num").alias("page"), "disposition",
+        F.when(F.col("disposition") == "kept", F.lit("clean_pages")).otherwise(F.lit("quarantine")).alias("table"),
     )
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    # The copies of a page_id are equal rows, so dropping them is the only HTML shuffle;
+    # the narrow labels are shuffled to meet it.
+    rows = captures.select(*CAPTURE_COLUMNS).dropDuplicates(["page_id"]).join(labels, "page_id")
+    rows.write.mode("overwrite").partitionBy("table").parquet(f"{out_dir}/captures")
     return intake
 
 

@@ -347,3 +347,19 @@ def test_cross_listing_and_coverage(spark, site):
     ]
     assert rows(Q.approx_tools_per_category(spark, site), "category", "approx_tools") == [("Writing", 6)]
     assert rows(Q.top_categories_all_pages(spark, site), "rank", "category", "tools") == [(1, "Writing", 7)]
+
+
+def test_capture_intake_writes_clean_and_quarantine_tables(spark, site, tmp_path):
+    from dirlens.plans.jobs import capture_intake_job
+    from dirlens.sources.captures import read_captures
+
+    out = str(tmp_path / "intake")
+    capture_intake_job(read_captures(spark, site), out)
+    clean = spark.read.parquet(f"{out}/captures/table=clean_pages")
+    quarantine = spark.read.parquet(f"{out}/captures/table=quarantine")
+    assert sorted(r["page_id"] for r in clean.collect()) == sorted(
+        r["page_id"] for r in Q.scan_pages(spark, site).collect()
+    )
+    assert {r["page_id"]: r["disposition"] for r in quarantine.collect()} == {
+        2: "superseded", 8: "superseded", 13: "rejected_404", 15: "rejected_empty"
+    }
