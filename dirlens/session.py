@@ -124,17 +124,29 @@ def ship_package(spark: SparkSession) -> None:
 def partitions_for(df, bytes_per_partition: int | None = None, max_partitions: int | None = None) -> int:
     """A partition count for CPU-heavy per-row work (HTML parsing) over ``df``.
 
-    Sized from the optimizer's byte estimate of ``df`` so that partitions stay small
-    enough to spread the Python work over every core; never fewer than twice the default
-    parallelism. Both bounds can be set per session (``dirlens.parse.partitionBytes`` and
-    ``dirlens.parse.maxPartitions``).
+    Spark splits a large file scan into partitions of about
+    ``spark.sql.files.maxPartitionBytes``; each is cut further into pieces of
+    ``bytes_per_partition`` so the Python work spreads over every core. An input smaller
+    than the cluster, which Spark already splits per core, gets twice the default
+    parallelism. Both bounds can be
+    set per session (``dirlens.parse.partitionBytes`` and ``dirlens.parse.maxPartitions``).
     """
     spark = df.sparkSession
     target = bytes_per_partition or int(spark.conf.get("dirlens.parse.partitionBytes", str(4 << 20)))
     cap = max_partitions or int(spark.conf.get("dirlens.parse.maxPartitions", "200000"))
-    try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        size = 0
     floor = 2 * spark.sparkContext.defaultParallelism
-    return max(floor, min(cap, -(-size // target)))
+    scan = df.rdd.getNumPartitions()
+    if scan < spark.sparkContext.defaultParallelism:
+        # Spark already splits an input smaller than the cluster into pieces per core.
+        return floor
+    split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128MB"))
+    return max(floor, min(cap, max(1, split // target) * scan))
+
+
+def _bytes(text: str) -> int:
+    """Bytes of a size setting such as '134217728', '128m' or '128MB'."""
+    value = text.strip().lower().rstrip("b")
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    if value and value[-1] in units:
+        return int(float(value[:-1]) * units[value[-1]])
+    return int(value)
