@@ -19,6 +19,7 @@ from dirlens.plans.directory import PAGE_META, Directory, facts_of
 from dirlens.site import DEFAULT_SITE, SiteProfile
 from dirlens.sources import sinks
 from dirlens.sources.captures import classify
+from dirlens.session import partitions_for
 from dirlens.sources.pages import parse_pages
 
 
@@ -49,7 +50,9 @@ def _usable_pages(captures: DataFrame, site: SiteProfile, kinds: list[str]) -> D
 def new_urls(capture_stream: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Each tool url of any loaded listing capture, once: deduplicated in streaming state."""
     pages = _usable_pages(capture_stream, site, ["listing"]).select("page_id", "url", "final_url", "html")
-    parsed = parse_pages(pages)
+    # A micro-batch can come from one large row group; spread it before parsing.
+    width = 2 * capture_stream.sparkSession.sparkContext.defaultParallelism
+    parsed = parse_pages(pages.repartition(width, "page_id"))
     cards = explode_cards(parsed, card_array(F.col("text"), F.col("elements"), [], site), [], [])
     return card_urls(cards, site).select("url").dropDuplicates(["url"])
 
@@ -187,6 +190,7 @@ class CatalogPublisher:
 
         spark = batch.sparkSession
         pages = _usable_pages(batch, self.site, ["index", "listing", "detail"]).select(*PAGE_META, "html")
+        pages = pages.repartition(partitions_for(batch), "page_id")
         # A capture delivered twice in one batch is staged once; facts are small, so the
         # copies are removed after parsing rather than shuffling the HTML for it.
         facts = facts_of(parse_pages(pages), self.site).dropDuplicates(["page_id"]).checkpoint(eager=True)
