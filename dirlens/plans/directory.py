@@ -9,7 +9,7 @@ that - taxonomy, pagination cutoff, dedup, enrichment, sorting - reads those fac
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,11 +77,22 @@ def page_facts(
 
 @dataclass
 class Directory:
-    """Lazily derived tables of one directory job over ``facts``."""
+    """Lazily derived tables of one directory job over ``facts``.
+
+    The category dimension and the pagination cutoff are small (one row per slug and per
+    listing page) and read by several steps, so each is built once per instance and the
+    dimension is written to the checkpoint folder.
+    """
 
     facts: DataFrame
     site: SiteProfile = DEFAULT_SITE
     max_pages: int | None = None
+    _memo: dict = field(default_factory=dict, repr=False)
+
+    def _once(self, name: str, build):
+        if name not in self._memo:
+            self._memo[name] = build()
+        return self._memo[name]
 
     # -- taxonomy ----------------------------------------------------------
     def links(self) -> DataFrame:
@@ -94,7 +105,7 @@ class Directory:
         return T.link_section_heading(self.first_links())
 
     def categories(self) -> DataFrame:
-        return T.category_dimension(self.headings())
+        return self._once("categories", lambda: T.category_dimension(self.headings()).checkpoint(eager=True))
 
     # -- cards -------------------------------------------------------------
     def raw_cards(self) -> DataFrame:
@@ -119,8 +130,11 @@ class Directory:
         return self.facts.filter(F.col("kind") == "listing").select("slug", "page_num")
 
     def cutoff(self) -> DataFrame:
-        urls = C.card_urls(self.raw_cards().select("slug", "page_num", "href"), self.site)
-        return K.pagination_cutoff(self.listing_pages(), urls.select("slug", "page_num", "url"), self.max_pages)
+        def build():
+            urls = C.card_urls(self.raw_cards().select("slug", "page_num", "href"), self.site)
+            return K.pagination_cutoff(self.listing_pages(), urls.select("slug", "page_num", "url"), self.max_pages)
+
+        return self._once("cutoff", build)
 
     def kept_listings(self) -> DataFrame:
         return K.on_kept_pages(self.listings(), self.cutoff())
