@@ -23,7 +23,6 @@ from dirlens.functions.text import (
     PRICING_WORDS,
     RATING_PATTERN,
     first_group,
-    js_trim,
     strip_one_hash,
     title_case,
 )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from dirlens.operators import catalog as K
 from dirlens.operators import runs as R
 from dirlens.operators import taxonomy as T
-from dirlens.operators.cards import LISTING_COLUMNS
 from dirlens.plans.directory import ALL_KINDS, LISTING_KINDS, Directory, directory
 from dirlens.session import ensure_checkpoint_dir
 from dirlens.site import DEFAULT_SITE, SiteProfile
@@ -142,16 +141,3 @@ def top_categories_all_pages(d: Directory, k: int = 6) -> DataFrame:
     first = rows.groupBy("url").agg(F.min(F.struct("subcategory", "page_num", "page_id", "card_id", "category")).alias("f"))
     counts = first.groupBy(F.col("f.category").alias("category")).agg(F.count(F.lit(1)).alias("tools"))
     return K.top_categories(counts.select("category", F.col("tools").cast("bigint").alias("tools")), k)
-
-
-__all__ = [
-    "catalog_batch_job",
-    "listing_catalog_job",
-    "category_discovery_job",
-    "capture_intake_job",
-    "catalog_merge_upsert",
-    "dedup_last_wins_exports",
-    "run_report_job",
-    "top_categories_all_pages",
-    "LISTING_COLUMNS",
-]

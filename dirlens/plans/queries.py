@@ -19,7 +19,6 @@ from dirlens.plans import jobs as J
 from dirlens.plans.directory import ALL_KINDS, LISTING_KINDS, Directory, directory, parsed_pages
 from dirlens.session import work_dir
 from dirlens.sources import sinks
-from dirlens.sources.captures import capture_intake as _capture_intake
 from dirlens.sources.captures import read_captures, read_table
 from dirlens.sources.captures import scan_pages as _scan_pages
 from dirlens.sources.pages import page_elements as _page_elements

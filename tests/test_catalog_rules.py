@@ -12,7 +12,6 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from dirlens.operators import analysis as A
 from dirlens.operators import catalog as K
