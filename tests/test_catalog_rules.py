@@ -260,3 +260,50 @@ def test_capture_freshness(world):
         n = len(ages)
         lo, hi = math.floor(max(0.0, 0.5 * n - 0.01 * n - 1)), math.ceil(min(n - 1.0, 0.5 * n + 0.01 * n))
         assert any(row["median_age_days"] == pytest.approx(a) for a in ages[lo : hi + 1])
+
+
+def test_reachable_pages_equal_a_breadth_first_search(world):
+    from collections import deque
+
+    cut = expected_cutoff(world)
+    listing = {(p["slug"], p["page_num"]): p["url"] for p in world.pages if p["kind"] == "listing"}
+    details = {p["url"] for p in world.pages if p["kind"] == "detail"}
+    urls_on = defaultdict(set)
+    for c in world.card_urls:
+        urls_on[(c["slug"], c["page_num"])].add(c["url"])
+
+    def links(node):
+        kind, key = node
+        if kind == "index":
+            return [("listing", (s, 1)) for s in world.categories if (s, 1) in listing]
+        if kind == "listing":
+            new, kept = cut.get(key, (0, False))
+            if not kept:
+                return []
+            out = [("detail", u) for u in urls_on[key] if u in details]
+            slug, n = key
+            if new > 0 and (slug, n + 1) in listing:
+                out.append(("listing", (slug, n + 1)))
+            return out
+        return []
+
+    depth = {}
+    queue = deque()
+    for p in world.pages:
+        if p["kind"] == "index":
+            depth[("index", p["url"])] = 0
+            queue.append(("index", p["url"]))
+    while queue:
+        node = queue.popleft()
+        for nxt in links(node):
+            if nxt not in depth:
+                depth[nxt] = depth[node] + 1
+                queue.append(nxt)
+    want = {}
+    for (kind, key), d in depth.items():
+        url = listing[key] if kind == "listing" else key
+        if url not in want or d < want[url][1]:
+            want[url] = (kind, d)
+    urls = card_urls(world.d.raw_cards().select("slug", "page_num", "href")).select("slug", "page_num", "url")
+    got = A.reachable_pages(world.d.pages(), world.d.categories(), world.d.cutoff(), urls).collect()
+    assert {r["url"]: (r["kind"], r["depth"]) for r in got} == want
