@@ -14,7 +14,9 @@ do not.
 
 Browser behaviour reproduced on top of the standard library tokenizer:
   * CR and CRLF are read as LF before parsing;
-  * ``script``, ``style`` and ``noscript`` content is raw text, ``template`` content is skipped;
+  * ``script``, ``style``, ``noscript``, ``xmp``, ``iframe``, ``noembed`` and ``noframes``
+    content is raw text, ``title`` and ``textarea`` content is text with references
+    decoded, and ``template`` content is skipped;
   * void elements never take children, and ``<div/>`` does not close itself;
   * ``</p>``, ``</li>``, ``</dt>``, ``</dd>`` and friends are implied where a browser implies them;
   * a stray ``</p>`` makes an empty ``p``; other unmatched end tags are ignored;
@@ -25,6 +27,7 @@ Browser behaviour reproduced on top of the standard library tokenizer:
 
 from __future__ import annotations
 
+from html import unescape
 from html.parser import HTMLParser
 from urllib.parse import quote, urljoin, urlsplit, urlunsplit
 
@@ -104,8 +107,14 @@ def resolve_url(base: str | None, ref: str | None) -> str | None:
     return out
 
 
+# Elements whose content a browser reads as text: raw text (no markup, no references) and
+# escapable raw text (references decoded, no markup).
+RAW_TEXT = ("script", "style", "noscript", "xmp", "iframe", "noembed", "noframes")
+ESCAPABLE_RAW_TEXT = ("title", "textarea")
+
+
 class _Builder(HTMLParser):
-    CDATA_CONTENT_ELEMENTS = ("script", "style", "noscript")
+    CDATA_CONTENT_ELEMENTS = RAW_TEXT + ESCAPABLE_RAW_TEXT
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -222,6 +231,8 @@ class _Builder(HTMLParser):
     def handle_data(self, data):
         if self.template_depth or not data:
             return
+        if self.cdata_elem in ESCAPABLE_RAW_TEXT:
+            data = unescape(data)
         # A character reference can decode to a lone surrogate, which UTF-8 cannot hold.
         chunk = data.encode("utf-8", "replace")
         self.chunks.append(chunk)

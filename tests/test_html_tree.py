@@ -106,3 +106,10 @@ def test_resolution_normalizes_like_a_browser():
 
 def test_missing_html_gives_no_elements():
     assert parse_page(None, "https://site.example/") == (None, [])
+
+
+def test_title_and_textarea_hold_text_with_references_decoded():
+    text, els = tree("<head><title>a <b> &amp; c</title></head><body><textarea><p>x</p>&lt;</textarea></body>")
+    assert by_tag(els, "b") == [] and by_tag(els, "p") == []
+    assert text_of(text, by_tag(els, "title")[0]) == "a <b> & c"
+    assert text_of(text, by_tag(els, "textarea")[0]) == "<p>x</p><"
