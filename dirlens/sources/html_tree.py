@@ -244,17 +244,18 @@ class _Builder(HTMLParser):
         return b"".join(self.chunks), self.elements
 
 
-def parse_page(html: str | None, url: str | None, final_url: str | None = None):
-    """Parse one page into ``(text, elements)``; ``text`` is the page text as UTF-8 bytes.
+RAW_FIELDS = ("node_id", "end_id", "parent_id", "prev_id", "next_id", "depth", "tag", "attrs", "ts", "te")
 
-    Each element is a dict with node_id, end_id (last descendant), parent_id, prev_id and
-    next_id (element siblings, -1 when absent), depth, tag, attrs, ts/te (byte offsets of
-    its text content in ``text``) and
-    abs_url: its href, or else its src, resolved against ``<base href>``, else
-    ``final_url``, else ``url``.
+
+def parse_raw(html: str | None, url: str | None, final_url: str | None = None):
+    """Parse one page into ``(text, raw, abs_urls)`` without building per-element objects.
+
+    ``raw`` holds one list per element with the values of ``RAW_FIELDS`` (``attrs`` is a
+    dict, first occurrence first) and ``abs_urls`` the element's resolved URL: its href, or
+    else its src, resolved against ``<base href>``, else ``final_url``, else ``url``.
     """
     if html is None:
-        return None, []
+        return None, [], []
     builder = _Builder()
     try:
         builder.feed(normalize_newlines(html))
@@ -268,26 +269,28 @@ def parse_page(html: str | None, url: str | None, final_url: str | None = None):
         if el[6] == "base" and "href" in el[7]:
             base = resolve_url(document_url, el[7]["href"])
             break
+    abs_urls = []
+    for el in raw:
+        attrs = el[7]
+        ref = attrs.get("href")
+        if ref is None:
+            ref = attrs.get("src")
+        abs_urls.append(resolve_url(base, ref) if ref is not None else None)
+    return text, raw, abs_urls
+
+
+def parse_page(html: str | None, url: str | None, final_url: str | None = None):
+    """Parse one page into ``(text, elements)``; ``text`` is the page text as UTF-8 bytes.
+
+    Each element is a dict with node_id, end_id (last descendant), parent_id, prev_id and
+    next_id (element siblings, -1 when absent), depth, tag, attrs, ts/te (byte offsets of
+    its text content in ``text``) and abs_url (see ``parse_raw``).
+    """
+    text, raw, abs_urls = parse_raw(html, url, final_url)
     elements = []
-    for node_id, end_id, parent, prev, nxt, depth, tag, attrs, ts, te in raw:
-        ref = None
-        for name in URL_ATTRS:
-            if name in attrs:
-                ref = attrs[name]
-                break
-        elements.append(
-            {
-                "node_id": node_id,
-                "end_id": end_id,
-                "parent_id": parent,
-                "prev_id": prev,
-                "next_id": nxt,
-                "depth": depth,
-                "tag": tag,
-                "attrs": list(attrs.items()),
-                "ts": ts,
-                "te": te,
-                "abs_url": resolve_url(base, ref) if ref is not None else None,
-            }
-        )
+    for values, abs_url in zip(raw, abs_urls):
+        el = dict(zip(RAW_FIELDS, values))
+        el["attrs"] = list(el["attrs"].items())
+        el["abs_url"] = abs_url
+        elements.append(el)
     return text, elements

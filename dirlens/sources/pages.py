@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dirlens.session import ship_package
-from dirlens.sources.html_tree import parse_page
+from dirlens.sources.html_tree import parse_raw
 
 ELEMENT_TYPE = T.StructType(
     [
@@ -57,6 +57,45 @@ _ARROW_ELEMENTS = pa.list_(
 )
 
 
+def _element_lists(pages: list[tuple[list, list]]) -> pa.Array:
+    """The element arrays of a batch of pages, built column by column.
+
+    ``pages`` holds ``(raw, abs_urls)`` per page (see ``html_tree.parse_raw``). Building
+    each struct field as one flat array, with list and map offsets, avoids creating a
+    Python object per element and per attribute.
+    """
+    names = ("node_id", "end_id", "parent_id", "prev_id", "next_id", "depth", "tag", "attrs", "ts", "te")
+    cols = {name: [] for name in names}
+    abs_url = []
+    list_offsets = [0]
+    for raw, urls in pages:
+        if raw:
+            for name, column in zip(names, zip(*raw)):
+                cols[name].extend(column)
+        abs_url.extend(urls)
+        list_offsets.append(len(abs_url))
+    keys, values, map_offsets = [], [], [0]
+    for attrs in cols["attrs"]:
+        keys.extend(attrs)
+        values.extend(attrs.values())
+        map_offsets.append(len(keys))
+    struct_type = _ARROW_ELEMENTS.value_type
+    arrays = []
+    for field in struct_type:
+        if field.name == "attrs":
+            arrays.append(
+                pa.MapArray.from_arrays(
+                    pa.array(map_offsets, pa.int32()), pa.array(keys, pa.string()), pa.array(values, pa.string())
+                )
+            )
+        elif field.name == "abs_url":
+            arrays.append(pa.array(abs_url, pa.string()))
+        else:
+            arrays.append(pa.array(cols[field.name], field.type))
+    structs = pa.StructArray.from_arrays(arrays, fields=list(struct_type))
+    return pa.ListArray.from_arrays(pa.array(list_offsets, pa.int32()), structs)
+
+
 def _parse_batches(batches, keep: list[str]):
     for batch in batches:
         htmls = batch.column("html").to_pylist()
@@ -66,14 +105,14 @@ def _parse_batches(batches, keep: list[str]):
             if "final_url" in batch.schema.names
             else [None] * batch.num_rows
         )
-        texts, elements = [], []
+        texts, pages = [], []
         for html, url, final in zip(htmls, urls, finals):
-            text, els = parse_page(html, url, final)
+            text, raw, abs_urls = parse_raw(html, url, final)
             texts.append(text)
-            elements.append(els)
+            pages.append((raw, abs_urls))
         arrays = [batch.column(name) for name in keep]
         arrays.append(pa.array(texts, pa.binary()))
-        arrays.append(pa.array(elements, _ARROW_ELEMENTS))
+        arrays.append(_element_lists(pages))
         yield pa.RecordBatch.from_arrays(arrays, names=keep + ["text", "elements"])
 
 
