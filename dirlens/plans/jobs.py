@@ -53,7 +53,7 @@ def capture_intake_job(captures: DataFrame, out_dir: str, site: SiteProfile = DE
     """Split captures into the clean page table and a quarantine table with reasons.
 
     Both tables are written in one pass over the HTML, as the two partitions of
-    ``{out_dir}/captures``:
+    ``{out_dir}/captures``, each partitioned by page kind:
 
     table=clean_pages  the current usable capture of every page, one row per page_id
     table=quarantine   every other distinct capture
@@ -70,7 +70,9 @@ def capture_intake_job(captures: DataFrame, out_dir: str, site: SiteProfile = DE
     # The copies of a page_id are equal rows, so dropping them is the only HTML shuffle;
     # the narrow labels are shuffled to meet it.
     rows = captures.select(*CAPTURE_COLUMNS).dropDuplicates(["page_id"]).join(labels, "page_id")
-    rows.write.mode("overwrite").partitionBy("table").parquet(f"{out_dir}/captures")
+    # Partitioned by kind too: a job that needs only index and listing pages then reads
+    # only their files, instead of every detail page's HTML.
+    rows.write.mode("overwrite").partitionBy("table", "kind").parquet(f"{out_dir}/captures")
     return intake
 
 
