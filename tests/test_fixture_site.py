@@ -363,3 +363,15 @@ def test_capture_intake_writes_clean_and_quarantine_tables(spark, site, tmp_path
     assert {r["page_id"]: r["disposition"] for r in quarantine.collect()} == {
         2: "superseded", 8: "superseded", 13: "rejected_404", 15: "rejected_empty"
     }
+
+
+def test_max_pages_ends_every_slug(spark):
+    from dirlens.plans.directory import directory
+
+    captures = site_captures(spark)
+    one = directory(captures, kinds=("index", "listing"), max_pages=1).cutoff()
+    assert {(r["slug"], r["page_num"]) for r in one.filter("kept").collect()} == {
+        ("code", 1), ("seo", 1), ("unknown", 1), ("writing", 1)
+    }
+    two = directory(captures, kinds=("index", "listing"), max_pages=2).cutoff()
+    assert sorted(r["page_num"] for r in two.filter("kept AND slug = 'writing'").collect()) == [1, 2]
