@@ -22,20 +22,24 @@ def _prepare(spark: SparkSession) -> None:
 
 
 def stream_new_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams captures and emits each tool URL once, when it first appears on a listing page."""
     _prepare(spark)
     return I.run_new_urls(spark, _table(tables_dir, "captures"), work_dir(spark, "stream-new-urls"))
 
 
 def stream_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams captures and publishes the catalog: listings first, then after each detail batch."""
     _prepare(spark)
     return I.run_stream_catalog(spark, _table(tables_dir, "captures"), work_dir(spark, "stream-catalog"))
 
 
 def stream_run_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams run events and keeps each run's counters current."""
     _prepare(spark)
     return I.run_run_counters(spark, _table(tables_dir, "run_events"), work_dir(spark, "stream-run-counters"))
 
 
 def stream_fetch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams fetch attempts and keeps per run and URL fetch outcomes current."""
     _prepare(spark)
     return I.run_fetch_outcomes(spark, _table(tables_dir, "fetch_log"), work_dir(spark, "stream-fetch-outcomes"))
