@@ -129,3 +129,43 @@ def test_dedup_first_seen_is_idempotent_and_keeps_the_first_arrival(spark, rows)
 def test_js_trim_removes_unicode_white_space(spark):
     df = spark.createDataFrame([("\u00a0\u2003 x y \u3000\ufeff\n",)], "s string")
     assert df.select(js_trim(F.col("s"))).first()[0] == "x y"
+
+
+pages_and_cards = st.lists(
+    st.tuples(
+        st.sampled_from(["s1", "s2"]),
+        st.integers(1, 6),
+        st.lists(st.sampled_from(["u1", "u2", "u3", "u4", "u5"]), max_size=3),
+    ),
+    max_size=12,
+    unique_by=lambda t: (t[0], t[1]),
+)
+
+
+def walk_cutoff(pages, max_pages):
+    """Read each slug's pages 1, 2, ... until a page adds nothing, one is missing, or the limit."""
+    out = {}
+    for slug in {s for s, _, _ in pages}:
+        by_num = {n: set(urls) for s, n, urls in pages if s == slug}
+        seen, new = set(), {}
+        for n in sorted(by_num):
+            new[n] = len(by_num[n] - seen)
+            seen |= by_num[n]
+        kept, n = set(), 1
+        while n in by_num and (max_pages is None or n <= max_pages):
+            kept.add(n)
+            if new[n] == 0:
+                break
+            n += 1
+        for n in by_num:
+            out[(slug, n)] = (new[n], n in kept)
+    return out
+
+
+@SETTINGS
+@given(pages=pages_and_cards, max_pages=st.one_of(st.none(), st.integers(1, 4)))
+def test_pagination_cutoff_equals_a_page_by_page_walk(spark, pages, max_pages):
+    listing = spark.createDataFrame([(s, n) for s, n, _ in pages], "slug string, page_num int")
+    urls = spark.createDataFrame([(s, n, u) for s, n, us in pages for u in us], "slug string, page_num int, url string")
+    got = K.pagination_cutoff(listing, urls, max_pages).collect()
+    assert {(r["slug"], r["page_num"]): (r["new_urls"], r["kept"]) for r in got} == walk_cutoff(pages, max_pages)
