@@ -43,15 +43,21 @@ def link_array(text: Column, elements: Column, site: SiteProfile = DEFAULT_SITE)
         slug = F.substring_index(F.substring_index(after, "/", 1), "?", 1)
         return F.struct(e["node_id"].alias("node_id"), slug.alias("slug"), E.text_of(text, e).alias("text"))
 
+    def heading_of(section):
+        heading = E.first(F.filter(h2s, lambda h: h["parent_id"] == section["node_id"]))
+        return F.when(section.isNull(), F.lit("")).otherwise(E.let(heading, lambda h: E.trimmed_text_of(text, h)))
+
     def with_parent(pos, link):
-        anchor = E.by_id(elements, link["node_id"])
-        holders = F.filter(
-            E.ancestors(elements, anchor),
-            lambda a: F.exists(h2s, lambda h: h["parent_id"] == a["node_id"]),
+        section = E.let(
+            E.by_id(elements, link["node_id"]),
+            lambda anchor: E.last(
+                F.filter(
+                    E.ancestors(elements, anchor),
+                    lambda a: F.exists(h2s, lambda h: h["parent_id"] == a["node_id"]),
+                )
+            ),
         )
-        section = E.last(holders)
-        heading = E.first(F.filter(h2s, lambda h: h["parent_id"] == section["node_id"]))
-        parent = F.when(section.isNull(), F.lit("")).otherwise(E.trimmed_text_of(text, heading))
+        parent = E.let(section, heading_of)
         return F.struct(
             pos.cast("int").alias("link_pos"),
             link["node_id"].alias("node_id"),
