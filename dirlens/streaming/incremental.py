@@ -168,7 +168,7 @@ class CatalogPublisher:
     batch). The batch's detail pages are staged in one part, numbered into groups of
     ``detail_batch`` pages, and one version is published per group.
 
-    A version is a one-row manifest ``(batch_id, detail_group)`` written atomically next to
+    A version is a small manifest ``{batch_id, detail_group}`` written atomically next to
     the staged parts, which never change once written. The catalog of a version is every
     part up to and including that batch and group (``catalog_of_version``), so publishing
     costs the same however large the catalog grows, instead of rewriting it every time.
@@ -182,8 +182,7 @@ class CatalogPublisher:
         self.detail_batch = detail_batch
 
     def _publish(self, spark: SparkSession, batch_id: int, group: int) -> None:
-        manifest = spark.createDataFrame([(int(batch_id), int(group))], "batch_id bigint, detail_group bigint")
-        sinks.publish_atomically(manifest.coalesce(1), f"{self.out_dir}/catalog")
+        sinks.publish_manifest(spark, f"{self.out_dir}/catalog", {"batch_id": int(batch_id), "detail_group": int(group)})
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         from dirlens.operators.ranking import with_global_position
@@ -210,7 +209,7 @@ class CatalogPublisher:
 
 def catalog_of_version(spark: SparkSession, out_dir: str, version: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """The flat catalog a published version stands for, derived from its staged parts."""
-    latest = spark.read.parquet(version).first()
+    latest = sinks.read_manifest(spark, version)
     batch_id, group = int(latest["batch_id"]), int(latest["detail_group"])
     staged = spark.read.parquet(f"{out_dir}/facts")
     visible = staged.filter(

@@ -48,8 +48,8 @@ def test_stream_catalog_ends_equal_to_the_batch_catalog_across_a_restart(spark,
     copy_parquet_files(root / "part2", source)
     got = I.run_stream_catalog(spark, str(source), out, detail_batch=1)
     assert_same_rows(spark_rows(got), spark_rows(Q.flat_catalog(spark, whole)))
-    versions = sorted(spark.read.parquet(f"{out}/catalog/*").select("batch_id", "detail_group").collect())
-    assert [tuple(v) for v in versions] == [(0, -1), (1, -1), (1, 0), (1, 1), (1, 2)]
+    manifests = spark.read.json(f"{out}/catalog/*/manifest.json").select("batch_id", "detail_group").collect()
+    assert sorted(tuple(v) for v in manifests) == [(0, -1), (1, -1), (1, 0), (1, 1), (1, 2)]
 
 
 def test_first_publication_is_listing_only(spark, split_site, tmp_path):
