@@ -51,7 +51,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int, t
 
         return work
 
-    coded = add_columns(ordered.withColumn("part", F.spark_partition_id()), "before long, ids array<int>", make, keep=["part", "doc_id"])
+    parted = ordered.withColumn("part", F.spark_partition_id())
+    coded = add_columns(parted, "before long, ids array<int>", make, keep=["part", "doc_id"], piece_bytes=8 << 20)
     coded.write.options(**ORC_OPTIONS).orc(path)
 
 

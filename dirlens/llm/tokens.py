@@ -9,7 +9,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-from dirlens.llm.columns import spread
+from dirlens.llm.columns import spread, strings, utf8
 
 #: The split pattern of byte-level BPE vocabularies.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -41,22 +41,27 @@ def rank_encoding(content: bytes):
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
-def safe_segments(data: np.ndarray, rows: np.ndarray) -> Segments:
-    """Cut texts before each ASCII white space that follows a character other than white space.
+def safe_places(data: np.ndarray) -> np.ndarray:
+    """Marks each ASCII white space that follows a character other than white space.
 
-    No match of the split pattern reaches across such a place, so the segments' tokens, one
-    after the other, are the text's tokens.
+    No match of the split pattern reaches across such a place, so a text cut there has the
+    tokens of its parts, one after the other.
     """
     space = (data == 32) | ((data >= 9) & (data <= 13))
-    cut = np.zeros(len(data), bool)
-    if len(data):
-        # White space beyond ASCII is C2 85, C2 A0 or three bytes from E1, E2 or E3 on: no cut after those.
-        wide = np.zeros(len(data), bool)
-        wide[1:] |= data[:-1] == 0xC2
-        wide[2:] |= (data[:-2] >= 0xE1) & (data[:-2] <= 0xE3)
-        wide &= data >= 0x80
-        cut[1:] = space[1:] & ~space[:-1] & ~wide[:-1]
-        cut[rows[(rows >= 0) & (rows < len(data))]] = True
+    # White space beyond ASCII is C2 85, C2 A0 or three bytes from E1, E2 or E3 on: no cut after those.
+    wide = np.zeros(len(data), bool)
+    wide[1:] |= data[:-1] == 0xC2
+    wide[2:] |= (data[:-2] >= 0xE1) & (data[:-2] <= 0xE3)
+    wide &= data >= 0x80
+    safe = np.zeros(len(data), bool)
+    safe[1:] = space[1:] & ~space[:-1] & ~wide[:-1]
+    return safe
+
+
+def safe_segments(data: np.ndarray, rows: np.ndarray) -> Segments:
+    """Cut each text at all its safe places."""
+    cut = safe_places(data)
+    cut[rows[rows < len(data)]] = True
     return Segments(data, rows, np.flatnonzero(cut))
 
 
@@ -92,19 +97,30 @@ class SegmentMemo:
 def library_ids(content: bytes) -> Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
     """Encode texts with the tokenizers library: their ids, and where each text's ids start.
 
-    Special strings in a text are handled as the library does by default. Each distinct
-    segment between safe places is encoded once.
+    Special strings in a text are handled as the library does by default. Of the texts of one
+    call each distinct segment between safe places is encoded once, many in one string; the
+    bytes that each id stands for tell where a segment's ids end.
     """
     library = library_tokenizer(content)
-    memo = SegmentMemo(lambda new: [np.array(e.ids, np.int32) for e in library.encode_batch_fast(new, add_special_tokens=False)])
+    added = {i: len(t.content.encode()) for i, t in library.get_added_tokens_decoder().items()}
+    vocabulary = library.get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    for token, i in vocabulary.items():
+        sizes[i] = added.get(i, len(token))  # a letter for each byte
 
     def encode(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         found = safe_segments(data, rows)
-        coded = memo(found.distinct.to_pylist())
-        sizes = np.array([len(x) for x in coded], np.int64)
-        flat = np.concatenate(coded) if coded else np.zeros(0, np.int32)
-        begins = np.cumsum(sizes) - sizes
-        lengths = sizes[found.ids] if len(sizes) else np.zeros(0, np.int64)
-        return flat[spread(begins[found.ids], lengths)] if len(sizes) else flat, np.concatenate([[0], np.cumsum(lengths)])[found.first]
+        if not len(found.ids):
+            return np.zeros(0, np.int32), np.zeros(len(rows), np.int64)
+        joined, ends = utf8(found.distinct)
+        starts = ends[:-1]
+        breaks = ~safe_places(joined)[starts]
+        breaks[::5000] = True
+        texts = strings(joined, np.append(starts[breaks], len(joined))).to_pylist()
+        ids = np.concatenate([np.array(e.ids, np.int32) for e in library.encode_batch_fast(texts, add_special_tokens=False)])
+        places = np.searchsorted(np.cumsum(sizes[ids]), ends, side="right")
+        places[0] = 0
+        lengths = np.diff(places)[found.ids]
+        return ids[spread(places[:-1][found.ids], lengths)], np.concatenate([[0], np.cumsum(lengths)])[found.first]
 
     return encode
