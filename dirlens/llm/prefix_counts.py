@@ -15,7 +15,8 @@ from dirlens.llm.tokens import SPLIT, SegmentMemo, read_file, safe_segments
 
 #: Matches whose prefix of two letters is two matches.
 CONTRACTIONS = {"'re", "'ve", "'ll"}
-SPACE = regex.compile(r"\s+")
+#: White space that is one match where a text ends, and two before more text.
+SPACE = regex.compile(r"\s{2,}")
 
 
 def byte_letters() -> dict[str, int]:
@@ -42,6 +43,7 @@ class PrefixCounter:
         self.tokens = {a + b for a, b in self.rank} | {bytes([b]) for b in range(256)}
         self.longest = max(map(len, self.tokens))
         self.follows: dict[tuple[bytes, bytes], bool] = {}
+        self.before, self.last, self.counts = b"", [b""], [0]
         added = sorted((t["content"] for t in model.get("added_tokens", [])), key=len, reverse=True)
         self.special = regex.compile("|".join(map(regex.escape, added))) if added else None
         self.pattern = regex.compile(SPLIT)
@@ -50,9 +52,11 @@ class PrefixCounter:
         """The tokens of a short piece, by merging the pair of lowest rank first."""
         parts = [piece[i : i + 1] for i in range(len(piece))]
         while len(parts) > 1:
-            best = min(range(len(parts) - 1), key=lambda i: self.rank.get((parts[i], parts[i + 1]), 1 << 40))
-            if (parts[best], parts[best + 1]) not in self.rank:
+            ranks = [self.rank.get(pair, 1 << 40) for pair in zip(parts, parts[1:], strict=False)]
+            lowest = min(ranks)
+            if lowest == 1 << 40:
                 break
+            best = ranks.index(lowest)
             parts[best : best + 2] = [parts[best] + parts[best + 1]]
         return parts
 
@@ -65,17 +69,32 @@ class PrefixCounter:
         return known
 
     def piece(self, piece: bytes) -> list[int]:
-        """Token counts of ``piece[:1]``, ``piece[:2]`` and so on, within one match of the split pattern."""
-        last, counts = [b""], [0]
-        for end in range(1, len(piece) + 1):
+        """Token counts of ``piece[:1]``, ``piece[:2]`` and so on, within one match of the split pattern.
+
+        What the piece before it began with as well is known already; pieces in sorted order
+        share most of their bytes.
+        """
+        same = 0
+        for a, b in zip(piece, self.before, strict=False):
+            if a != b:
+                break
+            same += 1
+        last, counts = self.last[: same + 1], self.counts[: same + 1]
+        for end in range(same + 1, len(piece) + 1):
             for start in range(max(0, end - self.longest), end):
                 token = piece[start:end]
                 if token in self.tokens and self.can_follow(last[start], token):
                     last.append(token)
                     counts.append(counts[start] + 1)
                     break
+        self.before, self.last, self.counts = piece, last, counts
         return counts[1:]
 
+    def segments(self, texts: list[str]) -> list[np.ndarray]:
+        """``segment`` of each text, in sorted order."""
+        found = {t: self.segment(t) for t in sorted(texts)}
+        return [found[t] for t in texts]
+
     def matches(self, text: str) -> list[int]:
         """Counts at each byte of a text without special strings, match by match."""
         counts, total = [], 0
@@ -125,7 +144,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int, text: str = "text"
     content = read_file(tokenizer)
 
     def make():
-        tables = SegmentMemo(lambda new: list(map(counter(content).segment, new)))
+        tables = SegmentMemo(counter(content).segments)
 
         def work(batch: pa.RecordBatch) -> list[pa.Array]:
             data, rows = utf8(batch.column(text))

@@ -14,7 +14,7 @@ from dirlens.llm.columns import spread, strings, utf8
 #: The split pattern of byte-level BPE vocabularies.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded segments that a task remembers.
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
 
 
 def read_file(path: str) -> bytes:
@@ -117,7 +117,9 @@ def library_ids(content: bytes) -> Callable[[np.ndarray, np.ndarray], tuple[np.n
         breaks = ~safe_places(joined)[starts]
         breaks[::5000] = True
         texts = strings(joined, np.append(starts[breaks], len(joined))).to_pylist()
-        ids = np.concatenate([np.array(e.ids, np.int32) for e in library.encode_batch_fast(texts, add_special_tokens=False)])
+        ids = np.concatenate(
+            [np.array(library.encode_batch_fast([t], add_special_tokens=False)[0].ids, np.int32) for t in texts]
+        )
         places = np.searchsorted(np.cumsum(sizes[ids]), ends, side="right")
         places[0] = 0
         lengths = np.diff(places)[found.ids]
