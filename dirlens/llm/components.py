@@ -1,0 +1,36 @@
+"""Connected components of a large graph by repeated joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dirlens.session import ensure_checkpoint_dir
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, component`` for each node of ``links`` (a, b): the smallest node that it can reach.
+
+    In each round every node takes the smallest label around it, then that label's own label,
+    so labels travel twice as far each time. Rounds go through checkpoints in the session's
+    shared folder. Nodes with very many links cost one row per task in the aggregation, and
+    skewed join partitions are split by adaptive execution. Self links are allowed; null nodes
+    are left out.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    known = links.where("a is not null and b is not null").select("a", "b")
+    edges = known.union(known.select("b", "a")).distinct().checkpoint()
+    labels = edges.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")).checkpoint()
+    while True:
+        around = edges.join(labels, F.col("b") == F.col("node")).groupBy(F.col("a").alias("of")).agg(F.min("component").alias("near"))
+        hooked = labels.join(around, F.col("node") == F.col("of"), "left").select(
+            "node", "component", F.least("component", "near").alias("next")
+        )
+        own = hooked.select(F.col("node").alias("at"), F.col("next").alias("further"))
+        moved = hooked.join(own, F.col("next") == F.col("at"), "left").select(
+            "node", F.least("next", "further").alias("next"), "component"
+        ).checkpoint()
+        changed = moved.where(F.col("next") != F.col("component")).limit(1).count()
+        labels = moved.select("node", F.col("next").alias("component"))
+        if not changed:
+            return labels

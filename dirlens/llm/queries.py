@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dirlens.llm import fingerprints, language_id, prefix_counts, quality, slot_shards, token_codec, token_files
+from dirlens.llm import fingerprints, language_id, prefix_counts, quality, simhash, slot_shards, token_codec, token_files
 from dirlens.session import work_dir
 
 #: Tokenizer files, in the folder that the environment variable TOKENIZER_DIR names.
@@ -73,3 +73,9 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     counted = prefix_counts.count_tokens(docs, tokenizer_file(LIBRARY_VOCABULARY), limit=1024, keep=["doc_id"])
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit", "limit_bytes")
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents whose SimHash fingerprints differ in four bits or fewer, over any number of links."""
+    found = simhash.near_duplicates(table(spark, folder, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
