@@ -124,9 +124,31 @@ LETTERS_DIGITS = byte_set(lambda b: b >= 0x80 or chr(b).isalnum())
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 
-def without(data: np.ndarray, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The texts without the byte ranges ``starts[i] .. ends[i]``, which don't overlap."""
-    stays = np.ones(len(data), bool)
-    stays[spread(starts, ends - starts)] = False
-    before = np.concatenate([[0], np.cumsum(stays)])
-    return strings(data[stays], before[rows])
+def remove_words(df: DataFrame, places: str, is_word: np.ndarray, text: str = "text") -> DataFrame:
+    """``df`` with the words at ``places`` (array of int, from 0) cut out of ``text``.
+
+    What stands between two removed neighbours goes too; all else stays as it was. Null
+    texts stay null. A null list removes nothing.
+    """
+    order = df.columns
+
+    def make():
+        def work(batch: pa.RecordBatch) -> list[pa.Array]:
+            column, listed = batch.column(text), batch.column(places)
+            data, rows = utf8(column)
+            words = Words(data, rows, is_word)
+            gone = np.zeros(len(words) + 1, bool)
+            lengths = pc.fill_null(pc.list_value_length(listed), 0).to_numpy(zero_copy_only=False)
+            gone[np.repeat(words.first[:-1], lengths) + pc.list_flatten(listed).to_numpy()] = True
+            at = np.flatnonzero(gone)
+            ends = words.ends[at].copy()
+            joined = gone[at + 1] & ~np.isin(at + 1, words.first)
+            ends[joined] = words.starts[at[joined] + 1]
+            stays = np.ones(len(data), bool)
+            stays[spread(words.starts[at], ends - words.starts[at])] = False
+            left = strings(data[stays], np.concatenate([[0], np.cumsum(stays)])[rows])
+            return [pc.if_else(pc.is_valid(column), left, pa.scalar(None, pa.string()))]
+
+        return work
+
+    return add_columns(df, f"`{text}` string", make, text).select(*order)

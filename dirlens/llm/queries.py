@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dirlens.llm import fingerprints, language_id, prefix_counts, quality, simhash, slot_shards, token_codec, token_files
+from dirlens.llm import decontaminate, fingerprints, language_id, prefix_counts, quality, simhash, slot_shards, token_codec, token_files
 from dirlens.session import work_dir
 
 #: Tokenizer files, in the folder that the environment variable TOKENIZER_DIR names.
@@ -79,3 +79,13 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents whose SimHash fingerprints differ in four bits or fewer, over any number of links."""
     found = simhash.near_duplicates(table(spark, folder, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the words of every document that stand in a passage of ten words of a benchmark item."""
+    benchmark = table(spark, folder, "benchmark").select("item_id", "text")
+    found = decontaminate.mark_passages(table(spark, folder, "documents").select("doc_id", "text"), benchmark, keep=["doc_id"])
+    return found.select(
+        "doc_id", "n_words", F.size("hit_words").cast("long").alias("n_hit"), F.size("hit_items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"), (F.size("hit_words") > 0).alias("contaminated"),
+    )
