@@ -43,6 +43,21 @@ def add_columns(
     return df.mapInArrow(run, schema)
 
 
+def map_pieces(
+    df: DataFrame, schema: str, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]], text: str = "text",
+    piece_bytes: int = PIECE_BYTES,
+) -> DataFrame:
+    """One batch of new rows (``schema``, DDL) from each piece of ``df``, by ``make()`` in each task."""
+    ship_package(df.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        work = make()
+        for batch in batches:
+            yield from map(work, pieces(batch, text, piece_bytes))
+
+    return df.mapInArrow(run, schema)
+
+
 def pieces(batch: pa.RecordBatch, text: str, limit: int) -> Iterator[pa.RecordBatch]:
     """Consecutive rows of ``batch`` with at most ``limit`` bytes of text or ids, or one row."""
     if not batch.num_rows:
@@ -111,6 +126,12 @@ class Words:
     def __len__(self) -> int:
         return len(self.starts)
 
+    def listed(self, marks: np.ndarray) -> pa.Array:
+        """For each row the places, from 0, of its words that ``marks`` has."""
+        places = np.flatnonzero(marks)
+        ends = np.searchsorted(places, self.first)
+        return pa.ListArray.from_arrays(ends.astype(np.int32), (places - np.repeat(self.first[:-1], np.diff(ends))).astype(np.int32))
+
 
 def byte_set(member: Callable[[int], bool]) -> np.ndarray:
     return np.array([member(b) for b in range(256)])

@@ -131,11 +131,7 @@ def _marker(windows: Windows, text: str, merge: bool):
                 known = batch.column("hit_words")
                 hit[np.repeat(words.first[:-1], pc.list_value_length(known).to_numpy()) + pc.list_flatten(known).to_numpy()] = True
                 names = [a.union(b) for a, b in zip(names, batch.column("hit_items").to_pylist(), strict=True)]
-            places = np.flatnonzero(hit)
-            owner = np.searchsorted(places, words.first)
-            places = places - np.repeat(words.first[:-1], np.diff(owner))
-            marked = pa.ListArray.from_arrays(owner.astype(np.int32), places.astype(np.int32))
-            return [pa.array(np.diff(words.first)), marked, pa.array([sorted(n) for n in names], pa.list_(pa.string()))]
+            return [pa.array(np.diff(words.first)), words.listed(hit), pa.array([sorted(n) for n in names], pa.list_(pa.string()))]
 
         return work
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 import numpy as np
 
 
-def suffix_array(symbols: np.ndarray) -> np.ndarray:
+def suffix_array(symbols: np.ndarray, depth: int | None = None) -> np.ndarray:
     """Starts of all suffixes in sorted order. The last symbol must be the only 0.
 
+    With ``depth``, suffixes with that many equal symbols may come in any order. Ranges of
+    patterns of up to ``depth`` symbols are right all the same; locating needs the full order.
+
     Suffixes are sorted by as many symbols as fit in one integer, then groups that are still
     equal by the ranks of what follows, which doubles the length each time.
     """
@@ -26,7 +29,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
         rank[order[rows]] = np.maximum.accumulate(np.where(new, rows, 0))
         alone = new & np.append(new[1:], True)
         rows = rows[~alone]
-        if not len(rows):
+        if not len(rows) or depth is not None and width >= depth:
             return order
         starts = order[rows]
         key = rank[starts] * n + rank[np.minimum(starts + width, n - 1)]

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dirlens.llm import decontaminate, fingerprints, language_id, prefix_counts, quality, simhash, slot_shards, token_codec, token_files
+from dirlens.llm import decontaminate, fingerprints, language_id, prefix_counts, quality, simhash, slot_shards, substrings, token_codec, token_files
 from dirlens.session import work_dir
 
 #: Tokenizer files, in the folder that the environment variable TOKENIZER_DIR names.
@@ -89,3 +89,10 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", F.size("hit_words").cast("long").alias("n_hit"), F.size("hit_items").cast("long").alias("n_items"),
         F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"), (F.size("hit_words") > 0).alias("contaminated"),
     )
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove from every document the passages of 13 words that an earlier document has, and digest the rest."""
+    marked = substrings.mark_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+    found = substrings.kept_digests(marked)
+    return found.select("doc_id", "n_words", F.size("removed_words").cast("long").alias("n_removed"), "kept_sha256")

@@ -158,18 +158,29 @@ def link_fingerprints(fingerprints: DataFrame, radius: int = RADIUS) -> DataFram
 
 
 def near_duplicates(docs: DataFrame, radius: int = RADIUS, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id, simhash, component_id`` for each row of ``docs`` (doc_id, text).
+    """``doc_id, text_hash, simhash, component, component_id`` for each row of ``docs`` (doc_id, text).
 
-    ``component_id`` is the smallest doc_id that chains of links lead to, the own one included.
-    Rows with equal fingerprints are one node of the graph, so a group of copies adds one node
-    however large it is. Rows without words have fingerprint 0 and are linked like others.
-    Repeated rows each get a row.
+    ``component`` is the smallest fingerprint that chains of links lead to, ``component_id``
+    the smallest doc_id there, the own one included. Rows with equal fingerprints are one node
+    of the graph, so a group of copies adds one node however large it is. Rows without words
+    have fingerprint 0 and are linked like others. Repeated rows each get a row.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    marked = add_fingerprints(docs.select("doc_id", "text"), shingle=shingle, keep=["doc_id"]).checkpoint()
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    marked = add_fingerprints(hashed, shingle=shingle, keep=["doc_id", "text_hash"]).checkpoint()
     nodes = marked.groupBy("simhash").agg(F.min("doc_id").alias("first_id")).checkpoint()
     parts = connected_components(link_fingerprints(nodes, radius)).withColumnRenamed("node", "simhash")
     grouped = nodes.join(parts, "simhash", "left").select("simhash", "first_id", F.coalesce("component", "simhash").alias("component"))
     lowest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    names = grouped.join(lowest, "component").select("simhash", "component_id").checkpoint()
-    return marked.join(names, "simhash").select("doc_id", "simhash", "component_id")
+    names = grouped.join(lowest, "component").select("simhash", "component", "component_id").checkpoint()
+    return marked.join(names, "simhash").select("doc_id", "text_hash", "simhash", "component", "component_id")
+
+
+def keep_one_of_each(docs: DataFrame, radius: int = RADIUS, shingle: int = SHINGLE) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: the smallest doc_id, null last, then text hash."""
+    found = near_duplicates(docs, radius, shingle)
+    first = found.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash")).alias("row"))
+    chosen = first.select(F.col("row.doc_id").alias("_id"), F.col("row.text_hash").alias("_hash"))
+    hashed = docs.withColumn("_hash_of_text", F.xxhash64("text"))
+    kept = hashed.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash_of_text") == F.col("_hash")))
+    return kept.dropDuplicates(["doc_id", "_hash_of_text"]).select(*docs.columns)
