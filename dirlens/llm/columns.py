@@ -39,6 +39,7 @@ def add_columns(
         for batch in batches:
             for piece in pieces(batch, text, piece_bytes):
                 yield pa.RecordBatch.from_arrays([*(piece.column(n) for n in stay), *work(piece)], names=names)
+                pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 
@@ -53,7 +54,9 @@ def map_pieces(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in batches:
-            yield from map(work, pieces(batch, text, piece_bytes))
+            for piece in pieces(batch, text, piece_bytes):
+                yield work(piece)
+                pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

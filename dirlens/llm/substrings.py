@@ -7,8 +7,7 @@ are streamed once. A shard holds stretches of neighbouring windows with the same
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import groupby
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +22,21 @@ from dirlens.llm.fm_index import FMIndex, suffix_array
 from dirlens.session import ensure_checkpoint_dir, ship_package
 
 #: Words of a window, and of the grams whose smallest hash decides a window's shard.
-WINDOW, GRAM = 13, 4
-#: Words that a shard holds on average, and how many a corpus word is sent as, on average.
-SHARD_WORDS, COPIES = 4_000_000, 3.2
+WINDOW, GRAM = 13, 2
+#: Words that an index holds on average, and how many a corpus word is sent as, on average.
+SHARD_WORDS, COPIES = 800_000, 2.9
+#: Indexes built one after the other from what is sent to a shard; they share the words' spelling.
+PARTS = 18
 #: Text bytes that are packed at once. Larger pieces repeat fewer words' spelling.
-PACKED_BYTES = 8 << 20
+PACKED_BYTES = 4 << 20
 #: Grams are counted in so many classes; frequent classes are avoided where a window has others.
 CLASSES = 1 << 20
+#: Words of the grams that must repeat in an index for a window to repeat.
+PROBE = 5
 #: Words that one lane of the search goes through.
 LANE = 64
 
-PACKED = "shard int, words binary, codes binary, sizes binary, docs binary, starts binary, ids binary, crcs binary, known binary"
+PACKED = "shard int, words binary, codes array<binary>, sizes binary, parts binary, docs binary, starts binary, ids binary, crcs binary, known binary"
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -48,11 +51,16 @@ def ahead(x: np.ndarray, k: int) -> np.ndarray:
 
 
 def joined(x: np.ndarray, count: int) -> np.ndarray:
-    """A hash of each value and the ``count`` - 1 after it."""
-    total = mixed(x)
-    for k in range(1, count):
-        total = mixed(total + ahead(x, k))
-    return total
+    """A hash of each value and the ``count`` - 1 after it, put together from runs of 1, 2, 4 and so on."""
+    factor = np.uint64(0xD6E8FEB86659FD93)
+    run, size, total, done = mixed(x), 1, None, 0
+    while True:
+        if count & size:
+            total = run if total is None else mixed(total * factor + ahead(run, done))
+            done += size
+        if 2 * size > count:
+            return total
+        run, size = mixed(run * factor + ahead(run, size)), 2 * size
 
 
 def word_hashes(words: Words) -> np.ndarray:
@@ -60,9 +68,9 @@ def word_hashes(words: Words) -> np.ndarray:
     return digests[words.ids] if len(words) else digests
 
 
-def window_keys(words: Words, frequent: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def window_keys(words: Words, hashes: np.ndarray, frequent: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Starts of all windows and the hash of each one's smallest gram; grams of frequent classes count as larger."""
-    grams = joined(word_hashes(words), GRAM) >> np.uint64(1)
+    grams = joined(hashes, GRAM) >> np.uint64(1)
     if frequent is not None:
         grams |= frequent[grams >> np.uint64(43)].astype(np.uint64) << np.uint64(63)
     least, span, steps = grams, 1, WINDOW - GRAM + 1
@@ -86,7 +94,7 @@ def frequent_classes(docs: DataFrame) -> tuple[np.ndarray, int]:
     def make():
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             words = Words(*utf8(batch.column("text")), BETWEEN_SPACES)
-            counts = np.bincount((window_keys(words)[1] >> np.uint64(43)).astype(np.int64), minlength=CLASSES)
+            counts = np.bincount((window_keys(words, word_hashes(words))[1] >> np.uint64(43)).astype(np.int64), minlength=CLASSES)
             often = np.flatnonzero(counts > max(16, len(words) // 20_000))
             return pa.RecordBatch.from_arrays(
                 [pa.array(np.append(often, -1).astype(np.int32)), pa.array(np.append(counts[often], len(words)))], names=["class", "n"]
@@ -95,12 +103,11 @@ def frequent_classes(docs: DataFrame) -> tuple[np.ndarray, int]:
         return work
 
     counted = map_pieces(docs.select("text"), "class int, n long", make, piece_bytes=PACKED_BYTES)
-    totals = counted.groupBy("class").agg(F.sum("n").alias("n"))
-    total = totals.where("class = -1").collect()
-    shards = max(1, round((total[0]["n"] if total else 0) * COPIES / SHARD_WORDS))
-    least = max(8 * (total[0]["n"] if total else 0) // CLASSES, SHARD_WORDS // 64)
+    totals = counted.groupBy("class").agg(F.sum("n").alias("n")).where(F.col("n") > SHARD_WORDS // 64).collect()
+    total = sum(r["n"] for r in totals if r["class"] < 0)
     marks = np.zeros(CLASSES, bool)
-    marks[[r["class"] for r in totals.where((F.col("class") >= 0) & (F.col("n") > least)).select("class").collect()]] = True
+    marks[[r["class"] for r in totals if r["class"] >= 0 and r["n"] > 8 * total // CLASSES]] = True
+    shards = max(1, round(total * COPIES / (PARTS * SHARD_WORDS)))
     return marks, shards
 
 
@@ -123,18 +130,20 @@ def pack(batch: pa.RecordBatch, frequent: np.ndarray, shards: int) -> pa.RecordB
     """
     words = Words(*utf8(batch.column("text")), BETWEEN_SPACES)
     ids, crcs = batch.column("place").to_numpy(), batch.column("crc").to_numpy()
-    at, keys = window_keys(words, frequent)
+    hashes = word_hashes(words)
+    at, keys = window_keys(words, hashes, frequent)
     new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (at[1:] != at[:-1] + 1)]) if len(at) else np.zeros(0, bool)
     heads = np.flatnonzero(new)
     starts, sizes = at[heads], np.diff(np.append(heads, len(at))) + WINDOW - 1
     doc = np.searchsorted(words.first, starts, side="right") - 1
-    shard = (keys[heads] % np.uint64(shards)).astype(np.int64)
-
-    hashes = word_hashes(words)
+    shard, part = np.divmod((keys[heads] % np.uint64(shards * PARTS)).astype(np.int64), PARTS)
+    del keys, at, new
+    # A stretch's words as digits of one number, moved up to the same place for all stretches.
     powers = np.cumprod(np.full(len(words) + 1, 0x9E3779B97F4A7C15, np.uint64))
-    inverse = np.cumprod(np.full(len(words) + 1, pow(0x9E3779B97F4A7C15, -1, 1 << 64), np.uint64))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:-1])])
-    content = (sums[starts + sizes] - sums[starts]) * inverse[starts] + sizes.astype(np.uint64)
+    hashes *= powers[:-1]
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes, out=hashes)])
+    content = (sums[starts + sizes] - sums[starts]) * powers[len(words) - starts] + sizes.astype(np.uint64)
+    del powers, hashes, sums
     order = np.lexsort((ids[doc], content))
     first = np.concatenate([[True], content[order][1:] != content[order][:-1]]) if len(order) else new[:0]
     lowest = ids[doc][order][np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
@@ -143,33 +152,39 @@ def pack(batch: pa.RecordBatch, frequent: np.ndarray, shards: int) -> pa.RecordB
 
     places = starts - words.first[doc]
     spelled = words.distinct.to_pylist()
-    rows = []
-    sent = np.flatnonzero(~repeats)
-    sent = sent[np.argsort(shard[sent], kind="stable")]
-    bounds = np.searchsorted(shard[sent], np.arange(shards + 1))
-    number = np.zeros(len(spelled), np.int64)
-    for k in np.flatnonzero(np.diff(bounds)):
-        own = sent[bounds[k] : bounds[k + 1]]
-        codes = words.ids[spread(starts[own], sizes[own])]
-        used = np.unique(codes)
-        number[used] = np.arange(len(used))
-        rows.append([int(k), b" ".join([spelled[i] for i in used.tolist()]), number[codes], own, False])
-    for some in np.array_split(np.flatnonzero(repeats), max(1, min(shards, int(repeats.sum()) // 4096))):
-        if len(some):
-            rows.append([int(content[some[0]] % np.uint64(shards)), b"", np.zeros(0, np.int64), some, True])
+    number = np.zeros(len(spelled), np.int32)
     out = []
-    for k, spelling, codes, own, known in rows:
+
+    def add(to: int, own: np.ndarray, known: bool) -> None:
+        codes = used = ends = number[:0]
+        if not known:
+            ends = np.cumsum(np.bincount(part[own], sizes[own], PARTS).astype(np.int64))[:-1]
+            codes = words.ids[spread(starts[own], sizes[own])]
+            marks = np.zeros(len(spelled), bool)
+            marks[codes] = True
+            used = np.flatnonzero(marks)
+            number[used] = np.arange(len(used))
         docs, local = np.unique(doc[own], return_inverse=True)
         # Stretches follow the documents' order, so most differences are 0 or 1.
         out.append({
-            "shard": k, "words": zstandard.compress(spelling, 3), "codes": squeeze(codes, "<u4"), "sizes": squeeze(sizes[own], "<u4"),
+            "shard": to, "words": zstandard.compress(b" ".join([spelled[i] for i in used.tolist()]), 3),
+            "codes": [squeeze(x, "<u4") for x in np.split(number[codes], ends)], "sizes": squeeze(sizes[own], "<u4"), "parts": squeeze(part[own], "u1"),
             "docs": squeeze(np.diff(local, prepend=0), "<i4"), "starts": squeeze(places[own], "<u4"),
             "ids": squeeze(np.diff(ids[docs], prepend=0), "<i8"), "crcs": squeeze(crcs[docs], "<u4"), "known": b"1" if known else b"",
         })
+
+    sent = np.flatnonzero(~repeats)
+    sent = sent[np.argsort(shard[sent] * PARTS + part[sent], kind="stable")]
+    bounds = np.searchsorted(shard[sent], np.arange(shards + 1))
+    for k in np.flatnonzero(np.diff(bounds)).tolist():
+        add(k, sent[bounds[k] : bounds[k + 1]], False)
+    for some in np.array_split(np.flatnonzero(repeats), max(1, min(shards, int(repeats.sum()) // 4096))):
+        if len(some):
+            add(int(content[some[0]] % np.uint64(shards)), some, True)
     return pa.RecordBatch.from_pylist(out, schema=PACKED_ARROW)
 
 
-PACKED_ARROW = pa.schema([(f.split()[0], pa.int32() if f.endswith("int") else pa.binary()) for f in PACKED.split(", ")])
+PACKED_ARROW = pa.schema([(f.split()[0], {"int": pa.int32(), "binary": pa.binary()}.get(f.split()[1], pa.list_(pa.binary()))) for f in PACKED.split(", ")])
 
 
 def repeated(symbols: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -180,10 +195,14 @@ def repeated(symbols: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> np.ndar
     """
     ends = np.cumsum(sizes)
     of = np.repeat(np.arange(len(sizes)), sizes)
-    grams = (joined(symbols.astype(np.uint64), GRAM) >> np.uint64(41)).astype(np.int64)
-    alone = np.concatenate([[0], np.cumsum(np.bincount(grams, minlength=1 << 23)[grams] < 2)])
+    grams = (joined(symbols.astype(np.uint64), PROBE) >> np.uint64(32)).astype(np.uint32)
+    ordered = np.sort(grams)
+    twice = np.zeros(1 << 22, bool)
+    twice[ordered[1:][ordered[1:] == ordered[:-1]] >> 10] = True
+    alone = np.concatenate([[0], np.cumsum(~twice[grams >> 10], dtype=np.int32)])
+    del grams, ordered, twice
     n = len(symbols)
-    last = np.minimum(np.arange(n) + WINDOW - GRAM + 1, n)
+    last = np.minimum(np.arange(n) + WINDOW - PROBE + 1, n)
     possible = (np.arange(n) + WINDOW <= ends[of]) & (alone[last] == alone[:n])
     covered = np.zeros(n, bool)
     if not possible.any():
@@ -201,14 +220,15 @@ def repeated(symbols: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> np.ndar
     text = symbols[np.minimum(places, n - 1)]
     text[np.cumsum(lengths + 1) - 1] = 1
     whole = np.append(text, 0)
+    del possible, alone, last, places
     order = suffix_array(whole, WINDOW)
     index = FMIndex(text, int(symbols.max()) + 1, order)
     # Where suffixes stop to agree in a window's words, and in one word less.
     hashed = whole.astype(np.uint64)
     shorter = joined(hashed, WINDOW - 1)[order]
-    edges = np.flatnonzero(np.concatenate([[True], shorter[1:] != shorter[:-1]]))
-    group = np.cumsum(np.concatenate([[True], shorter[1:] != shorter[:-1]])) - 1
-    bounds = np.append(edges, len(order))
+    edges = np.concatenate([[True], shorter[1:] != shorter[:-1]])
+    group = np.cumsum(edges, dtype=np.int32) - 1
+    bounds = np.append(np.flatnonzero(edges), len(order))
     full = joined(hashed, WINDOW)[order]
     heads = np.flatnonzero(np.concatenate([[True], full[1:] != full[:-1]]))
     owner = np.append(np.repeat(ids[of[starts]], lengths + 1), np.iinfo(np.int64).max)
@@ -236,49 +256,52 @@ def repeated(symbols: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> np.ndar
     return np.cumsum(change[:-1]) > 0
 
 
-def search_shard(rows: list[dict]) -> Iterator[pa.RecordBatch]:
-    """Spans of repeated words (place, crc, spans) from all rows of one shard."""
-    symbols, fields, tables, known = [], [], [], []
-    seen = 0
-    for row in rows:
+def repeated_spans(symbols: np.ndarray, size: np.ndarray, start: np.ndarray, place: np.ndarray, crc: np.ndarray) -> np.ndarray:
+    """Rows of size, start, place and crc of the repeated runs of words in stretches with these."""
+    if not len(size):
+        return np.zeros((4, 0), np.int64)
+    gone = repeated(symbols, size, place)
+    ends = np.cumsum(size)
+    edge = np.zeros(len(gone) + 1, bool)
+    edge[ends - size] = edge[-1] = True
+    begins = np.flatnonzero(gone & (edge[:-1] | ~np.concatenate([[False], gone[:-1]])))
+    stops = np.flatnonzero(gone & (edge[1:] | ~np.append(gone[1:], False))) + 1
+    of = np.searchsorted(ends, begins, side="right")
+    return np.stack([stops - begins, start[of] + begins - (ends - size)[of], place[of], crc[of]])
+
+
+def search_shard(table: pa.Table) -> pa.Table:
+    """Spans of repeated words (place, crc, spans) from all rows of one shard.
+
+    Rows stay packed; each index unpacks its own stretches. Words are told apart by 64-bit hashes.
+    """
+    packed, spans = [], [np.zeros((4, 0), np.int64)]
+    for row in (piece.to_pylist()[0] for batch in table.to_batches() for piece in map(batch.slice, range(len(batch)), repeat(1))):
         local = np.cumsum(unsqueeze(row["docs"], "<i4"))
-        stretch = np.stack([unsqueeze(row["sizes"], "<u4"), unsqueeze(row["starts"], "<u4"), np.cumsum(unsqueeze(row["ids"], "<i8"))[local], unsqueeze(row["crcs"], "<u4")[local]])
+        stretches = np.stack([
+            unsqueeze(row["sizes"], "<u4"), unsqueeze(row["starts"], "<u4"), np.cumsum(unsqueeze(row["ids"], "<i8"))[local],
+            unsqueeze(row["crcs"], "<u4")[local],
+        ])
         if row["known"]:
-            known.append(stretch)
+            spans.append(stretches)
             continue
-        words = zstandard.decompress(row["words"]).split(b" ")
-        symbols.append(unsqueeze(row["codes"], "<u4").astype(np.int32) + seen)
-        seen += len(words)
-        tables.append(pa.array(words, pa.binary()))
-        fields.append(stretch)
-    spans = known
-    if symbols:
-        coded = pa.concat_arrays(tables).dictionary_encode().indices.to_numpy().astype(np.int64) + 2
-        size, start, place, crc = np.concatenate(fields, axis=1)
-        gone = repeated(coded[np.concatenate(symbols)], size, place)
-        ends = np.cumsum(size)
-        edge = np.zeros(len(gone) + 1, bool)
-        edge[ends - size] = True
-        begins = np.flatnonzero(gone & (edge[:-1] | ~np.concatenate([[False], gone[:-1]])))
-        stops = np.flatnonzero(gone & (np.append(edge[1:-1], True) | ~np.append(gone[1:], False))) + 1
-        of = np.searchsorted(ends, begins, side="right")
-        spans = [*known, np.stack([stops - begins, start[of] + begins - (ends - size)[of], place[of], crc[of]])]
-    if not spans:
-        return
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, zstandard.decompress(row["words"]).split(b" ")), np.uint64)
+        packed.append((row["codes"], hashes, stretches, unsqueeze(row["parts"], "u1").astype(np.uint8)))
+    for part in range(PARTS if packed else 0):
+        words, own = [], []
+        for codes, hashes, stretches, parts in packed:
+            chosen = np.flatnonzero(parts == part)
+            own.append(stretches[:, chosen])
+            words.append(hashes[unsqueeze(codes[part], "<u4")])
+        numbers = np.unique(np.concatenate(words), return_inverse=True)[1]
+        spans.append(repeated_spans(numbers + 2, *np.concatenate(own, axis=1)))
     size, start, place, crc = np.concatenate(spans, axis=1)
     order = np.lexsort((start, crc, place))
     size, start, place, crc = size[order], start[order], place[order], crc[order]
     heads = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (crc[1:] != crc[:-1])])) if len(place) else place
     pairs = np.stack([start, start + size], 1).ravel().astype(np.int32)
     lists = pa.ListArray.from_arrays(np.append(2 * heads, len(pairs)).astype(np.int32), pairs)
-    yield pa.RecordBatch.from_arrays([pa.array(place[heads]), pa.array(crc[heads]), lists], names=["place", "crc", "spans"])
-
-
-def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come sorted by shard; one shard is held at a time."""
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for _, own in groupby(rows, key=lambda row: row["shard"]):
-        yield from search_shard(list(own))
+    return pa.table({"place": place[heads], "crc": crc[heads], "spans": lists})
 
 
 def mark_repeats(docs: DataFrame) -> DataFrame:
@@ -300,8 +323,8 @@ def mark_repeats(docs: DataFrame) -> DataFrame:
         docs.select(place.alias("place"), crc.alias("crc"), "text"), PACKED, lambda: lambda batch: pack(batch, frequent, shards),
         piece_bytes=PACKED_BYTES,
     )
-    found = packed.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(search_shards, "place long, crc long, spans array<int>")
-    spans = found.groupBy(F.col("place").alias("_place"), F.col("crc").alias("_crc")).agg(F.flatten(F.collect_list("spans")).alias("_spans"))
+    found = packed.groupBy("shard").applyInArrow(search_shard, "place long, crc long, spans array<int>")
+    spans = found.groupBy(F.col("place").alias("_place"), F.col("crc").alias("_crc")).agg(F.flatten(F.collect_list("spans")).alias("_spans")).checkpoint()
     matched = docs.join(spans, (place == F.col("_place")) & (crc == F.col("_crc")), "left")
 
     def make():
