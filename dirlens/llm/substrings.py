@@ -107,7 +107,7 @@ def frequent_classes(docs: DataFrame) -> tuple[np.ndarray, int]:
     total = sum(r["n"] for r in totals if r["class"] < 0)
     marks = np.zeros(CLASSES, bool)
     marks[[r["class"] for r in totals if r["class"] >= 0 and r["n"] > 8 * total // CLASSES]] = True
-    shards = max(1, round(total * COPIES / (PARTS * SHARD_WORDS)))
+    shards = max(docs.sparkSession.sparkContext.defaultParallelism, round(total * COPIES / (PARTS * SHARD_WORDS)))
     return marks, shards
 
 
