@@ -96,7 +96,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     before = {heads[i][1]: heads[i - 1][0] for i in range(len(heads))}
     if not heads:
         return spark.createDataFrame([], RESULT)
-    firsts = F.create_map(*(F.lit(x) for pair in before.items() for x in pair))
+    firsts = F.create_map(*(F.lit(x).cast(t) for pair in before.items() for x, t in zip(pair, ("long", "int"), strict=True)))
     copies = F.array(F.struct("range", F.lit(False).alias("guest")), F.struct(firsts[F.col("place")].alias("range"), F.lit(True).alias("guest")))
     dealt = ranged.select("place", "doc_id", "text", F.explode(copies).alias("to")).where("to.range is not null")
     ordered = dealt.select("to.range", "to.guest", "place", "doc_id", "text").repartition(ranges, "range").sortWithinPartitions(
