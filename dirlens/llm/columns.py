@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 from dirlens.session import ship_package
 
 #: Text bytes worked on at once; a longer text is a piece of its own.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 
 Work = Callable[[pa.RecordBatch], list[pa.Array]]
 
@@ -39,7 +40,8 @@ def add_columns(
         for batch in batches:
             for piece in pieces(batch, text, piece_bytes):
                 yield pa.RecordBatch.from_arrays([*(piece.column(n) for n in stay), *work(piece)], names=names)
-                pa.default_memory_pool().release_unused()
+            batch = piece = None
+            release_memory()
 
     return df.mapInArrow(run, schema)
 
@@ -56,11 +58,20 @@ def map_pieces(
         for batch in batches:
             for piece in pieces(batch, text, piece_bytes):
                 yield work(piece)
-                pa.default_memory_pool().release_unused()
+            batch = piece = None
+            release_memory()
 
     return df.mapInArrow(run, schema)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, as a worker may stand idle beside others for a while."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def pieces(batch: pa.RecordBatch, text: str, limit: int) -> Iterator[pa.RecordBatch]:
     """Consecutive rows of ``batch`` with at most ``limit`` bytes of text or ids, or one row."""
     if not batch.num_rows:

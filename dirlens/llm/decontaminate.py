@@ -17,6 +17,8 @@ from dirlens.llm.fm_index import FMIndex
 WINDOW = 10
 #: Benchmark text held at once, in bytes. A larger benchmark is searched for in several passes.
 BLOCK_BYTES = 16 << 20
+#: Text bytes that one index holds.
+INDEX_BYTES = 4 << 20
 
 
 @dataclass
@@ -111,9 +113,9 @@ def mark_passages(
     added = "n_words long, hit_words array<int>, hit_items array<string>"
     names = None if keep is None else [*keep, text]
     blocks = item_blocks(benchmark, block_bytes)
-    found = add_columns(docs, added, _marker(windows_of(next(blocks, []), window), text, False), text, names)
+    found = add_columns(docs, added, _marker(windows_of(next(blocks, []), window), text, False), text, names, INDEX_BYTES)
     for block in blocks:
-        found = add_columns(found, added, _marker(windows_of(block, window), text, True), text)
+        found = add_columns(found, added, _marker(windows_of(block, window), text, True), text, None, INDEX_BYTES)
     return found if keep is None else found.select(*(c for c in found.columns if c != text or text in keep))
 
 

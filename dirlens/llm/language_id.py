@@ -68,7 +68,7 @@ def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang")
         return work
 
     known = labelled.select(text, lang).where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    counted = add_columns(known, "counted array<struct<lang:string,code:int,n:long>>", make, text, keep=[])
+    counted = add_columns(known, "counted array<struct<lang:string,code:int,n:long>>", make, text, keep=[], piece_bytes=4 << 20)
     totals = counted.select(F.inline("counted")).groupBy("lang", "code").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "code"))
     top = totals.withColumn("rank", rank).where(F.col("rank") <= PROFILE).orderBy("lang", "rank").collect()

@@ -159,7 +159,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int, text: str = "text"
 
         return work
 
-    return add_columns(docs, "n_bytes long, n_tokens long, over_limit boolean, limit_bytes long", make, text, keep)
+    return add_columns(docs, "n_bytes long, n_tokens long, over_limit boolean, limit_bytes long", make, text, keep, piece_bytes=4 << 20)
 
 
 def fitting(data: np.ndarray, before: np.ndarray, found, known: list[np.ndarray], row: int, limit: int) -> int:

@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dirlens.llm.columns import BETWEEN_SPACES, Words, add_columns, map_pieces, spread, utf8
+from dirlens.llm.columns import BETWEEN_SPACES, Words, add_columns, map_pieces, release_memory, spread, utf8
 from dirlens.llm.fm_index import FMIndex, suffix_array
 from dirlens.session import ensure_checkpoint_dir, ship_package
 
@@ -301,6 +301,8 @@ def search_shard(table: pa.Table) -> pa.Table:
     heads = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (crc[1:] != crc[:-1])])) if len(place) else place
     pairs = np.stack([start, start + size], 1).ravel().astype(np.int32)
     lists = pa.ListArray.from_arrays(np.append(2 * heads, len(pairs)).astype(np.int32), pairs)
+    packed = own = words = spans = None
+    release_memory()
     return pa.table({"place": place[heads], "crc": crc[heads], "spans": lists})
 
 
