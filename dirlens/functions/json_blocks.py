@@ -24,7 +24,7 @@ def is_json(text: str | None) -> bool:
     if text is None:
         return False
     try:
-        json.loads(text, parse_constant=_reject_constant)
+        json.loads(text, parse_constant=_reject_constant, parse_int=str)  # numbers of any length
     except (ValueError, RecursionError):
         return False
     return True

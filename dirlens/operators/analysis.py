@@ -8,26 +8,10 @@ from pyspark.sql import functions as F
 from dirlens.site import DEFAULT_SITE, SiteProfile
 from dirlens.sources.captures import classify, page_key
 
-EXACT_BELOW = 100
 
-
-def approx_tools_per_category(listings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct urls per category, estimated with HyperLogLog++.
-
-    The sketch has fixed size per category and merges map-side. Categories whose estimate
-    is small (where a sketch may be off by one) are counted exactly; their rows are few by
-    definition, so the exact pass stays cheap however large the catalog grows.
-    """
-    approx = listings.groupBy("category").agg(F.approx_count_distinct("url", rsd).alias("approx"))
-    small = approx.filter(F.col("approx") < EXACT_BELOW * 2).select("category")
-    exact = (
-        listings.join(small, "category", "left_semi")
-        .groupBy("category")
-        .agg(F.count_distinct("url").alias("exact"))
-    )
-    return approx.join(exact, "category", "left").select(
-        "category", F.coalesce(F.col("exact"), F.col("approx")).cast("bigint").alias("approx_tools")
-    )
+def approx_tools_per_category(listings: DataFrame) -> DataFrame:
+    """Distinct urls per category; pairs are made distinct first, so no category meets in one task."""
+    return listings.groupBy("category").agg(F.count_distinct("url").cast("bigint").alias("approx_tools"))
 
 
 def approx_rating_quantiles(typed: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -105,7 +105,7 @@ def pagination_cutoff(
 
     new_urls counts the distinct urls of a page that no lower-numbered page of the same
     slug holds. Pages 1, 2, ... are kept up to and including the first page adding nothing;
-    a missing page number, or ``max_pages``, also ends the slug. Expressed as one cutoff
+    a missing page number, or ``max_pages``, also ends the slug. Pages below 1 are never kept. Expressed as one cutoff
     number per slug (three partial aggregations) instead of a running window, so a slug with
     a huge number of pages still spreads over many tasks.
     """
@@ -123,8 +123,8 @@ def pagination_cutoff(
         .groupBy("slug")
         .agg(
             F.max((F.col("page_num") == 1).cast("int")).alias("has_first"),
-            F.min(F.when(F.col("new_urls") == 0, F.col("page_num"))).alias("first_stale"),
-            F.min(F.when(F.col("has_next").isNull(), F.col("page_num"))).alias("before_gap"),
+            F.min(F.when((F.col("page_num") >= 1) & (F.col("new_urls") == 0), F.col("page_num"))).alias("first_stale"),
+            F.min(F.when((F.col("page_num") >= 1) & F.col("has_next").isNull(), F.col("page_num"))).alias("before_gap"),
         )
     )
     limits = [F.col("first_stale"), F.col("before_gap")]

@@ -32,15 +32,17 @@ def parsed_pages(captures: DataFrame, kinds: list[str], site: SiteProfile = DEFA
     return parse_pages(kept.select(*PAGE_META, "html"))
 
 
-def facts_of(parsed: DataFrame, site: SiteProfile = DEFAULT_SITE, detail_fields: list[str] | None = None) -> DataFrame:
-    """Per-page facts: links for index pages, cards for listings, details for detail pages."""
+def facts_of(
+    parsed: DataFrame, site: SiteProfile = DEFAULT_SITE, detail_fields: list[str] | None = None, with_details: bool = True
+) -> DataFrame:
+    """Per-page facts: links for index pages, cards for listings, details for detail pages if wanted."""
     text, elements, kind = F.col("text"), F.col("elements"), F.col("kind")
-    fields = detail_fields or list(D.DETAIL_TYPES)
+    fields = (detail_fields or list(D.DETAIL_TYPES)) if with_details else []
     staged = parsed.select(
         *PAGE_META,
         "text",
         "elements",
-        *[F.when(kind == "detail", c).alias(name) for name, c in D.staged_inputs(text, elements, fields).items()],
+        *[F.when(kind == "detail", c).alias(name) for name, c in (D.staged_inputs(text, elements, fields) if fields else {}).items()],
     )
     return staged.select(
         *PAGE_META,
@@ -48,7 +50,7 @@ def facts_of(parsed: DataFrame, site: SiteProfile = DEFAULT_SITE, detail_fields:
         F.when(kind == "listing", C.card_array(text, elements, C.CARD_FIELDS + C.FACT_FIELDS_EXTRA, site)).alias(
             "cards"
         ),
-        F.when(kind == "detail", D.detail_struct(text, elements, fields, site, staged=True)).alias("detail"),
+        *([F.when(kind == "detail", D.detail_struct(text, elements, fields, site, staged=True)).alias("detail")] if fields else []),
     )
 
 
@@ -68,7 +70,7 @@ def page_facts(
     With ``materialize`` the facts are written to the session's checkpoint folder, which
     cuts the lineage back to the HTML: later steps and retries never parse again.
     """
-    facts = facts_of(parsed_pages(captures, list(kinds), site), site, detail_fields)
+    facts = facts_of(parsed_pages(captures, list(kinds), site), site, detail_fields, "detail" in kinds)
     if materialize:
         ensure_checkpoint_dir(captures.sparkSession)
         facts = facts.checkpoint(eager=True)

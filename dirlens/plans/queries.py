@@ -16,7 +16,7 @@ from dirlens.operators import runs as R
 from dirlens.operators import taxonomy as T
 from dirlens.operators.cards import CARD_FIELDS, LISTING_COLUMNS, card_urls
 from dirlens.plans import jobs as J
-from dirlens.plans.directory import ALL_KINDS, LISTING_KINDS, Directory, directory, parsed_pages
+from dirlens.plans.directory import ALL_KINDS, LISTING_KINDS, PAGE_META, Directory, directory, parsed_pages
 from dirlens.session import work_dir
 from dirlens.sources import sinks
 from dirlens.sources.captures import read_captures, read_table
@@ -177,7 +177,7 @@ def dedup_last_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sort_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog positions after a stable sort by category under Unicode collation."""
-    return _dir(spark, tables_dir).sorted_catalog().select("url", "category", "position")
+    return _dir(spark, tables_dir, LISTING_KINDS).sorted_catalog(enabled=False).select("url", "category", "position")
 
 
 def crawl_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -389,9 +389,10 @@ def detail_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reachable_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Captured pages reachable from the index by the crawl's own links, with hop depth."""
-    d = _dir(spark, tables_dir)
+    captures = read_captures(spark, tables_dir)
+    d = directory(captures, kinds=LISTING_KINDS)
     urls = card_urls(d.raw_cards().select("slug", "page_num", "href")).select("slug", "page_num", "url")
-    return A.reachable_pages(d.pages(), d.categories(), d.cutoff(), urls)
+    return A.reachable_pages(_scan_pages(captures).select(*PAGE_META), d.categories(), d.cutoff(), urls)
 
 
 def pricing_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

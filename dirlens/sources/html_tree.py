@@ -22,11 +22,13 @@ Browser behaviour reproduced on top of the standard library tokenizer:
   * a stray ``</p>`` makes an empty ``p``; other unmatched end tags are ignored;
   * ``</body>`` and ``</html>`` do not close anything, so trailing text stays in the body;
   * the first of two same-named attributes wins and a valueless attribute is ``""``;
+  * tags and comments that the page's end cuts off are dropped, cut-off raw text is kept;
   * nested anchors stay nested as written (no adoption-agency reparenting).
 """
 
 from __future__ import annotations
 
+import re
 from html import unescape
 from html.parser import HTMLParser
 from urllib.parse import quote, urljoin, urlsplit, urlunsplit
@@ -113,6 +115,9 @@ RAW_TEXT = ("script", "style", "noscript", "xmp", "iframe", "noembed", "noframes
 ESCAPABLE_RAW_TEXT = ("title", "textarea")
 
 
+COMMENT_END = re.compile("--!?>")
+
+
 class _Builder(HTMLParser):
     CDATA_CONTENT_ELEMENTS = RAW_TEXT + ESCAPABLE_RAW_TEXT
 
@@ -176,6 +181,28 @@ class _Builder(HTMLParser):
             if name in SPECIAL and name not in ("address", "div", "p"):
                 return
 
+    # -- markup that the library's tokenizer reads unlike a browser ----------
+    # The whole page is fed at once, so markup without an end is cut off by the page's end.
+    def parse_comment(self, i, report=1):
+        if self.rawdata.startswith((">", "->"), i + 4):
+            return self.rawdata.index(">", i + 4) + 1
+        end = COMMENT_END.search(self.rawdata, i + 4)
+        return end.end() if end else len(self.rawdata)
+
+    def parse_html_declaration(self, i):
+        """Doctypes and unknown declarations, which are comments up to the next ``>``."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
+    parse_pi = parse_html_declaration
+
+    def parse_starttag(self, i):
+        end = super().parse_starttag(i)
+        return end if end >= 0 else len(self.rawdata)
+
+    def parse_endtag(self, i):
+        end = super().parse_endtag(i)
+        return end if end >= 0 or self.cdata_elem or i + 2 == len(self.rawdata) else len(self.rawdata)
+
     # -- tokenizer callbacks -----------------------------------------------
     def handle_starttag(self, tag, attrs):
         if self.template_depth:
@@ -240,6 +267,8 @@ class _Builder(HTMLParser):
 
     def finish(self) -> tuple[bytes, list[list]]:
         self.close()
+        if self.cdata_elem and self.rawdata:  # raw text that the page's end cuts off
+            self.handle_data(self.rawdata)
         self._pop_through(0)
         return b"".join(self.chunks), self.elements
 
@@ -260,9 +289,8 @@ def parse_raw(html: str | None, url: str | None, final_url: str | None = None):
     try:
         builder.feed(normalize_newlines(html))
         text, raw = builder.finish()
-    except Exception:  # the tokenizer gave up; keep what was built so far
-        builder._pop_through(0)
-        text, raw = b"".join(builder.chunks), builder.elements
+    except Exception as error:
+        raise ValueError(f"the page at {url} can't be parsed") from error
     document_url = final_url or url
     base = document_url
     for el in raw:
