@@ -21,10 +21,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     limit = max_rows or int(spark.conf.get("dirlens.broadcast.maxRows", str(DEFAULT_BROADCAST_ROWS)))
     rows = df.limit(limit + 1).count()
     return F.broadcast(df) if rows <= limit else df
-
-
-def broadcast_or_none(df: DataFrame, max_rows: int | None = None) -> DataFrame | None:
-    """``df`` marked for broadcast when it is proven small, else None (skip the join)."""
-    spark = df.sparkSession
-    limit = max_rows or int(spark.conf.get("dirlens.broadcast.maxRows", str(DEFAULT_BROADCAST_ROWS)))
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else None

@@ -8,6 +8,7 @@ Arrow-batched pandas UDF. It only sees the short ld+json block texts, never whol
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -19,13 +20,42 @@ def _reject_constant(name: str):
     raise ValueError(name)
 
 
+# A string, or a bracket outside strings.
+PIECES = re.compile(r'("(?:[^"\\]|\\.)*"|[\[\]{}])', re.DOTALL)
+
+
+def _load(text: str) -> None:
+    json.loads(text, parse_constant=_reject_constant, parse_int=str)  # numbers of any length
+
+
+def _load_nested(text: str) -> None:
+    """Check JSON nested too deeply for the parser: innermost brackets first, each then read as a 0."""
+    open_parts = [[]]
+    for piece in PIECES.split(text):
+        if piece in ("[", "{"):
+            open_parts.append([piece])
+        elif piece in ("]", "}"):
+            _load("".join(open_parts.pop()) + piece)
+            if not open_parts:
+                raise ValueError("closing bracket without an opening one")
+            open_parts[-1].append(" 0 ")
+        else:
+            open_parts[-1].append(piece)
+    if len(open_parts) > 1:
+        raise ValueError("opening bracket without a closing one")
+    _load("".join(open_parts[0]))
+
+
 def is_json(text: str | None) -> bool:
     """True when ``text`` is one JSON value (NaN and Infinity are not JSON)."""
     if text is None:
         return False
     try:
-        json.loads(text, parse_constant=_reject_constant, parse_int=str)  # numbers of any length
-    except (ValueError, RecursionError):
+        try:
+            _load(text)
+        except RecursionError:
+            _load_nested(text)
+    except ValueError:
         return False
     return True
 

@@ -150,23 +150,6 @@ def explode_cards(pages: DataFrame, cards: Column, fields: list[str], keep: list
     )
 
 
-def listing_cards(
-    parsed_listings: DataFrame,
-    fields: list[str] | None = None,
-    site: SiteProfile = DEFAULT_SITE,
-    keep: list[str] | None = None,
-) -> DataFrame:
-    """One row per card anchor of each listing page, in document order.
-
-    Columns: page_id, card_id (0-based rank among the page's card anchors), href (raw),
-    text (untrimmed), the requested card ``fields``, and the page columns in ``keep``.
-    """
-    fields = fields or []
-    keep = keep or []
-    cards = card_array(F.col("text"), F.col("elements"), fields, site)
-    return explode_cards(parsed_listings, cards, fields, keep)
-
-
 def card_urls(cards: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Absolute tool URL by the directory's concatenation rule (no normalization at all)."""
     href = F.col("href")
@@ -219,9 +202,3 @@ def attach_category(cards: DataFrame, categories: DataFrame) -> DataFrame:
     """
     dimension = broadcast_if_small(categories.withColumnRenamed("slug", "subcategory"))
     return cards.join(dimension, F.col("slug") == F.col("subcategory")).select(*LISTING_COLUMNS)
-
-
-def card_rows(parsed_listings: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
-    """All card fields of every listing card with its url, page slug and page number filled."""
-    cards = listing_cards(parsed_listings, CARD_FIELDS, site, keep=["slug", "page_num"])
-    return fill_card_names(card_urls(cards, site), site)

@@ -129,7 +129,9 @@ def _builders(site: SiteProfile) -> dict[str, Callable[[Column, Column, Column,
     def pricing_raw(text, elements, body, items):
         blocks = F.filter(
             elements,
+            # Under 200 characters is under 800 bytes: long wrappers are ruled out uncopied.
             lambda e: e["tag"].isin("div", "section")
+            & (e["te"] - e["ts"] < 800)
             & E.text_of(text, e).contains("/month")
             & (F.char_length(E.text_of(text, e)) < 200),
         )
@@ -269,24 +271,6 @@ def _builders(site: SiteProfile) -> dict[str, Callable[[Column, Column, Column,
     }
 
 
-def detail_fields(
-    parsed_details: DataFrame,
-    fields: list[str] | None = None,
-    site: SiteProfile = DEFAULT_SITE,
-    keep: list[str] | None = None,
-) -> DataFrame:
-    """url, the requested detail ``fields`` (default all 20) and the ``keep`` columns."""
-    fields = fields or list(DETAIL_TYPES)
-    keep = keep or []
-    text = F.col("text")
-    elements = F.col("elements")
-    inputs = [c.alias(name) for name, c in staged_inputs(text, elements, fields).items()]
-    staged = parsed_details.select("url", *keep, "text", "elements", *inputs)
-    return staged.select("url", *keep, detail_struct(text, elements, fields, site, staged=True).alias("d")).select(
-        "url", *keep, *[F.col(f"d.{f}").alias(f) for f in fields]
-    )
-
-
 def detail_struct(
     text: Column,
     elements: Column,

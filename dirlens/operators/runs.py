@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from dirlens.functions.joins import broadcast_if_small
 from dirlens.site import DEFAULT_SITE, SiteProfile
 from dirlens.sources.captures import url_kind
 
@@ -174,16 +175,17 @@ def run_progress(events: DataFrame, block: int = BLOCK) -> DataFrame:
             "details_done": _is(DETAIL_DONE).cast("long"),
         },
         lasts={
-            "cats_total": F.when(_is("categories_total"), F.col("n")),
-            "details_total": F.when(_is("details_total"), F.col("n")),
+            # In a struct, so that a latest total without a number counts as no total.
+            "cats_total": F.when(_is("categories_total"), F.struct("n")),
+            "details_total": F.when(_is("details_total"), F.struct("n")),
         },
         block=block,
     )
     return running.select(
         "run_id",
         "seq",
-        _pct(F.col("cats_done"), F.col("cats_total")).alias("listing_pct"),
-        _pct(F.col("details_done"), F.col("details_total")).alias("detail_pct"),
+        _pct(F.col("cats_done"), F.col("cats_total.n")).alias("listing_pct"),
+        _pct(F.col("details_done"), F.col("details_total.n")).alias("detail_pct"),
     )
 
 
@@ -201,7 +203,8 @@ def run_throughput(events: DataFrame, block: int = BLOCK) -> DataFrame:
         block=block,
     )
     elapsed = F.timestamp_diff("MILLISECOND", F.col("start"), F.col("ts")) / F.lit(1000.0)
-    with_elapsed = running.join(starts, "run_id").withColumn("elapsed", elapsed.cast("double"))
+    # One row for each run: broadcast within the bound, so that a large run's events stay put.
+    with_elapsed = running.join(broadcast_if_small(starts), "run_id").withColumn("elapsed", elapsed.cast("double"))
     rate = (
         F.when(F.col("elapsed") < 1, F.lit(0.0))
         .when(F.col("phase") == "details", F.col("details_done") / F.col("elapsed"))
@@ -353,9 +356,9 @@ RUN_PROGRESS_SQL = """
 WITH r AS (
     SELECT run_id, seq,
            count(*) FILTER (WHERE kind = 'category_done') OVER w AS cats_done,
-           last_value(CASE WHEN kind = 'categories_total' THEN n END IGNORE NULLS) OVER w AS cats_total,
+           last_value(CASE WHEN kind = 'categories_total' THEN coalesce(n, 0) END IGNORE NULLS) OVER w AS cats_total,
            count(*) FILTER (WHERE kind IN ('detail_ok', 'detail_failed')) OVER w AS details_done,
-           last_value(CASE WHEN kind = 'details_total' THEN n END IGNORE NULLS) OVER w AS details_total
+           last_value(CASE WHEN kind = 'details_total' THEN coalesce(n, 0) END IGNORE NULLS) OVER w AS details_total
     FROM run_events
     WINDOW w AS (PARTITION BY run_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 )

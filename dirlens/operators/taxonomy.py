@@ -77,11 +77,6 @@ def explode_links(pages: DataFrame, links: Column) -> DataFrame:
     )
 
 
-def category_links(parsed_index: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
-    """(page_id, link_pos, slug, text, parent, node_id) for every category link of index pages."""
-    return explode_links(parsed_index, link_array(F.col("text"), F.col("elements"), site))
-
-
 def first_link_per_slug(links: DataFrame) -> DataFrame:
     """The first link of every slug by (page_id, link_pos); dropped when its text is blank."""
     first = links.groupBy("slug").agg(F.min(F.struct("page_id", "link_pos", "text", "parent")).alias("f"))
@@ -127,9 +122,3 @@ def require_categories(categories: DataFrame) -> DataFrame:
         raise NoCategoriesError("category discovery found no category slug")
     spark = categories.sparkSession
     return spark.createDataFrame([(total,)], "categories_total bigint")
-
-
-def discover_categories(parsed_index: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
-    """The slug-to-category dimension from parsed index pages."""
-    links = first_link_per_slug(category_links(parsed_index, site))
-    return category_dimension(link_section_heading(links))

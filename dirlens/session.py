@@ -17,9 +17,15 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Pages travel to the parser in Arrow batches; a thousand pages keeps a batch (and the
-    # element arrays built from it) to tens of megabytes per Python worker.
+    # Pages travel to the parser in Arrow batches, bounded by rows and, for long pages, bytes.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16MB",
+    # State of endless streams (every URL seen so far) lives on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Checkpoints of finished queries are removed once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
 }
 
@@ -121,32 +127,10 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(key)
 
 
-def partitions_for(df, bytes_per_partition: int | None = None, max_partitions: int | None = None) -> int:
+def partitions_for(df) -> int:
     """A partition count for CPU-heavy per-row work (HTML parsing) over ``df``.
 
-    Spark splits a large file scan into partitions of about
-    ``spark.sql.files.maxPartitionBytes``; each is cut further into pieces of
-    ``bytes_per_partition`` so the Python work spreads over every core. An input smaller
-    than the cluster, which Spark already splits per core, gets twice the default
-    parallelism. Both bounds can be
-    set per session (``dirlens.parse.partitionBytes`` and ``dirlens.parse.maxPartitions``).
+    As many as the scan of ``df`` has, which Spark derives from the input's bytes and
+    ``spark.sql.files.maxPartitionBytes``, and at least two for each core.
     """
-    spark = df.sparkSession
-    target = bytes_per_partition or int(spark.conf.get("dirlens.parse.partitionBytes", str(4 << 20)))
-    cap = max_partitions or int(spark.conf.get("dirlens.parse.maxPartitions", "200000"))
-    floor = 2 * spark.sparkContext.defaultParallelism
-    scan = df.rdd.getNumPartitions()
-    if scan < spark.sparkContext.defaultParallelism:
-        # Spark already splits an input smaller than the cluster into pieces per core.
-        return floor
-    split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128MB"))
-    return max(floor, min(cap, max(1, split // target) * scan))
-
-
-def _bytes(text: str) -> int:
-    """Bytes of a size setting such as '134217728', '128m' or '128MB'."""
-    value = text.strip().lower().rstrip("b")
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    if value and value[-1] in units:
-        return int(float(value[:-1]) * units[value[-1]])
-    return int(value)
+    return max(df.rdd.getNumPartitions(), 2 * df.sparkSession.sparkContext.defaultParallelism)

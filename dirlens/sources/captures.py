@@ -6,10 +6,11 @@ URL of page 1, so the recorded page number wins) and the requested URL otherwise
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dirlens.functions.joins import broadcast_or_none
 from dirlens.session import partitions_for
 from dirlens.site import DEFAULT_SITE, SiteProfile
 
@@ -35,7 +36,7 @@ def url_kind(url: Column, site: SiteProfile = DEFAULT_SITE) -> Column:
     path = F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*([^?#]*)", 1)
     query = F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
     has_query = url.rlike(r"^[^#]*\?")
-    category_root = site.category_marker.rstrip("/")
+    category_root = re.escape(site.category_marker.rstrip("/"))
     index_re = "^" + category_root + "/?$"
     listing_re = "^" + category_root + "/([^/]+)$"
     page_q = F.regexp_extract(query, r"^page=(\d+)$", 1)
@@ -82,31 +83,25 @@ def page_key() -> Column:
     )
 
 
-# A page with at least this many usable captures is "hot": its losing copies are dropped
-# before the HTML is shuffled. Set per session with ``dirlens.scan.hotCaptures``.
-HOT_CAPTURES = 16
-
-
-def page_capture_stats(captures: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
-    """Per page: its key, the page_id of its latest usable capture and how many it has.
+def latest_capture_ids(captures: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
+    """page_id of the latest usable capture of every page (greatest fetched_at, then page_id).
 
-    Latest is the greatest fetched_at, then the greatest page_id. Runs on the narrow
-    columns only, as a partial (map-side combined) aggregation, so a page captured very
-    many times costs one small row per task instead of one hot partition.
+    Runs on the narrow columns only, as a partial (map-side combined) aggregation, so a page
+    captured very many times costs one small row per task instead of one hot partition.
     """
     meta = classify(
         captures.filter(_usable(captures)).select("page_id", "url", "status", "page_num", "fetched_at"),
         site,
     )
     return meta.groupBy(page_key().alias("page_key")).agg(
-        F.max(F.struct("fetched_at", "page_id"))["page_id"].alias("page_id"),
-        F.count(F.lit(1)).alias("captures"),
-    )
+        F.max(F.struct("fetched_at", "page_id"))["page_id"].alias("page_id")
+    ).select("page_id")
 
 
-def latest_capture_ids(captures: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
-    """page_id of the latest usable capture of every page (greatest fetched_at, then page_id)."""
-    return page_capture_stats(captures, site).select("page_id")
+def usable_captures(captures: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
+    """Every usable capture once (superseded ones too), classified: no status 404, no null html."""
+    rows = classify(captures.filter(_usable(captures)).select(*CAPTURE_COLUMNS), site)
+    return rows.repartition(partitions_for(captures), "page_id").dropDuplicates(["page_id"])
 
 
 def scan_pages(captures: DataFrame, site: SiteProfile = DEFAULT_SITE, kinds: list[str] | None = None) -> DataFrame:
@@ -115,33 +110,14 @@ def scan_pages(captures: DataFrame, site: SiteProfile = DEFAULT_SITE, kinds: lis
     Drops status 404 and null html (any other status stays), keeps one row per page and
     counts repeated rows once. ``kinds`` restricts the result to some page kinds; the
     restriction is applied before the HTML column is shuffled.
-
-    The per-page statistics are small (one row per page) and written to the checkpoint
-    folder, since they are read twice. Pages with many captures are few by construction;
-    when their number is proven small, their winners are broadcast and their other
-    captures dropped where they are read, so a page holding a large share of all captures
-    never sends those copies through the shuffle.
     """
-    spark = captures.sparkSession
-    stats = page_capture_stats(captures, site).checkpoint(eager=True)
     rows = classify(captures.filter(_usable(captures)).select(*CAPTURE_COLUMNS), site)
     if kinds is not None:
         rows = rows.filter(F.col("kind").isin(kinds))
-    hot_min = int(spark.conf.get("dirlens.scan.hotCaptures", str(HOT_CAPTURES)))
-    hot = broadcast_or_none(
-        stats.filter(F.col("captures") >= hot_min).select("page_key", F.col("page_id").alias("_winner"))
-    )
-    if hot is not None:
-        rows = (
-            rows.withColumn("page_key", page_key())
-            .join(hot, "page_key", "left")
-            .filter(F.col("_winner").isNull() | (F.col("page_id") == F.col("_winner")))
-            .drop("page_key", "_winner")
-        )
-    # One shuffle of the HTML by page_id serves both the semi join and the copy removal.
-    # Its width comes from the input size, so the parse that follows gets every core.
+    # One shuffle of the HTML by page_id serves both the semi join and the copy removal. The
+    # key is unique but for copies, so a page captured very often spreads like any other.
     rows = rows.repartition(partitions_for(captures), "page_id")
-    kept = rows.join(stats.select("page_id"), "page_id", "left_semi").dropDuplicates(["page_id"])
+    kept = rows.join(latest_capture_ids(captures, site), "page_id", "left_semi").dropDuplicates(["page_id"])
     return kept.select(
         "page_id", "url", "html", "status", "fetched_at", "final_url", "kind", "slug", "page_num"
     )

@@ -19,6 +19,7 @@ Browser behaviour reproduced on top of the standard library tokenizer:
     decoded, and ``template`` content is skipped;
   * void elements never take children, and ``<div/>`` does not close itself;
   * ``</p>``, ``</li>``, ``</dt>``, ``</dd>`` and friends are implied where a browser implies them;
+  * a page without a ``body`` tag gets one where its content starts;
   * a stray ``</p>`` makes an empty ``p``; other unmatched end tags are ignored;
   * ``</body>`` and ``</html>`` do not close anything, so trailing text stays in the body;
   * the first of two same-named attributes wins and a valueless attribute is ``""``;
@@ -115,6 +116,11 @@ RAW_TEXT = ("script", "style", "noscript", "xmp", "iframe", "noembed", "noframes
 ESCAPABLE_RAW_TEXT = ("title", "textarea")
 
 
+# Elements that a browser leaves outside the body when the page hasn't started one.
+BEFORE_BODY = frozenset(
+    "html head base basefont bgsound link meta title noscript noframes style script template frameset frame".split()
+)
+
 COMMENT_END = re.compile("--!?>")
 
 
@@ -129,6 +135,7 @@ class _Builder(HTMLParser):
         self.chunks: list[bytes] = []
         self._text_len = 0  # bytes of UTF-8 page text so far
         self.template_depth = 0
+        self.has_body = False
 
     # -- tree construction -------------------------------------------------
     def _open(self, tag: str, attrs: list[tuple[str, str | None]], void: bool) -> None:
@@ -181,6 +188,13 @@ class _Builder(HTMLParser):
             if name in SPECIAL and name not in ("address", "div", "p"):
                 return
 
+    def _start_body(self, attrs: list[tuple[str, str | None]]) -> None:
+        i = self._find_open("head")
+        if i >= 0:
+            self._pop_through(i)
+        self._open("body", attrs, False)
+        self.has_body = True
+
     # -- markup that the library's tokenizer reads unlike a browser ----------
     # The whole page is fed at once, so markup without an end is cut off by the page's end.
     def parse_comment(self, i, report=1):
@@ -211,6 +225,11 @@ class _Builder(HTMLParser):
             return
         if tag in ("html", "body", "head") and self._find_open(tag) >= 0:
             return
+        if tag == "body":
+            self._start_body(attrs)
+            return
+        if not self.has_body and tag not in BEFORE_BODY:
+            self._start_body([])
         if tag == "li":
             self._close_list_item(("li",))
         elif tag in ("dd", "dt"):
@@ -260,6 +279,10 @@ class _Builder(HTMLParser):
             return
         if self.cdata_elem in ESCAPABLE_RAW_TEXT:
             data = unescape(data)
+        if not self.has_body and data.strip(" \t\n\f") and (
+            not self.stack or self.elements[self.stack[-1]][6] in ("html", "head")
+        ):
+            self._start_body([])
         # A character reference can decode to a lone surrogate, which UTF-8 cannot hold.
         chunk = data.encode("utf-8", "replace")
         self.chunks.append(chunk)
@@ -269,6 +292,12 @@ class _Builder(HTMLParser):
         self.close()
         if self.cdata_elem and self.rawdata:  # raw text that the page's end cuts off
             self.handle_data(self.rawdata)
+        if self.elements and not self.has_body:
+            for i, node_id in enumerate(self.stack):
+                if self.elements[node_id][6] != "html":
+                    self._pop_through(i)
+                    break
+            self._start_body([])
         self._pop_through(0)
         return b"".join(self.chunks), self.elements
 

@@ -96,6 +96,10 @@ def _element_lists(pages: list[tuple[list, list]]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(list_offsets, pa.int32()), structs)
 
 
+# Parsed pages go back to Spark whenever their HTML comes to this many characters.
+OUTPUT_CHARS = 8 << 20
+
+
 def _parse_batches(batches, keep: list[str]):
     for batch in batches:
         htmls = batch.column("html").to_pylist()
@@ -105,15 +109,18 @@ def _parse_batches(batches, keep: list[str]):
             if "final_url" in batch.schema.names
             else [None] * batch.num_rows
         )
-        texts, pages = [], []
-        for html, url, final in zip(htmls, urls, finals):
+        texts, pages, size, start = [], [], 0, 0
+        for end, (html, url, final) in enumerate(zip(htmls, urls, finals), 1):
             text, raw, abs_urls = parse_raw(html, url, final)
             texts.append(text)
             pages.append((raw, abs_urls))
-        arrays = [batch.column(name) for name in keep]
-        arrays.append(pa.array(texts, pa.binary()))
-        arrays.append(_element_lists(pages))
-        yield pa.RecordBatch.from_arrays(arrays, names=keep + ["text", "elements"])
+            size += len(html or "")
+            if size >= OUTPUT_CHARS or end == batch.num_rows:
+                arrays = [batch.column(name).slice(start, end - start) for name in keep]
+                arrays.append(pa.array(texts, pa.binary()))
+                arrays.append(_element_lists(pages))
+                yield pa.RecordBatch.from_arrays(arrays, names=keep + ["text", "elements"])
+                texts, pages, size, start = [], [], 0, end
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
