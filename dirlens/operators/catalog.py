@@ -305,6 +305,33 @@ def typed_catalog(enriched: DataFrame, tag_items: DataFrame | None = None) -> Da
     )
 
 
+LIST_FIELDS = ["tags", "all_categories", "prices_found", "pricing_raw", "features", "pros", "cons"]
+MAP_FIELDS = ["social_links", "rating_dimensions"]
+
+
+def catalog_items(enriched: DataFrame, tag_items: DataFrame) -> DataFrame:
+    """One row per item of each tool's lists and maps: url, field, item_pos, item_key, value.
+
+    item_key is null for lists. Empty and null lists give no row; blank and repeated items
+    stay. ``tag_items`` is (page_id, card_id, tag_items), as for ``typed_catalog``.
+    """
+    def item(field, pos, key, value) -> Column:
+        return F.struct(
+            F.lit(field).alias("field"), pos.cast("int").alias("item_pos"), key.cast("string").alias("item_key"), value.alias("value")
+        )
+
+    def of_list(field):
+        return F.transform(F.col(field), lambda value, pos: item(field, pos, F.lit(None), value))
+
+    def of_map(field):
+        return F.transform(F.map_entries(field), lambda entry, pos: item(field, pos, entry["key"], entry["value"]))
+
+    rows = enriched.drop("tags").join(tag_items.withColumnRenamed("tag_items", "tags"), ["page_id", "card_id"], "left")
+    lists = [of_list(f) for f in LIST_FIELDS] + [of_map(f) for f in MAP_FIELDS]
+    present = F.filter(F.array(*lists), lambda items: items.isNotNull())
+    return rows.select("url", F.inline(F.flatten(present)))
+
+
 def finished_slugs(categories: DataFrame, pages: DataFrame) -> DataFrame:
     """Discovered slugs whose listing page 1 was loaded."""
     page1 = pages.filter((F.col("kind") == "listing") & (F.col("page_num") == 1)).select("slug").distinct()

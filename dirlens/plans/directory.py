@@ -26,9 +26,18 @@ from dirlens.sources.pages import parse_pages
 PAGE_META = ["page_id", "url", "kind", "slug", "page_num", "fetched_at", "final_url", "status"]
 
 
-def parsed_pages(captures: DataFrame, kinds: list[str], site: SiteProfile = DEFAULT_SITE) -> DataFrame:
-    """Parsed kept pages of the given kinds."""
-    kept = scan_pages(captures, site, kinds=kinds)
+def parsed_pages(
+    captures: DataFrame, kinds: list[str], site: SiteProfile = DEFAULT_SITE, clean: bool = False
+) -> DataFrame:
+    """Parsed kept pages of the given kinds.
+
+    ``clean`` says that ``captures`` is a clean page table (``clean_pages``): its rows are
+    already the kept pages, filed by kind, so other kinds aren't read and no HTML is shuffled.
+    """
+    if clean:
+        kept = captures.filter(F.col("kind").isin(kinds)).withColumn("page_num", F.col("page"))
+    else:
+        kept = scan_pages(captures, site, kinds=kinds)
     return parse_pages(kept.select(*PAGE_META, "html"))
 
 
@@ -64,13 +73,14 @@ def page_facts(
     kinds: tuple[str, ...] = ALL_KINDS,
     materialize: bool = True,
     detail_fields: list[str] | None = None,
+    clean: bool = False,
 ) -> DataFrame:
     """Facts of every kept page of the given kinds, each page parsed once.
 
     With ``materialize`` the facts are written to the session's checkpoint folder, which
     cuts the lineage back to the HTML: later steps and retries never parse again.
     """
-    facts = facts_of(parsed_pages(captures, list(kinds), site), site, detail_fields, "detail" in kinds)
+    facts = facts_of(parsed_pages(captures, list(kinds), site, clean), site, detail_fields, "detail" in kinds)
     if materialize:
         ensure_checkpoint_dir(captures.sparkSession)
         facts = facts.checkpoint(eager=True)
@@ -168,6 +178,8 @@ def directory(
     kinds: tuple[str, ...] = ALL_KINDS,
     max_pages: int | None = None,
     detail_fields: list[str] | None = None,
+    clean: bool = False,
 ) -> Directory:
     """The directory job's tables over ``captures``, parsing the given page kinds once."""
-    return Directory(page_facts(captures, site, kinds=kinds, detail_fields=detail_fields), site, max_pages)
+    facts = page_facts(captures, site, kinds=kinds, detail_fields=detail_fields, clean=clean)
+    return Directory(facts, site, max_pages)

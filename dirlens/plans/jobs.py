@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dirlens.operators import catalog as K
@@ -17,29 +17,56 @@ from dirlens.sources.captures import CAPTURE_COLUMNS, capture_intake
 LISTING_EXPORT = ["position"] + K.LISTING_FIELDS
 
 
-def catalog_batch_job(captures: DataFrame, out_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
+def catalog_batch_job(
+    captures: DataFrame,
+    out_dir: str,
+    site: SiteProfile = DEFAULT_SITE,
+    max_pages: int | None = None,
+    clean: bool = False,
+) -> DataFrame:
     """Captured pages in; the deduplicated, enriched, sorted catalog out as CSV and JSON.
 
-    Fails before writing anything when no category is discovered.
+    ``max_pages`` limits the listing pages read of each category. ``clean`` says that
+    ``captures`` is a clean page table. Fails before writing anything when no category is
+    discovered.
     """
-    d = directory(captures, site, ALL_KINDS)
+    d = directory(captures, site, ALL_KINDS, max_pages, clean=clean)
     T.require_categories(d.categories())
-    flat = d.flat().checkpoint(eager=True)
-    sinks.write_catalog_csv(flat, f"{out_dir}/catalog_csv")
-    sinks.write_catalog_json(flat, f"{out_dir}/catalog_json")
+    flat = d.flat()  # in position order, from a checkpoint
+    sinks.write_catalog_csv(flat, f"{out_dir}/catalog_csv", ordered=True)
+    sinks.write_catalog_json(flat, f"{out_dir}/catalog_json", ordered=True)
     return flat
 
 
-def listing_catalog_job(captures: DataFrame, out_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
+def listing_catalog_job(
+    captures: DataFrame,
+    out_dir: str,
+    site: SiteProfile = DEFAULT_SITE,
+    max_pages: int | None = None,
+    clean: bool = False,
+) -> DataFrame:
     """The same job with detail pages switched off: the 12 listing fields of every tool."""
-    d = directory(captures, site, LISTING_KINDS)
+    d = directory(captures, site, LISTING_KINDS, max_pages, clean=clean)
     T.require_categories(d.categories())
-    flat = d.flat(enabled=False).checkpoint(eager=True)
-    sinks.write_catalog_csv(flat, f"{out_dir}/catalog_csv")
-    sinks.write_catalog_json(flat.select(*LISTING_EXPORT), f"{out_dir}/catalog_json", K.LISTING_FIELDS)
+    flat = d.flat(enabled=False)
+    sinks.write_catalog_csv(flat, f"{out_dir}/catalog_csv", ordered=True)
+    sinks.write_catalog_json(flat.select(*LISTING_EXPORT), f"{out_dir}/catalog_json", K.LISTING_FIELDS, ordered=True)
     return flat.select(*LISTING_EXPORT)
 
 
+def catalog_tables_job(captures: DataFrame, out_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
+    """The catalog as two related tables: ``tools`` and the ``items`` of their lists and maps.
+
+    Returns the items. Fails before writing anything when no category is discovered.
+    """
+    d = directory(captures, site, ALL_KINDS)
+    T.require_categories(d.categories())
+    d.typed().write.mode("overwrite").parquet(f"{out_dir}/tools")
+    tags = d.tag_items().select("page_id", "card_id", "tag_items")
+    K.catalog_items(d.enriched(), tags).write.mode("overwrite").parquet(f"{out_dir}/items")
+    return captures.sparkSession.read.parquet(f"{out_dir}/items")
+
+
 def category_discovery_job(captures: DataFrame, out_path: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Publish the slug-to-category table, replacing the earlier one; fail when it is empty."""
     d = directory(captures, site, ("index",))
@@ -76,6 +103,38 @@ def capture_intake_job(captures: DataFrame, out_dir: str, site: SiteProfile = DE
     return intake
 
 
+def clean_pages(spark: SparkSession, intake_dir: str) -> DataFrame:
+    """The clean page table that ``capture_intake_job`` wrote under ``intake_dir``."""
+    return spark.read.parquet(f"{intake_dir}/captures/table=clean_pages")
+
+
+def recrawl_refresh_job(deliveries: list[DataFrame], out_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
+    """Take deliveries of captures into the clean page table one by one, then build the catalog from it.
+
+    Each delivery is judged together with the clean pages so far, and the outcome written to
+    a folder of its own (``intake-0``, ``intake-1``, ...): the new clean page table, and in
+    quarantine what the delivery brought or displaced. So the last clean table holds the
+    latest usable capture of every page, however the captures were split or ordered.
+    """
+    pages = None
+    for number, delivery in enumerate(deliveries):
+        rows = delivery.select(*CAPTURE_COLUMNS)
+        if pages is not None:
+            rows = rows.unionByName(pages.select(*CAPTURE_COLUMNS))
+        capture_intake_job(rows, f"{out_dir}/intake-{number}", site)
+        pages = clean_pages(delivery.sparkSession, f"{out_dir}/intake-{number}")
+    return catalog_batch_job(pages, out_dir, site, clean=True)
+
+
+def fetch_audit_job(
+    fetch_log: DataFrame, captures: DataFrame, out_dir: str, site: SiteProfile = DEFAULT_SITE
+) -> DataFrame:
+    """Audit of fetches against stored captures; the lost urls go to ``lost_urls`` for the next crawl."""
+    audit = R.fetch_capture_audit(fetch_log, captures, site).checkpoint(eager=True)
+    audit.filter("lost").select("kind", "url").write.mode("overwrite").parquet(f"{out_dir}/lost_urls")
+    return audit
+
+
 def merge_rows(prior_catalog: DataFrame, current: DataFrame) -> DataFrame:
     """Prior export rows in (run_id, position) order, then this crawl's rows in arrival order."""
     fields = [c for c in K.LISTING_FIELDS]

@@ -8,6 +8,7 @@ left off. Sinks are written per micro-batch id with overwrite, which makes a rep
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dirlens.operators import runs as R
 from dirlens.operators.cards import card_array, card_urls, explode_cards
-from dirlens.plans.directory import PAGE_META, Directory, facts_of
+from dirlens.plans.directory import LISTING_KINDS, PAGE_META, Directory, facts_of
 from dirlens.site import DEFAULT_SITE, SiteProfile
 from dirlens.sources import sinks
 from dirlens.sources.captures import classify
@@ -31,11 +32,13 @@ def stream_source_path(path: str) -> str:
     return path
 
 
-def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# Files that a stream takes in one batch, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 1000
+
+
+def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(stream_source_path(path))
 
 
@@ -141,6 +144,20 @@ def run_fetch_outcomes(spark: SparkSession, source: str, out_dir: str) -> DataFr
     )
 
 
+def run_timeline_stream(events: DataFrame) -> DataFrame:
+    """What each run did in each clock minute; a late event counts in the minute of its own time."""
+    ts = F.col("ts").cast("timestamp_ntz")
+    minute = ts - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), ts))
+    counters = [c for name, c in zip(R.COUNTER_COLUMNS, R.run_counters(events)) if name != "finished_slugs"]
+    return events.groupBy("run_id", minute.alias("minute")).agg(*counters)
+
+
+def run_run_timeline(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
+    query = _upsert_batches(run_timeline_stream(read_stream(spark, source)), out_dir)
+    query.awaitTermination()
+    return current_rows(spark, out_dir, ["run_id", "minute"])
+
+
 # -- the catalog, republished while pages stream in ----------------------------------------
 
 
@@ -161,68 +178,52 @@ def latest_facts(facts: DataFrame) -> DataFrame:
 
 
 class CatalogPublisher:
-    """foreachBatch handler: stage each batch's page facts once, then publish versions.
-
-    A batch's index and listing facts are staged first and a version is published that
-    holds them with the detail pages of earlier batches only (listings only, on the first
-    batch). The batch's detail pages are staged in one part, numbered into groups of
-    ``detail_batch`` pages, and one version is published per group.
-
-    A version is a small manifest ``{batch_id, detail_group}`` written atomically next to
-    the staged parts, which never change once written. The catalog of a version is every
-    part up to and including that batch and group (``catalog_of_version``), so publishing
-    costs the same however large the catalog grows, instead of rewriting it every time.
-    Replaying a batch rewrites its own parts with the same rows and republishes the same
-    versions, which changes nothing.
+    """foreachBatch handler: stage each batch's page facts, then publish the catalog they give.
+
+    Every batch gives two versions: first its index and listing pages join the catalog, then,
+    once they are parsed, its detail pages. A version is a small manifest with a fixed name
+    that points to facts in a folder of their own, which never change. The catalog of a
+    version is everything that it and earlier versions point to (``catalog_of_version``), so
+    publishing costs the same however large the catalog grows. A replayed batch leaves
+    versions that are already published alone and adds the missing ones.
     """
 
-    def __init__(self, out_dir: str, site: SiteProfile = DEFAULT_SITE, detail_batch: int = 60):
+    STAGES = (("pages", LISTING_KINDS), ("details", ("detail",)))
+
+    def __init__(self, out_dir: str, site: SiteProfile = DEFAULT_SITE):
         self.out_dir = out_dir
         self.site = site
-        self.detail_batch = detail_batch
-
-    def _publish(self, spark: SparkSession, batch_id: int, group: int) -> None:
-        sinks.publish_manifest(spark, f"{self.out_dir}/catalog", {"batch_id": int(batch_id), "detail_group": int(group)})
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        from dirlens.operators.ranking import with_global_position
-
         spark = batch.sparkSession
-        pages = _usable_pages(batch, self.site, ["index", "listing", "detail"]).select(*PAGE_META, "html")
-        pages = pages.repartition(partitions_for(batch), "page_id")
-        # A capture delivered twice in one batch is staged once; facts are small, so the
-        # copies are removed after parsing rather than shuffling the HTML for it.
-        facts = facts_of(parse_pages(pages), self.site).dropDuplicates(["page_id"]).checkpoint(eager=True)
-        staged = f"{self.out_dir}/facts/batch_id={batch_id}"
-        facts.filter(F.col("kind") != "detail").withColumn("detail_group", F.lit(-1).cast("bigint")).write.mode(
-            "overwrite"
-        ).parquet(f"{staged}/part=pages")
-        self._publish(spark, batch_id, -1)
-        details = facts.filter(F.col("kind") == "detail")
-        ranked = with_global_position(details, [F.col("page_id"), F.col("url")], "_rank")
-        grouped = ranked.withColumn("detail_group", F.floor(F.col("_rank") / F.lit(self.detail_batch)).cast("bigint"))
-        grouped.drop("_rank").write.mode("overwrite").parquet(f"{staged}/part=details")
-        n_groups = spark.read.parquet(f"{staged}/part=details").agg(F.max("detail_group")).first()[0]
-        for group in range(int(n_groups) + 1 if n_groups is not None else 0):
-            self._publish(spark, batch_id, group)
+        for number, (_, kinds) in enumerate(self.STAGES):
+            version = f"v{batch_id:012d}-{number}"
+            if sinks.is_published(spark, f"{self.out_dir}/catalog", version):
+                continue
+            pages = _usable_pages(batch, self.site, list(kinds)).select(*PAGE_META, "html")
+            parsed = parse_pages(pages.repartition(partitions_for(batch), "page_id"))
+            # A capture delivered twice in one batch is staged once; facts are small, so the
+            # copies are removed after parsing rather than shuffling the HTML for it.
+            part = f"{version}-{uuid.uuid4().hex}"
+            facts_of(parsed, self.site).dropDuplicates(["page_id"]).write.parquet(f"{self.out_dir}/facts/part={part}")
+            sinks.publish_manifest(spark, f"{self.out_dir}/catalog", version, {"version": version, "part": part})
+
+
+def published_versions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(version, part) of every published version; their names sort by publication."""
+    return spark.read.schema("version string, part string").json(f"{out_dir}/catalog")
 
 
 def catalog_of_version(spark: SparkSession, out_dir: str, version: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """The flat catalog a published version stands for, derived from its staged parts."""
-    latest = sinks.read_manifest(spark, version)
-    batch_id, group = int(latest["batch_id"]), int(latest["detail_group"])
-    staged = spark.read.parquet(f"{out_dir}/facts")
-    visible = staged.filter(
-        (F.col("batch_id") < batch_id)
-        | ((F.col("batch_id") == batch_id) & (F.col("detail_group") <= group))
-    )
-    facts = latest_facts(visible.drop("batch_id", "part", "detail_group"))
-    return Directory(facts, site).flat()
+    parts = published_versions(spark, out_dir).filter(F.col("version") <= version).select("part")
+    visible = spark.read.parquet(f"{out_dir}/facts").join(parts, "part", "left_semi")
+    return Directory(latest_facts(visible.drop("part")), site).flat()
 
 
 def read_stream_catalog(spark: SparkSession, out_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
-    """The catalog of the newest complete version published under ``out_dir``."""
-    version = sinks.latest_version(spark, f"{out_dir}/catalog")
+    """The catalog of the newest version published under ``out_dir``."""
+    version = published_versions(spark, out_dir).agg(F.max("version")).first()[0]
     if version is None:
         raise FileNotFoundError(f"no catalog published under {out_dir}")
     return catalog_of_version(spark, out_dir, version, site)
@@ -233,14 +234,13 @@ def run_stream_catalog(
     source: str,
     out_dir: str,
     site: SiteProfile = DEFAULT_SITE,
-    detail_batch: int = 60,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream captures from ``source`` and keep the published catalog under ``out_dir`` current."""
     query = (
         read_stream(spark, source, max_files_per_trigger)
         .writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
-        .foreachBatch(CatalogPublisher(out_dir, site, detail_batch))
+        .foreachBatch(CatalogPublisher(out_dir, site))
         .trigger(availableNow=True)
         .start()
     )

@@ -43,3 +43,9 @@ def stream_fetch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams fetch attempts and keeps per run and URL fetch outcomes current."""
     _prepare(spark)
     return I.run_fetch_outcomes(spark, _table(tables_dir, "fetch_log"), work_dir(spark, "stream-fetch-outcomes"))
+
+
+def stream_run_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams run events and keeps a minute-by-minute timeline of each run current."""
+    _prepare(spark)
+    return I.run_run_timeline(spark, _table(tables_dir, "run_events"), work_dir(spark, "stream-run-timeline"))

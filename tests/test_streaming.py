@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from dirlens.operators.cards import card_urls
 from dirlens.plans import queries as Q
 from dirlens.plans.directory import PAGE_META, facts_of
-from dirlens.sources import sinks
 from dirlens.sources.captures import classify
 from dirlens.sources.pages import parse_pages
 from dirlens.streaming import incremental as I
@@ -44,26 +43,31 @@ def test_stream_catalog_ends_equal_to_the_batch_catalog_across_a_restart(spark,
     source = tmp_path / "source"
     copy_parquet_files(root / "part1", source)
     out = str(tmp_path / "out")
-    I.run_stream_catalog(spark, str(source), out, detail_batch=1)
+    I.run_stream_catalog(spark, str(source), out)
     copy_parquet_files(root / "part2", source)
-    got = I.run_stream_catalog(spark, str(source), out, detail_batch=1)
+    got = I.run_stream_catalog(spark, str(source), out)
     assert_same_rows(spark_rows(got), spark_rows(Q.flat_catalog(spark, whole)))
-    manifests = spark.read.json(f"{out}/catalog/*/manifest.json").select("batch_id", "detail_group").collect()
-    assert sorted(tuple(v) for v in manifests) == [(0, -1), (1, -1), (1, 0), (1, 1), (1, 2)]
+    versions = sorted(r["version"] for r in I.published_versions(spark, out).collect())
+    assert versions == ["v000000000000-0", "v000000000000-1", "v000000000001-0", "v000000000001-1"]
 
 
-def test_first_publication_is_listing_only(spark, split_site, tmp_path):
+def test_listings_are_published_before_details_and_a_replay_changes_nothing(spark, split_site, tmp_path):
     root, whole = split_site
     out = str(tmp_path / "out")
-    I.run_stream_catalog(spark, f"{whole}/captures.parquet", out, detail_batch=2)
-    first = sorted(
-        v for v in spark.sparkContext._jvm.java.io.File(f"{out}/catalog").list() if v.startswith("v-")
-    )[0]
-    catalog = I.catalog_of_version(spark, out, f"{out}/catalog/{first}")
-    assert catalog.count() == Q.flat_catalog(spark, whole).count()
-    assert catalog.filter(F.col("verified").isNotNull()).count() == 0
-    final = sinks.latest_version(spark, f"{out}/catalog")
-    assert I.catalog_of_version(spark, out, final).filter(F.col("verified").isNotNull()).count() == 2
+    captures = spark.read.parquet(f"{whole}/captures.parquet")
+
+    class StopsBeforeDetails(I.CatalogPublisher):
+        STAGES = I.CatalogPublisher.STAGES[:1]
+
+    StopsBeforeDetails(out)(captures, 0)
+    first = I.read_stream_catalog(spark, out)
+    assert first.count() == Q.flat_catalog(spark, whole).count()
+    assert first.filter(F.col("verified").isNotNull()).count() == 0
+    I.CatalogPublisher(out)(captures, 0)
+    whole_catalog = spark_rows(I.read_stream_catalog(spark, out))
+    assert_same_rows(whole_catalog, spark_rows(Q.flat_catalog(spark, whole)))
+    StopsBeforeDetails(out)(captures, 0)  # a replay that stops half-way
+    assert_same_rows(spark_rows(I.read_stream_catalog(spark, out)), whole_catalog)
 
 
 def test_stream_new_urls_emits_each_url_once_across_a_restart(spark, split_site, tmp_path):
