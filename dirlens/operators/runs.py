@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from dirlens.functions.joins import broadcast_if_small
+from dirlens.operators.ranking import with_global_position
 from dirlens.site import DEFAULT_SITE, SiteProfile
 from dirlens.sources.captures import url_kind
 
@@ -67,6 +68,19 @@ def running_totals(
     return out.drop(*helper)
 
 
+def running_lows(df: DataFrame, keys: list[str], order: str, value: str, name: str, block: int = BLOCK) -> DataFrame:
+    """``df`` plus ``name``: the lowest ``value`` over the rows of its key with ``order`` at most its own."""
+    rows = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block)))
+    inner = Window.partitionBy(*keys, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    prior = rows.groupBy(*keys, "_blk").agg(F.min(value).alias("_low")).select(
+        *[F.col(c).alias(f"_j_{c}") for c in [*keys, "_blk"]], F.min("_low").over(before).alias("_prior")
+    )
+    local = rows.withColumn("_in", F.min(value).over(inner))
+    same = [local[c].eqNullSafe(prior[f"_j_{c}"]) for c in [*keys, "_blk"]]
+    return local.join(prior, same).select(*df.columns, F.least("_in", "_prior").alias(name))
+
+
 # -- fetch outcomes -------------------------------------------------------------------------
 
 
@@ -280,6 +294,73 @@ def open_tasks(events: DataFrame, n: int = 4, block: int = BLOCK) -> DataFrame:
     )
 
 
+def task_durations(events: DataFrame, block: int = BLOCK) -> DataFrame:
+    """How long each finished task took, and its rank among the run's tasks of that phase.
+
+    An end closes the oldest open task of its name and does nothing when none is open. With
+    ``level`` the starts minus the ends so far of a name, the ends that found no task are the
+    drops of its lowest value below zero. So the k-th end that did close a task closed the
+    k-th start of the name, and both meet in one aggregation.
+    """
+    tasks = events.filter(_is(("task_start", "task_end"))).select("run_id", "seq", "name", "kind", "phase", "ts")
+    start = _is("task_start")
+    level = F.when(start, F.lit(1)).otherwise(F.lit(-1)).cast("long")
+    counted = running_totals(tasks, ["run_id", "name"], "seq", {"level": level, "starts": start.cast("long")}, block=block)
+    lows = running_lows(counted, ["run_id", "name"], "seq", "level", "lowest", block)
+    closed = F.col("starts") - F.col("level") + F.least(F.lit(0), F.col("lowest"))
+    paired = (
+        lows.withColumn("nth", F.when(start, F.col("starts")).otherwise(closed))
+        .groupBy("run_id", "name", "nth")
+        .agg(
+            F.min(F.when(start, F.struct("seq", "ts", "phase"))).alias("s"),
+            # An ignored end repeats the number of the one before it, which comes first.
+            F.min(F.when(~start, F.struct("seq", "ts"))).alias("e"),
+        )
+        .filter(F.col("s").isNotNull() & F.col("e").isNotNull())
+        .select(
+            "run_id",
+            F.col("s.seq").alias("start_seq"),
+            F.col("e.seq").alias("end_seq"),
+            "name",
+            F.col("s.phase").alias("phase"),
+            (F.timestamp_diff("MICROSECOND", F.col("s.ts"), F.col("e.ts")) / F.lit(1e6)).alias("seconds"),
+        )
+    )
+    # A run can hold a large share of all tasks: rank all of them at once, then count from
+    # the first of each run and phase.
+    ranked = with_global_position(paired, [F.col("run_id"), F.col("phase"), F.desc("seconds"), F.col("start_seq")])
+    firsts = ranked.groupBy(F.col("run_id").alias("_run"), F.col("phase").alias("_phase")).agg(F.min("position").alias("_first"))
+    same = F.col("run_id").eqNullSafe(F.col("_run")) & F.col("phase").eqNullSafe(F.col("_phase"))
+    return ranked.join(broadcast_if_small(firsts), same).select(
+        "run_id", "start_seq", "end_seq", "name", "phase", "seconds", (F.col("position") - F.col("_first") + 1).alias("slow_rank")
+    )
+
+
+def fetch_capture_audit(fetch_log: DataFrame, captures: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
+    """Per url of either table: its fetch outcomes over all runs, its stored captures, and whether it was lost.
+
+    A url is lost when some run fetched it but no usable capture (html, status not 404) is
+    stored. Both tables are reduced to counts and added up, so no join meets a hot url.
+    """
+    counts = ["ok_runs", "not_found_runs", "failed_runs", "captures", "usable"]
+
+    def counted(df: DataFrame, **given: Column) -> DataFrame:
+        return df.select("url", *[given.get(c, F.lit(False)).cast("long").alias(c) for c in counts])
+
+    fetched = counted(
+        fetch_outcomes(fetch_log),
+        ok_runs=F.col("outcome") == "ok",
+        not_found_runs=F.col("outcome") == "not_found",
+        failed_runs=F.col("outcome") == "failed",
+    )
+    usable = F.col("html").isNotNull() & (F.col("status").isNull() | (F.col("status") != 404))
+    once = captures.select("page_id", "url", usable.alias("ok")).dropDuplicates(["page_id"])
+    stored = counted(once, captures=F.lit(True), usable=F.col("ok"))
+    totals = fetched.unionByName(stored).groupBy("url").agg(*[F.sum(c).alias(c) for c in counts])
+    lost = (F.col("ok_runs") > 0) & (F.col("usable") == 0)
+    return totals.select("url", url_kind(F.col("url"), site)["kind"].alias("kind"), *counts, lost.alias("lost"))
+
+
 # -- the same results as SQL statements --------------------------------------------------
 # The same results stated in plain SQL (DuckDB dialect) over the raw tables, used by the
 # tests to check the Spark plans above, which are shaped for scale rather than clarity.

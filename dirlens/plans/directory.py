@@ -20,7 +20,7 @@ from dirlens.operators import details as D
 from dirlens.operators import taxonomy as T
 from dirlens.session import ensure_checkpoint_dir
 from dirlens.site import DEFAULT_SITE, SiteProfile
-from dirlens.sources.captures import scan_pages
+from dirlens.sources.captures import scan_pages, usable_captures
 from dirlens.sources.pages import parse_pages
 
 PAGE_META = ["page_id", "url", "kind", "slug", "page_num", "fetched_at", "final_url", "status"]
@@ -87,6 +87,15 @@ def page_facts(
     return facts
 
 
+def capture_facts(
+    captures: DataFrame, kinds: tuple[str, ...], detail_fields: list[str] | None = None, site: SiteProfile = DEFAULT_SITE
+) -> DataFrame:
+    """Facts of every usable capture of the given kinds, superseded ones included."""
+    ensure_checkpoint_dir(captures.sparkSession)
+    pages = usable_captures(captures, site, list(kinds)).select(*PAGE_META, "html")
+    return facts_of(parse_pages(pages), site, detail_fields, "detail" in kinds).checkpoint(eager=True)
+
+
 @dataclass
 class Directory:
     """Lazily derived tables of one directory job over ``facts``.
@@ -159,6 +168,10 @@ class Directory:
         detail = self.facts.filter(F.col("kind") == "detail")
         return detail.select("url", "detail.*")
 
+    def matched(self) -> DataFrame:
+        """Listings with just the detail fields that were parsed, as the pages state them."""
+        return self.deduped().join(self.details(), "url", "left")
+
     def enriched(self, enabled: bool = True) -> DataFrame:
         return K.enrich_catalog(self.deduped(), self.details() if enabled else None, enabled)
 

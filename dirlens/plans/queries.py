@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from dirlens.operators import analysis as A
 from dirlens.operators import catalog as K
+from dirlens.operators import comparisons as M
+from dirlens.operators import history as H
 from dirlens.operators import runs as R
 from dirlens.operators import taxonomy as T
 from dirlens.operators.cards import CARD_FIELDS, LISTING_COLUMNS, card_urls
 from dirlens.plans import jobs as J
-from dirlens.plans.directory import ALL_KINDS, LISTING_KINDS, PAGE_META, Directory, directory, parsed_pages
+from dirlens.plans.directory import ALL_KINDS, LISTING_KINDS, PAGE_META, Directory, capture_facts, directory, parsed_pages
 from dirlens.session import work_dir
+from dirlens.site import DEFAULT_SITE, SiteProfile
 from dirlens.sources import sinks
 from dirlens.sources.captures import read_captures, read_table
 from dirlens.sources.captures import scan_pages as _scan_pages
@@ -321,14 +324,38 @@ def write_catalog_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_catalog_json(spark, path)
 
 
-def catalog_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def catalog_batch_job(
+    spark: SparkSession, tables_dir: str, site: SiteProfile = DEFAULT_SITE, max_pages: int | None = None
+) -> DataFrame:
     """The whole directory job: captures in; the enriched catalog out as CSV and JSON Lines."""
-    return J.catalog_batch_job(read_captures(spark, tables_dir), work_dir(spark, "catalog"))
+    return J.catalog_batch_job(read_captures(spark, tables_dir), work_dir(spark, "catalog"), site, max_pages)
 
 
-def listing_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def listing_catalog_job(
+    spark: SparkSession, tables_dir: str, site: SiteProfile = DEFAULT_SITE, max_pages: int | None = None
+) -> DataFrame:
     """The directory job with detail pages switched off: the 12 listing fields of every tool."""
-    return J.listing_catalog_job(read_captures(spark, tables_dir), work_dir(spark, "listing-catalog"))
+    return J.listing_catalog_job(read_captures(spark, tables_dir), work_dir(spark, "listing-catalog"), site, max_pages)
+
+
+def catalog_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalog as related tables: tools, and every item of their lists and maps."""
+    return J.catalog_tables_job(read_captures(spark, tables_dir), work_dir(spark, "catalog-tables"))
+
+
+def recrawl_refresh_job(spark: SparkSession, tables_dir: str, cut: str | None = None) -> DataFrame:
+    """Takes captures before and from ``cut`` into the clean page table in turn, then builds the catalog from it.
+
+    ``cut`` is a timestamp, by default 30 days before the newest capture.
+    """
+    captures = read_captures(spark, tables_dir)
+    fetched = F.col("fetched_at").cast("timestamp_ntz")
+    at = F.lit(cut).cast("timestamp_ntz")
+    if cut is None:
+        newest = captures.agg(F.max(fetched)).first()[0]
+        at = F.lit(newest).cast("timestamp_ntz") - F.make_dt_interval(days=F.lit(30))
+    earlier = F.coalesce(fetched < at, F.lit(False))
+    return J.recrawl_refresh_job([captures.filter(earlier), captures.filter(~earlier)], work_dir(spark, "recrawl"))
 
 
 def catalog_merge_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -416,6 +443,31 @@ def rating_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.rating_disagreement(_dir(spark, tables_dir).typed())
 
 
+def price_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tool's cheapest price per month beside the median of its category."""
+    return M.price_comparison(_dir(spark, tables_dir, detail_fields=["prices_found"]).matched())
+
+
+def rating_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories compared on the scored rating dimensions, with the best tool of each."""
+    return M.rating_profile(_dir(spark, tables_dir, detail_fields=["rating_dimensions"]).matched())
+
+
+def product_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog entries that show the same product under several tool URLs."""
+    return M.product_groups(_dir(spark, tables_dir, detail_fields=["official_url"]).matched())
+
+
+def field_fill_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Week by week, how often each field could be read, to notice changed site markup."""
+    return H.field_fill_rates(capture_facts(read_captures(spark, tables_dir), ("listing", "detail")))
+
+
+def tool_page_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each tool's rating, review count and prices changed over all captures of its page."""
+    return H.tool_page_history(capture_facts(read_captures(spark, tables_dir), ("detail",), H.HISTORY_FIELDS))
+
+
 # -- run analytics --------------------------------------------------------------------------
 
 
@@ -454,4 +506,16 @@ def open_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.open_tasks(read_table(spark, tables_dir, "run_events"))
 
 
+def task_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each finished crawl task took, ranked within its run and phase."""
+    return R.task_durations(read_table(spark, tables_dir, "run_events"))
+
+
+def fetch_capture_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fetch log checked against stored captures; writes the lost URLs for the next crawl."""
+    return J.fetch_audit_job(
+        read_table(spark, tables_dir, "fetch_log"), read_captures(spark, tables_dir), work_dir(spark, "fetch-audit")
+    )
+
+
 __all__ = [name for name in dir() if not name.startswith("_")] + ["LISTING_COLUMNS"]

@@ -98,9 +98,9 @@ def latest_capture_ids(captures: DataFrame, site: SiteProfile = DEFAULT_SITE) ->
     ).select("page_id")
 
 
-def usable_captures(captures: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
-    """Every usable capture once (superseded ones too), classified: no status 404, no null html."""
-    rows = classify(captures.filter(_usable(captures)).select(*CAPTURE_COLUMNS), site)
+def usable_captures(captures: DataFrame, site: SiteProfile, kinds: list[str]) -> DataFrame:
+    """Every usable capture of the given kinds once, superseded ones too: no status 404, no null html."""
+    rows = classify(captures.filter(_usable(captures)).select(*CAPTURE_COLUMNS), site).filter(F.col("kind").isin(kinds))
     return rows.repartition(partitions_for(captures), "page_id").dropDuplicates(["page_id"])
 
 

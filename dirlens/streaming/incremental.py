@@ -188,7 +188,7 @@ class CatalogPublisher:
     versions that are already published alone and adds the missing ones.
     """
 
-    STAGES = (("pages", LISTING_KINDS), ("details", ("detail",)))
+    STAGES = (LISTING_KINDS, ("detail",))
 
     def __init__(self, out_dir: str, site: SiteProfile = DEFAULT_SITE):
         self.out_dir = out_dir
@@ -196,7 +196,7 @@ class CatalogPublisher:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        for number, (_, kinds) in enumerate(self.STAGES):
+        for number, kinds in enumerate(self.STAGES):
             version = f"v{batch_id:012d}-{number}"
             if sinks.is_published(spark, f"{self.out_dir}/catalog", version):
                 continue
