@@ -398,9 +398,17 @@ def approx_tools_per_category(spark: SparkSession, tables_dir: str) -> DataFrame
     return A.approx_tools_per_category(_dir(spark, tables_dir, LISTING_KINDS).kept_listings())
 
 
+def _ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog tools with both ratings as numbers, parsing no other detail field."""
+    tools = _dir(spark, tables_dir, detail_fields=["overall_rating"]).matched()
+    page = F.col("overall_rating")
+    overall = F.when(page.isNotNull(), F.coalesce(F.nullif(page, F.lit("")), F.col("rating")))
+    return tools.select("url", "name", "category", F.col("rating").try_cast("double").alias("rating"), overall.try_cast("double").alias("overall_rating"))
+
+
 def approx_rating_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated median and 90th percentile of tool ratings per category."""
-    return A.approx_rating_quantiles(_dir(spark, tables_dir).typed())
+    return A.approx_rating_quantiles(_ratings(spark, tables_dir))
 
 
 def cross_listed_tools(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -411,7 +419,7 @@ def cross_listed_tools(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detail_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category, how many catalog tools got their detail fields and how many did not."""
-    return A.detail_coverage(_dir(spark, tables_dir).enriched())
+    return A.detail_coverage(_dir(spark, tables_dir, detail_fields=["verified"]).matched())
 
 
 def reachable_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -440,7 +448,7 @@ def capture_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rating_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog tools whose listing-card rating disagrees with their detail page's rating."""
-    return A.rating_disagreement(_dir(spark, tables_dir).typed())
+    return A.rating_disagreement(_ratings(spark, tables_dir))
 
 
 def price_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
