@@ -21,10 +21,12 @@ from dirlens.session import work_dir
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose text has no language: null, or without a letter.
 
-    Profiles come from the documents that state a language.
+    Profiles come from the documents that state a language. Texts with a letter stay even if
+    they are identified as ``und``: without any profile, or where documents state that.
     """
     profiles = language_id.learn_profiles(docs)
-    return _apart(docs, lambda inner: language_id.identify_languages(inner, profiles).where("lang_pred <> 'und'"))
+    has_language = (F.col("lang_pred") != "und") | F.col("text").rlike(r"\p{L}")
+    return _apart(docs, lambda inner: language_id.identify_languages(inner, profiles).where(has_language))
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
