@@ -55,13 +55,19 @@ class Network:
 
     def score(self, data: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each text: maxima of each chunk, averaged over all chunks."""
-        found = np.append(symbols(data, rows), np.zeros(WIDTH - 1, np.int16))
+        # Zeros behind each text, so that no filter sees the next one; their own sums don't count.
+        behind = WIDTH - 1
+        moved = rows + behind * np.arange(len(rows))
+        begins, ends = moved[:-1], moved[1:] - behind
+        found = np.zeros(moved[-1], np.int16)
+        found[spread(begins, ends - begins)] = symbols(data, rows)
         sums = self.responses(found)
+        sums[spread(ends[:-1], np.full(len(ends) - 1, behind))] = -np.inf
         # Maxima of half chunks first; a chunk is two of them.
         halves = np.maximum(1, -(-np.diff(rows) // STEP))
-        starts = np.repeat(rows[:-1], halves) + STEP * spread(np.zeros(len(halves), np.int64), halves)
+        starts = np.repeat(begins, halves) + STEP * spread(np.zeros(len(halves), np.int64), halves)
         pooled = np.zeros((len(starts), FILTERS), np.float32)
-        real = starts < np.repeat(rows[1:], halves)
+        real = starts < np.repeat(ends, halves)
         if real.any():
             pooled[real] = np.maximum.reduceat(sums, starts[real], axis=0)
         pooled[real] = np.maximum(0, pooled[real] + self.offsets)
@@ -73,7 +79,7 @@ class Network:
         firsts = np.cumsum(halves) - halves
         joined[~used] = 0
         means = np.add.reduceat(joined, firsts, axis=0) / np.add.reduceat(used, firsts, dtype=np.int64)[:, None]
-        return 1 / (1 + np.exp(-(means @ self.weights + self.bias)))
+        return 1 / (1 + np.exp(-((means * self.weights).sum(axis=1) + self.bias)))
 
 
 def train(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 12, batch: int = 64, seed: int = 7) -> Network:

@@ -9,12 +9,13 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from dirlens.llm import decontaminate, fingerprints, fm_index, language_id, prefix_counts, quality, simhash, slot_shards, substrings, token_codec, token_files
-from dirlens.llm.columns import BETWEEN_SPACES, remove_words
+from dirlens.llm.columns import BETWEEN_SPACES, remove_words, utf8
 from dirlens.llm.tokens import library_tokenizer, rank_encoding, read_file
 
 VOCABULARY = [f"w{i}" for i in range(40)]
@@ -263,6 +264,17 @@ def test_quality_network_learns_from_labels(spark, docs, none):
     assert quality.score_quality(none, quality.learn_quality(none, labels)).count() == 0
 
 
+def test_a_texts_score_does_not_depend_on_its_neighbours():
+    """Filters and texts are random, made up for the test."""
+    draw = np.random.default_rng(3)
+    shape = (quality.WIDTH, quality.SYMBOLS, quality.FILTERS)
+    network = quality.Network(draw.normal(size=shape).astype(np.float32), np.zeros(quality.FILTERS, np.float32), draw.normal(size=quality.FILTERS).astype(np.float32), 0.0)
+    texts = ["", "a", "b c", "", *(" ".join(words_of(i, i * 3)) for i in range(60)), "x" * 128, "y" * 256, "", ""]
+    together = network.score(*utf8(pa.array(texts)))
+    assert together.tolist() == [network.score(*utf8(pa.array([t])))[0] for t in texts]
+    assert together[::-1].tolist() == network.score(*utf8(pa.array(texts[::-1]))).tolist()
+
+
 def test_token_counts_hold_at_every_prefix(docs, none, vocabulary):
     library = library_tokenizer(read_file(vocabulary))
     count = lambda text: len(library.encode(text, add_special_tokens=False).ids)
