@@ -13,8 +13,10 @@ from dirlens.llm.columns import BETWEEN_SPACES, Words, add_columns, spread, utf8
 
 #: Learned filters, the bytes that each one sees, the bytes of a chunk and the step from chunk to chunk.
 FILTERS, WIDTH, CHUNK, STEP = 12, 4, 256, 128
-#: Labelled documents used for learning, and chunks of each that are, evenly spaced in its text.
-SAMPLE_ROWS, SAMPLE_CHUNKS = 4000, 48
+#: Labelled documents used for learning, and text bytes from which on no more are taken.
+SAMPLE_ROWS, SAMPLE_BYTES = 4000, 32 << 20
+#: Chunks whose filter sums are held at once in learning.
+BLOCK = 2048
 #: Inputs: a byte, once more for bytes of a word that repeats the one before it.
 SYMBOLS = 512
 
@@ -30,10 +32,13 @@ def symbols(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return out
 
 
-def chunks(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts of overlapping chunks that cover every text, and how many each text has (one at least)."""
-    counts = np.maximum(1, -(-(np.diff(rows) - CHUNK) // STEP) + 1)
-    return np.repeat(rows[:-1], counts) + STEP * spread(np.zeros(len(counts), np.int64), counts), counts
+def chunks(text: str) -> np.ndarray:
+    """Overlapping chunks that cover the text (one at least), each with the WIDTH - 1 symbols behind it."""
+    data, rows = utf8(pa.array([text], pa.string()))
+    count = max(1, -(-(len(data) - CHUNK) // STEP) + 1)
+    found = np.zeros(STEP * (count - 1) + CHUNK + WIDTH - 1, np.int16)
+    found[: len(data)] = symbols(data, rows)
+    return np.lib.stride_tricks.sliding_window_view(found, CHUNK + WIDTH - 1)[::STEP]
 
 
 @dataclass
@@ -82,6 +87,15 @@ class Network:
         return 1 / (1 + np.exp(-((means * self.weights).sum(axis=1) + self.bias)))
 
 
+def strongest(filters: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where in each chunk each filter's sum is largest, and that sum."""
+    total = filters[0].take(x[:, :CHUNK], axis=0)
+    for k in range(1, WIDTH):
+        total += filters[k].take(x[:, k : k + CHUNK], axis=0)
+    best = total.argmax(axis=1)
+    return best, np.take_along_axis(total, best[:, None], 1)[:, 0]
+
+
 def train(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 12, batch: int = 64, seed: int = 7) -> Network:
     """Fit the network by Adam on chunks of symbols: ``texts[i]`` is (chunks, CHUNK + WIDTH - 1)."""
     random = np.random.default_rng(seed)
@@ -99,11 +113,8 @@ def train(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 12, batch:
             counts = np.array([len(texts[i]) for i in rows])
             x = np.concatenate([texts[i] for i in rows])
             firsts, of = np.cumsum(counts) - counts, np.repeat(np.arange(len(rows)), counts)
-            total = values[0][0].take(x[:, :CHUNK], axis=0)
-            for k in range(1, WIDTH):
-                total += values[0][k].take(x[:, k : k + CHUNK], axis=0)
-            best = total.argmax(axis=1)
-            top = np.take_along_axis(total, best[:, None], 1)[:, 0] + values[1]
+            found = [strongest(values[0], x[i : i + BLOCK]) for i in range(0, len(x), BLOCK)]
+            best, top = np.concatenate([b for b, _ in found]), np.concatenate([t for _, t in found]) + values[1]
             active = np.maximum(top, 0)
             means = np.add.reduceat(active, firsts, axis=0) / counts[:, None]
             error = (1 / (1 + np.exp(-(means @ values[2] + values[3]))) - labels[rows]) / len(rows)
@@ -123,32 +134,21 @@ def train(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 12, batch:
 def learn_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Network:
     """Fit a network to ``labels`` (doc_id, quality) of at most ``sample_rows`` documents.
 
-    The sample is drawn by a hash of doc_id, and at most ``SAMPLE_CHUNKS`` evenly spaced
-    chunks of each text are used. Null labels, ids and texts are left out. Without two
-    different labels every text gets the same score.
+    The sample is drawn by a hash of doc_id, and every text in it is used whole. Once the texts
+    have ``SAMPLE_BYTES``, only the first one of a label not seen yet is added. Null labels, ids
+    and texts are left out. Without two different labels every text gets the same score.
     """
     known = labels.where("doc_id is not null and quality is not null").select("doc_id", "quality").distinct()
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_rows)
     rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id")
 
-    def make():
-        def work(batch: pa.RecordBatch) -> list[pa.Array]:
-            data, ends = utf8(batch.column("text"))
-            found = np.append(symbols(data, ends), np.zeros(CHUNK + WIDTH, np.int16))
-            starts, counts = chunks(ends)
-            out, at = [], 0
-            for count, end in zip(counts, ends[1:], strict=True):
-                own = starts[at : at + count][np.unique(np.linspace(0, count - 1, min(count, SAMPLE_CHUNKS)).astype(int))]
-                places = own[:, None] + np.arange(CHUNK + WIDTH - 1)
-                out.append(np.where(places < end, found[np.minimum(places, len(found) - 1)], 0).astype("<i2").tobytes())
-                at += count
-            return [pa.array(out, pa.binary())]
-
-        return work
-
-    sample = add_columns(rows, "chunks binary", make, keep=["doc_id", "quality"]).orderBy("doc_id", "quality", "chunks").collect()
-    texts = [np.frombuffer(r["chunks"], "<i2").reshape(-1, CHUNK + WIDTH - 1) for r in sample]
-    return train(texts, np.array([r["quality"] for r in sample], np.float32))
+    texts, found, size = [], [], 0
+    for row in rows.orderBy(F.xxhash64("doc_id"), "doc_id", "quality", "text").toLocalIterator():
+        if size < SAMPLE_BYTES or row["quality"] not in found:
+            texts.append(chunks(row["text"]))
+            found.append(row["quality"])
+            size += len(row["text"].encode())
+    return train(texts, np.array(found, np.float32))
 
 
 def score_quality(

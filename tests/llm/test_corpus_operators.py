@@ -264,6 +264,20 @@ def test_quality_network_learns_from_labels(spark, docs, none):
     assert quality.score_quality(none, quality.learn_quality(none, labels)).count() == 0
 
 
+def test_quality_is_learned_from_all_of_a_long_text(spark, monkeypatch):
+    """Texts made up for the test: a long one has one marked chunk, away from its ends."""
+    marked = "plain " * 3000 + "%%%% " + "plain " * 3000
+    made = spark.createDataFrame([(1, marked, 1), (2, "plain " * 6000, 0), (3, None, 1)], "doc_id long, text string, quality int")
+    seen = []
+    monkeypatch.setattr(quality, "train", lambda texts, labels: seen.append((texts, labels.tolist())))
+    for limit in (quality.SAMPLE_BYTES, 1):
+        monkeypatch.setattr(quality, "SAMPLE_BYTES", limit)
+        quality.learn_quality(made.select("doc_id", "text"), made.select("doc_id", "quality"))
+        texts = dict(zip(seen[-1][1], seen[-1][0], strict=True))
+        whole = {label: np.append(x[:-1, : quality.STEP].ravel(), x[-1]) % 256 for label, x in texts.items()}
+        assert {label: bytes(x.astype(np.uint8)).rstrip(b"\0").decode() for label, x in whole.items()} == {1: marked, 0: "plain " * 6000}
+
+
 def test_a_texts_score_does_not_depend_on_its_neighbours():
     """Filters and texts are random, made up for the test."""
     draw = np.random.default_rng(3)
