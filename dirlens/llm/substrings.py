@@ -84,31 +84,51 @@ def window_keys(words: Words, hashes: np.ndarray, frequent: np.ndarray | None =
     return starts, least[starts]
 
 
-def frequent_classes(docs: DataFrame) -> tuple[np.ndarray, int]:
+def runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and sizes of the runs of one repeated word that hold a window."""
+    new = np.ones(len(words), bool)
+    new[1:] = words.ids[1:] != words.ids[:-1]
+    new[words.first[words.first < len(words)]] = True
+    starts = np.flatnonzero(new)
+    sizes = np.diff(np.append(starts, len(words)))
+    return starts[sizes >= WINDOW], sizes[sizes >= WINDOW]
+
+
+def frequent_classes(docs: DataFrame) -> tuple[np.ndarray, int, dict[int, int]]:
     """Marks the classes of grams that would fill a good part of a shard; also the number of shards.
 
-    Every text is counted. Each piece reports classes that it has often, so that a class
-    frequent in all of the corpus is seen; the marks decide where passages go, not the result.
+    Every text (place, text) is counted. Each piece reports classes that it has often, so that a
+    class frequent in all of the corpus is seen; the marks decide where passages go, not the
+    result. Last come the words, by hash, whose runs are as frequent, with the first place of one.
     """
 
     def make():
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             words = Words(*utf8(batch.column("text")), BETWEEN_SPACES)
-            counts = np.bincount((window_keys(words, word_hashes(words))[1] >> np.uint64(43)).astype(np.int64), minlength=CLASSES)
+            hashes = word_hashes(words)
+            counts = np.bincount((window_keys(words, hashes)[1] >> np.uint64(43)).astype(np.int64), minlength=CLASSES)
             often = np.flatnonzero(counts > max(16, len(words) // 20_000))
-            return pa.RecordBatch.from_arrays(
-                [pa.array(np.append(often, -1).astype(np.int32)), pa.array(np.append(counts[often], len(words)))], names=["class", "n"]
-            )
+            starts, sizes = runs(words)
+            repeated_words, of = np.unique(hashes[starts].view(np.int64), return_inverse=True)
+            lowest = np.full(len(repeated_words), np.iinfo(np.int64).max)
+            np.minimum.at(lowest, of, batch.column("place").to_numpy()[np.searchsorted(words.first, starts, side="right") - 1])
+            in_runs = np.bincount(of, sizes, len(repeated_words)).astype(np.int64)
+            none = np.zeros(len(often) + 1, np.int64)
+            return pa.RecordBatch.from_arrays([
+                pa.array(np.concatenate([often, [-1], np.full(len(lowest), -2)]).astype(np.int32)), pa.array(np.append(none, repeated_words)),
+                pa.array(np.append(none, lowest)), pa.array(np.concatenate([counts[often], [len(words)], in_runs])),
+            ], names=["class", "word", "place", "n"])
 
         return work
 
-    counted = map_pieces(docs.select("text"), "class int, n long", make, piece_bytes=PACKED_BYTES)
-    totals = counted.groupBy("class").agg(F.sum("n").alias("n")).where(F.col("n") > SHARD_WORDS // 64).collect()
-    total = sum(r["n"] for r in totals if r["class"] < 0)
+    counted = map_pieces(docs, "class int, word long, place long, n long", make, piece_bytes=PACKED_BYTES)
+    summed = counted.groupBy("class", "word").agg(F.sum("n").alias("n"), F.min("place").alias("place"))
+    totals = summed.where(F.col("n") > SHARD_WORDS // 64).collect()
+    total = sum(r["n"] for r in totals if r["class"] == -1)
     marks = np.zeros(CLASSES, bool)
     marks[[r["class"] for r in totals if r["class"] >= 0 and r["n"] > 8 * total // CLASSES]] = True
     shards = max(docs.sparkSession.sparkContext.defaultParallelism, round(total * COPIES / (PARTS * SHARD_WORDS)))
-    return marks, shards
+    return marks, shards, {r["word"]: r["place"] for r in totals if r["class"] == -2}
 
 
 def squeeze(values: np.ndarray, kind: str) -> bytes:
@@ -122,16 +142,26 @@ def unsqueeze(data: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind)[:, 0].astype(np.int64)
 
 
-def pack(batch: pa.RecordBatch, frequent: np.ndarray, shards: int) -> pa.RecordBatch:
+def pack(batch: pa.RecordBatch, frequent: np.ndarray, shards: int, first_runs: dict[int, int]) -> pa.RecordBatch:
     """The stretches of a piece of documents (place, crc, text), packed for each shard.
 
     Of equal stretches in the piece only the first document's go on; the others are known to
-    repeat, and that is passed on as it is.
+    repeat, and that is passed on as it is. So are runs of the words in ``first_runs``, whose
+    windows are all the same: they repeat in all documents behind the one given there.
     """
     words = Words(*utf8(batch.column("text")), BETWEEN_SPACES)
     ids, crcs = batch.column("place").to_numpy(), batch.column("crc").to_numpy()
     hashes = word_hashes(words)
     at, keys = window_keys(words, hashes, frequent)
+    run_starts, run_sizes = runs(words)
+    run_words = hashes[run_starts].view(np.int64).tolist()
+    listed = np.array([w in first_runs for w in run_words], bool)
+    run_starts, run_sizes = run_starts[listed], run_sizes[listed]
+    run_firsts = np.array([first_runs[w] for w in run_words if w in first_runs], np.int64)
+    if len(run_starts):
+        others = np.ones(len(words), bool)
+        others[spread(run_starts, run_sizes - WINDOW + 1)] = False
+        at, keys = at[others[at]], keys[others[at]]
     new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (at[1:] != at[:-1] + 1)]) if len(at) else np.zeros(0, bool)
     heads = np.flatnonzero(new)
     starts, sizes = at[heads], np.diff(np.append(heads, len(at))) + WINDOW - 1
@@ -149,6 +179,11 @@ def pack(batch: pa.RecordBatch, frequent: np.ndarray, shards: int) -> pa.RecordB
     lowest = ids[doc][order][np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
     repeats = np.zeros(len(order), bool)
     repeats[order] = ids[doc][order] > lowest
+    run_docs = np.searchsorted(words.first, run_starts, side="right") - 1
+    again = ids[run_docs] > run_firsts
+    starts, sizes, doc = np.append(starts, run_starts[again]), np.append(sizes, run_sizes[again]), np.append(doc, run_docs[again])
+    repeats = np.append(repeats, np.ones(int(again.sum()), bool))
+    part = np.append(part, np.zeros(int(again.sum()), np.int64))
 
     places = starts - words.first[doc]
     spelled = words.distinct.to_pylist()
@@ -180,7 +215,7 @@ def pack(batch: pa.RecordBatch, frequent: np.ndarray, shards: int) -> pa.RecordB
         add(k, sent[bounds[k] : bounds[k + 1]], False)
     for some in np.array_split(np.flatnonzero(repeats), max(1, min(shards, int(repeats.sum()) // 4096))):
         if len(some):
-            add(int(content[some[0]] % np.uint64(shards)), some, True)
+            add((int(ids[doc[some[0]]]) + int(crcs[doc[some[0]]])) % shards, some, True)
     return pa.RecordBatch.from_pylist(out, schema=PACKED_ARROW)
 
 
@@ -320,9 +355,9 @@ def mark_repeats(docs: DataFrame) -> DataFrame:
     ship_package(spark)
     largest = F.lit(2**63 - 1)
     place, crc = F.coalesce(F.col("doc_id").cast("long"), largest), F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
-    frequent, shards = frequent_classes(docs)
+    frequent, shards, first_runs = frequent_classes(docs.select(place.alias("place"), "text"))
     packed = map_pieces(
-        docs.select(place.alias("place"), crc.alias("crc"), "text"), PACKED, lambda: lambda batch: pack(batch, frequent, shards),
+        docs.select(place.alias("place"), crc.alias("crc"), "text"), PACKED, lambda: lambda batch: pack(batch, frequent, shards, first_runs),
         piece_bytes=PACKED_BYTES,
     )
     found = packed.groupBy("shard").applyInArrow(search_shard, "place long, crc long, spans array<int>")

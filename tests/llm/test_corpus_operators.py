@@ -201,25 +201,45 @@ def test_links_of_large_buckets_and_long_chains(spark, monkeypatch):
     assert {r["component"] for r in parts.collect()} == {0} and parts.count() == 60
 
 
-def test_repeated_passages_equal_a_search_at_every_word(docs, none):
+def plain_repeats(rows: list[tuple]) -> list[tuple]:
     split = lambda text: (text or "").encode().split()
     first: dict[tuple, int] = {}
     place = lambda doc_id: 2**63 - 1 if doc_id is None else doc_id
-    for doc_id, text, *_ in rows():
+    for doc_id, text, *_ in rows:
         own = split(text)
         for i in range(len(own) - 12):
             window = tuple(own[i : i + 13])
             first[window] = min(first.get(window, 2**63), place(doc_id))
     expected = []
-    for doc_id, text, *_ in rows():
+    for doc_id, text, *_ in rows:
         own = split(text)
         gone = sorted({i + k for i in range(len(own) - 12) if first[tuple(own[i : i + 13])] < place(doc_id) for k in range(13)})
         expected.append((doc_id, len(own), gone, hashlib.sha256(b" ".join(w for i, w in enumerate(own) if i not in set(gone))).hexdigest()))
+    return expected
+
+
+def test_repeated_passages_equal_a_search_at_every_word(docs, none):
+    expected = plain_repeats(rows())
     marked = substrings.mark_repeats(docs)
     same(substrings.kept_digests(marked).select("doc_id", "n_words", "removed_words", "kept_sha256"), expected)
     assert sum(len(e[2]) for e in expected) > 100 and substrings.mark_repeats(none).count() == 0
 
 
+def test_runs_of_one_word_are_found_without_meeting_in_one_shard(spark, monkeypatch):
+    """Texts made up for the test: each has a run of the same word, of its own length."""
+    texts = [(i, " ".join([*words_of(i, i % 7), *["0"] * (12 + i), *words_of(i + 100, i % 5), *["1"] * (i % 30)])) for i in range(80, 0, -1)]
+    texts += [(None, "0 " * 40), (None, "1 " * 14), (2, "0 " * 50), (1, "0 " * 12), (81, "2 " * 30)]
+    made, frames, map_pieces = spark.createDataFrame(texts, "doc_id long, text string"), [], substrings.map_pieces
+    monkeypatch.setattr(substrings, "SHARD_WORDS", 640)
+    monkeypatch.setattr(substrings, "map_pieces", lambda *a, **k: frames.append(map_pieces(*a, **k)) or frames[-1])
+    found = substrings.kept_digests(substrings.mark_repeats(made))
+    same(found.select("doc_id", "n_words", "removed_words", "kept_sha256"), plain_repeats(texts))
+    sent: dict[int, int] = {}
+    for row in frames[-1].where("length(known) = 0").collect():
+        sent[row["shard"]] = sent.get(row["shard"], 0) + int(substrings.unsqueeze(row["sizes"], "<u4").sum())
+    assert max(sent.values()) < sum(t.split().count("0") for _, t in texts) // 4
+
+
 def test_removing_words_leaves_the_rest_as_it_was(spark):
     made = spark.createDataFrame([("a  b\nc d", [1, 2]), ("a b", [0, 1]), (None, None), ("x y", [])], "text string, places array<int>")
     same(remove_words(made, "places", BETWEEN_SPACES).select("text"), [("a   d",), ("",), (None,), ("x y",)])
