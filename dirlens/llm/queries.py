@@ -7,12 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dirlens.llm import decontaminate, fingerprints, language_id, prefix_counts, quality, simhash, slot_shards, substrings, token_codec, token_files
+from dirlens.llm import (
+    decontaminate, divergence, exact_search, fingerprints, language_id, prefix_counts, quality, simhash, slot_shards, substrings,
+    token_codec, token_files, token_links,
+)
 from dirlens.session import work_dir
 
 #: Tokenizer files, in the folder that the environment variable TOKENIZER_DIR names.
 LIBRARY_VOCABULARY = "byte_bpe_50k.json"
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -96,3 +100,21 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     marked = substrings.mark_repeats(table(spark, folder, "documents").select("doc_id", "text"))
     found = substrings.kept_digests(marked)
     return found.select("doc_id", "n_words", F.size("removed_words").cast("long").alias("n_removed"), "kept_sha256")
+
+
+def document_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ from each other, and which terms set each source apart."""
+    return divergence.source_divergence(table(spark, folder, "documents"))
+
+
+def document_token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Align the tokens of two vocabularies in every document and rate their links by how common they are."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = token_links.link_tokens(docs, tokenizer_file(LIBRARY_VOCABULARY), tokenizer_file(PIECE_MODEL), keep=["doc_id"], digests=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest of all vectors for every hundredth vec_id, by exact inner products."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return exact_search.nearest_vectors(vectors.where("vec_id % 100 = 0"), vectors)

@@ -24,12 +24,14 @@ def read_file(path: str) -> bytes:
 
 
 @lru_cache(maxsize=4)
-def library_tokenizer(content: bytes):
+def library_tokenizer(content: bytes, plain: bool = False):
+    """``plain``: special strings in a text are ordinary text."""
     from tokenizers import Tokenizer
 
     made = Tokenizer.from_str(content.decode())
     made.no_truncation()
     made.no_padding()
+    made.encode_special_tokens = plain
     return made
 
 
@@ -94,19 +96,25 @@ class SegmentMemo:
         return out
 
 
-def library_ids(content: bytes) -> Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
-    """Encode texts with the tokenizers library: their ids, and where each text's ids start.
-
-    Special strings in a text are handled as the library does by default. Of the texts of one
-    call each distinct segment between safe places is encoded once, many in one string; the
-    bytes that each id stands for tell where a segment's ids end.
-    """
+def id_sizes(content: bytes) -> np.ndarray:
+    """How many bytes of text each id of a byte-level vocabulary stands for."""
     library = library_tokenizer(content)
     added = {i: len(t.content.encode()) for i, t in library.get_added_tokens_decoder().items()}
     vocabulary = library.get_vocab()
     sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
     for token, i in vocabulary.items():
         sizes[i] = added.get(i, len(token))  # a letter for each byte
+    return sizes
+
+
+def library_ids(content: bytes, plain: bool = False) -> Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """Encode texts with the tokenizers library: their ids, and where each text's ids start.
+
+    Special strings in a text are handled as the library does by default, or are ordinary text
+    if ``plain``. Of the texts of one call each distinct segment between safe places is encoded once, many in one string; the
+    bytes that each id stands for tell where a segment's ids end.
+    """
+    library, sizes = library_tokenizer(content, plain), id_sizes(content)
 
     def encode(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         found = safe_segments(data, rows)
