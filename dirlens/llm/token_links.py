@@ -20,7 +20,9 @@ from dirlens.llm.tokens import SegmentMemo, Segments, id_sizes, library_ids, rea
 from dirlens.session import ship_package, work_dir
 
 #: Text bytes that are aligned at once; their distinct links are counted once.
-ALIGNED_BYTES = 4 << 20
+ALIGNED_BYTES = 2 << 20
+#: Distinct segments whose pieces a task remembers.
+REMEMBERED = 50_000
 
 COUNTS = "n_a long, n_b long, n_groups long, n_links long"
 ALIGNED = f"{COUNTS}, groups string, piece long, links array<int>, pairs array<struct<a:int,b:int,n:long>>"
@@ -56,7 +58,7 @@ def piece_ids(content: bytes) -> Callable[[np.ndarray, np.ndarray], tuple[np.nda
         found = [i or [space] for i in model.encode([s[1:] for s in segments], num_threads=1)]
         return [(i, b"".join([known[x] for x in i]) == s.encode()) for i, s in zip(found, segments, strict=True)]
 
-    memo = SegmentMemo(compute)
+    memo = SegmentMemo(compute, REMEMBERED)
 
     def encode(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         cut = safe_places(data) & (data == 0x20)
@@ -141,7 +143,8 @@ def _align_texts(byte_vocabulary: bytes, piece_model: bytes, digests: bool) -> C
                     names=["kept", "n_a", "n_b", "n_groups", "n_links", "groups", "piece", "links", "pairs"],
                 )
                 piece += 1
-            release_memory()
+                a = b = links = groups = numbers = pairs = ids_a = ids_b = text = spaced = None
+                release_memory()
 
     return run
 

@@ -83,12 +83,12 @@ class Segments:
 class SegmentMemo:
     """What a function of a segment returned, for the segments a task meets again and again."""
 
-    def __init__(self, compute: Callable[[list[str]], list]):
-        self.compute, self.known = compute, {}
+    def __init__(self, compute: Callable[[list[str]], list], size: int = REMEMBERED):
+        self.compute, self.size, self.known = compute, size, {}
 
     def __call__(self, segments: list[str]) -> list:
         new = [s for s in segments if s not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
+        if len(self.known) + len(new) > self.size:
             self.known, new = {}, segments
         found = dict(zip(new, self.compute(new), strict=True)) if new else {}
         out = [found[s] if s in found else self.known[s] for s in segments]
