@@ -71,9 +71,10 @@ def save_map(slot_map: DataFrame, path: str) -> None:
 
 def load_map(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
     """A version of the map, or the newest."""
-    versions = spark.read.parquet(path)
+    # An empty map has no file to take the columns from.
+    versions = spark.read.schema("virtual_slot int, shard int, version int").parquet(path)
     if version is None:
-        version = versions.agg(F.max("version")).first()[0]
+        version = versions.agg(F.max("version")).first()[0] or 0
     return versions.where(F.col("version") == F.lit(version))
 
 

@@ -175,7 +175,7 @@ def pack(batch: pa.RecordBatch, frequent: np.ndarray, shards: int, first_runs: d
     content = (sums[starts + sizes] - sums[starts]) * powers[len(words) - starts] + sizes.astype(np.uint64)
     del powers, hashes, sums
     order = np.lexsort((ids[doc], content))
-    first = np.concatenate([[True], content[order][1:] != content[order][:-1]]) if len(order) else new[:0]
+    first = np.concatenate([[True], content[order][1:] != content[order][:-1]]) if len(order) else np.zeros(0, bool)
     lowest = ids[doc][order][np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
     repeats = np.zeros(len(order), bool)
     repeats[order] = ids[doc][order] > lowest
