@@ -202,10 +202,13 @@ def crawl_frontier(
     site: SiteProfile = DEFAULT_SITE,
 ) -> DataFrame:
     """URLs still to capture: page 1 of every slug, the page after every kept page that
-    added urls, and every listing's detail page; minus anything captured in any state."""
+    added urls, and every listing's detail page; minus anything captured in any state.
+
+    Only the slugs of ``categories`` are paged through."""
     root = f"{site.base_url}{site.category_marker}"
     firsts = categories.select(F.lit("listing").alias("kind"), F.concat(F.lit(root), F.col("slug")).alias("url"))
-    nexts = cutoff.filter(F.col("kept") & (F.col("new_urls") > 0)).select(
+    paged = cutoff.filter(F.col("kept") & (F.col("new_urls") > 0)).join(categories.select("slug"), "slug", "left_semi")
+    nexts = paged.select(
         F.lit("listing").alias("kind"),
         F.concat(F.lit(root), F.col("slug"), F.lit("?page="), (F.col("page_num") + 1).cast("string")).alias("url"),
     )

@@ -51,10 +51,12 @@ def facts_of(
         *PAGE_META,
         "text",
         "elements",
+        "parse_error",
         *[F.when(kind == "detail", c).alias(name) for name, c in (D.staged_inputs(text, elements, fields) if fields else {}).items()],
     )
     return staged.select(
         *PAGE_META,
+        "parse_error",
         F.when(kind == "index", T.link_array(text, elements, site)).alias("links"),
         F.when(kind == "listing", C.card_array(text, elements, C.CARD_FIELDS + C.FACT_FIELDS_EXTRA, site)).alias(
             "cards"
@@ -184,6 +186,10 @@ class Directory:
     def pages(self) -> DataFrame:
         return self.facts.select(*PAGE_META)
 
+    def unreadable_pages(self) -> DataFrame:
+        """Kept pages that couldn't be parsed, with the reason; they give no links, cards or details."""
+        return self.facts.filter(F.col("parse_error").isNotNull()).select(*PAGE_META, "parse_error")
+
 
 def directory(
     captures: DataFrame,

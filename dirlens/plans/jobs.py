@@ -9,10 +9,11 @@ from dirlens.operators import catalog as K
 from dirlens.operators import runs as R
 from dirlens.operators import taxonomy as T
 from dirlens.plans.directory import ALL_KINDS, LISTING_KINDS, Directory, directory
-from dirlens.session import ensure_checkpoint_dir
+from dirlens.session import ensure_checkpoint_dir, partitions_for
 from dirlens.site import DEFAULT_SITE, SiteProfile
 from dirlens.sources import sinks
 from dirlens.sources.captures import CAPTURE_COLUMNS, capture_intake
+from dirlens.sources.page_store import PageStore
 
 LISTING_EXPORT = ["position"] + K.LISTING_FIELDS
 
@@ -28,13 +29,14 @@ def catalog_batch_job(
 
     ``max_pages`` limits the listing pages read of each category. ``clean`` says that
     ``captures`` is a clean page table. Fails before writing anything when no category is
-    discovered.
+    discovered. Pages that can't be parsed go to ``unreadable_pages`` with the reason.
     """
     d = directory(captures, site, ALL_KINDS, max_pages, clean=clean)
     T.require_categories(d.categories())
     flat = d.flat()  # in position order, from a checkpoint
     sinks.write_catalog_csv(flat, f"{out_dir}/catalog_csv", ordered=True)
     sinks.write_catalog_json(flat, f"{out_dir}/catalog_json", ordered=True)
+    d.unreadable_pages().write.mode("overwrite").parquet(f"{out_dir}/unreadable_pages")
     return flat
 
 
@@ -108,22 +110,31 @@ def clean_pages(spark: SparkSession, intake_dir: str) -> DataFrame:
     return spark.read.parquet(f"{intake_dir}/captures/table=clean_pages")
 
 
+def _buckets_for(deliveries: list[DataFrame]) -> int:
+    """Buckets for a page store that grows to about the size of ``deliveries``."""
+    return min(4096, sum(map(partitions_for, deliveries)))
+
+
 def recrawl_refresh_job(deliveries: list[DataFrame], out_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
-    """Take deliveries of captures into the clean page table one by one, then build the catalog from it.
+    """Take deliveries of captures into a page store one by one, then build the catalog from the store's pages.
 
-    Each delivery is judged together with the clean pages so far, and the outcome written to
-    a folder of its own (``intake-0``, ``intake-1``, ...): the new clean page table, and in
-    quarantine what the delivery brought or displaced. So the last clean table holds the
-    latest usable capture of every page, however the captures were split or ordered.
+    The store in ``page_store`` holds the latest usable capture of every page, however the
+    captures were split or ordered, and in quarantine what each delivery brought besides.
     """
-    pages = None
-    for number, delivery in enumerate(deliveries):
-        rows = delivery.select(*CAPTURE_COLUMNS)
-        if pages is not None:
-            rows = rows.unionByName(pages.select(*CAPTURE_COLUMNS))
-        capture_intake_job(rows, f"{out_dir}/intake-{number}", site)
-        pages = clean_pages(delivery.sparkSession, f"{out_dir}/intake-{number}")
-    return catalog_batch_job(pages, out_dir, site, clean=True)
+    store = PageStore(deliveries[0].sparkSession, f"{out_dir}/page_store", site, _buckets_for(deliveries))
+    for delivery in deliveries:
+        store.deliver(delivery)
+    return catalog_batch_job(store.pages(), out_dir, site, clean=True)
+
+
+def page_store_job(captures: DataFrame, out_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
+    """Deliver captures to a page store week by week; returns which page captures each week set or replaced."""
+    week = F.date_trunc("week", F.col("fetched_at").cast("timestamp_ntz")).cast("date")
+    weeks = [r[0] for r in captures.select(week.alias("week")).distinct().orderBy("week").collect()]
+    store = PageStore(captures.sparkSession, f"{out_dir}/page_store", site, _buckets_for([captures]))
+    for day in weeks:
+        store.deliver(captures.filter(week == F.lit(day)), str(day))
+    return store.changes().select(F.col("delivery").cast("date").alias("week"), "page_id", "url", "previous_page_id")
 
 
 def fetch_audit_job(

@@ -312,7 +312,7 @@ def write_catalog_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the 28-column CSV export and returns it read back."""
     flat = _dir(spark, tables_dir).flat()
     path = f"{work_dir(spark, 'catalog-csv')}/catalog_csv"
-    sinks.write_catalog_csv(flat, path)
+    sinks.write_catalog_csv(flat, path, ordered=True)
     return sinks.read_catalog_csv(spark, path)
 
 
@@ -320,7 +320,7 @@ def write_catalog_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the JSON Lines export and returns it read back."""
     flat = _dir(spark, tables_dir).flat()
     path = f"{work_dir(spark, 'catalog-json')}/catalog_json"
-    sinks.write_catalog_json(flat, path)
+    sinks.write_catalog_json(flat, path, ordered=True)
     return sinks.read_catalog_json(spark, path)
 
 
@@ -358,6 +358,11 @@ def recrawl_refresh_job(spark: SparkSession, tables_dir: str, cut: str | None =
     return J.recrawl_refresh_job([captures.filter(earlier), captures.filter(~earlier)], work_dir(spark, "recrawl"))
 
 
+def page_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Takes captures into a versioned page store week by week and lists the pages that each week changed."""
+    return J.page_store_job(read_captures(spark, tables_dir), work_dir(spark, "page-store"))
+
+
 def catalog_merge_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upserts this crawl's listings into earlier exports and publishes the merge atomically."""
     return J.catalog_merge_upsert(

@@ -30,6 +30,7 @@ Browser behaviour reproduced on top of the standard library tokenizer:
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html import unescape
 from html.parser import HTMLParser
 from urllib.parse import quote, urljoin, urlsplit, urlunsplit
@@ -47,13 +48,13 @@ CLOSES_P = frozenset(
 )
 BUTTON_SCOPE = frozenset("applet caption html table td th marquee object template button".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# Special elements stop the search for an open <li>, <dd> or <dt> to close.
-SPECIAL = frozenset(
+# Elements that stop the search for an open <li>, <dd> or <dt> to close.
+STOPS_LIST_ITEM = frozenset(
     (
-        "address applet area article aside base basefont bgsound blockquote body br button caption "
-        "center col colgroup dd details dir div dl dt embed fieldset figcaption figure footer form "
+        "applet area article aside base basefont bgsound blockquote body br button caption "
+        "center col colgroup dd details dir dl dt embed fieldset figcaption figure footer form "
         "frame frameset h1 h2 h3 h4 h5 h6 head header hgroup hr html iframe img input keygen li link "
-        "listing main marquee menu meta nav noembed noframes noscript object ol p param plaintext pre "
+        "listing main marquee menu meta nav noembed noframes noscript object ol param plaintext pre "
         "script search section select source style summary table tbody td template textarea tfoot th "
         "thead title tr track ul wbr xmp"
     ).split()
@@ -123,6 +124,15 @@ BEFORE_BODY = frozenset(
 
 COMMENT_END = re.compile("--!?>")
 
+# Decimal character references too long for Python to read as a number.
+LONG_REFERENCE = re.compile(r"&#[0-9]{1000,}")
+
+
+def _short_reference(match: re.Match) -> str:
+    """The same character in few digits; a number beyond all characters stands for U+FFFD, as in a browser."""
+    digits = match[0][2:].lstrip("0") or "0"
+    return f"&#{digits}" if len(digits) < 10 else "&#65533"
+
 
 class _Builder(HTMLParser):
     CDATA_CONTENT_ELEMENTS = RAW_TEXT + ESCAPABLE_RAW_TEXT
@@ -131,6 +141,10 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.elements: list[list] = []  # [node_id, end_id, parent_id, prev_id, next_id, depth, tag, attrs, ts, te]
         self.stack: list[int] = []
+        # Where in the stack each tag is open, and where elements that stop the search for a list
+        # item are, so that no lookup walks through all open elements.
+        self.open_at: defaultdict[str, list[int]] = defaultdict(list)
+        self.stops_at: list[int] = []
         self.last_child: dict[int, int] = {}  # parent node_id (-1 for the document) -> last child
         self.chunks: list[bytes] = []
         self._text_len = 0  # bytes of UTF-8 page text so far
@@ -153,11 +167,17 @@ class _Builder(HTMLParser):
             [node_id, node_id, parent, prev, -1, len(self.stack), tag, seen, self._text_len, self._text_len]
         )
         if not void:
+            self.open_at[tag].append(len(self.stack))
+            if tag in STOPS_LIST_ITEM:
+                self.stops_at.append(len(self.stack))
             self.stack.append(node_id)
 
     def _close_top(self) -> None:
         node_id = self.stack.pop()
         el = self.elements[node_id]
+        self.open_at[el[6]].pop()
+        if el[6] in STOPS_LIST_ITEM:
+            self.stops_at.pop()
         el[1] = len(self.elements) - 1
         el[9] = self._text_len
 
@@ -165,14 +185,14 @@ class _Builder(HTMLParser):
         while len(self.stack) > index:
             self._close_top()
 
-    def _find_open(self, tag: str, boundary: frozenset[str] | None = None) -> int:
-        for i in range(len(self.stack) - 1, -1, -1):
-            name = self.elements[self.stack[i]][6]
-            if name == tag:
-                return i
-            if boundary is not None and name in boundary:
-                return -1
-        return -1
+    def _last_open(self, tag: str) -> int:
+        places = self.open_at.get(tag)
+        return places[-1] if places else -1
+
+    def _find_open(self, tag: str, boundary: frozenset[str] = frozenset()) -> int:
+        """Where in the stack the innermost ``tag`` is open; -1 if it isn't, or lies outside a ``boundary`` element."""
+        at = self._last_open(tag)
+        return -1 if any(self._last_open(b) > at for b in boundary) else at
 
     def _close_p(self) -> None:
         i = self._find_open("p", BUTTON_SCOPE)
@@ -180,13 +200,9 @@ class _Builder(HTMLParser):
             self._pop_through(i)
 
     def _close_list_item(self, names: tuple[str, ...]) -> None:
-        for i in range(len(self.stack) - 1, -1, -1):
-            name = self.elements[self.stack[i]][6]
-            if name in names:
-                self._pop_through(i)
-                return
-            if name in SPECIAL and name not in ("address", "div", "p"):
-                return
+        at = max(map(self._last_open, names))
+        if at >= 0 and at == self.stops_at[-1]:
+            self._pop_through(at)
 
     def _start_body(self, attrs: list[tuple[str, str | None]]) -> None:
         i = self._find_open("head")
@@ -315,11 +331,8 @@ def parse_raw(html: str | None, url: str | None, final_url: str | None = None):
     if html is None:
         return None, [], []
     builder = _Builder()
-    try:
-        builder.feed(normalize_newlines(html))
-        text, raw = builder.finish()
-    except Exception as error:
-        raise ValueError(f"the page at {url} can't be parsed") from error
+    builder.feed(LONG_REFERENCE.sub(_short_reference, normalize_newlines(html)))
+    text, raw = builder.finish()
     document_url = final_url or url
     base = document_url
     for el in raw:

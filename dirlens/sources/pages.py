@@ -7,6 +7,8 @@ column except ``html``. Each output row holds:
     text      binary: the page's text nodes concatenated in document order, as UTF-8
               (see ``html_tree``); ``ts``/``te`` of an element are byte offsets into it
     elements  array<struct> in document order; element i has node_id i
+    parse_error  why a page couldn't be parsed, else null; such a page has no text and no elements,
+              so that one page never ends a job
 
 Filter and project captures before calling it: Parquet pushdown does not reach through a
 Python stage, and parsing is the most expensive step of every job.
@@ -109,18 +111,24 @@ def _parse_batches(batches, keep: list[str]):
             if "final_url" in batch.schema.names
             else [None] * batch.num_rows
         )
-        texts, pages, size, start = [], [], 0, 0
+        texts, errors, pages, size, start = [], [], [], 0, 0
         for end, (html, url, final) in enumerate(zip(htmls, urls, finals), 1):
-            text, raw, abs_urls = parse_raw(html, url, final)
+            error = None
+            try:
+                text, raw, abs_urls = parse_raw(html, url, final)
+            except Exception as reason:
+                text, raw, abs_urls, error = b"", [], [], f"{type(reason).__name__}: {reason}"[:500]
             texts.append(text)
+            errors.append(error)
             pages.append((raw, abs_urls))
             size += len(html or "")
             if size >= OUTPUT_CHARS or end == batch.num_rows:
                 arrays = [batch.column(name).slice(start, end - start) for name in keep]
                 arrays.append(pa.array(texts, pa.binary()))
                 arrays.append(_element_lists(pages))
-                yield pa.RecordBatch.from_arrays(arrays, names=keep + ["text", "elements"])
-                texts, pages, size, start = [], [], 0, end
+                arrays.append(pa.array(errors, pa.string()))
+                yield pa.RecordBatch.from_arrays(arrays, names=keep + ["text", "elements", "parse_error"])
+                texts, errors, pages, size, start = [], [], [], 0, end
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -129,7 +137,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     keep = [f.name for f in pages.schema.fields if f.name != "html"]
     schema = T.StructType(
         [f for f in pages.schema.fields if f.name != "html"]
-        + [T.StructField("text", T.BinaryType()), T.StructField("elements", T.ArrayType(ELEMENT_TYPE))]
+        + [T.StructField("text", T.BinaryType()), T.StructField("elements", T.ArrayType(ELEMENT_TYPE)), T.StructField("parse_error", T.StringType())]
     )
     return pages.mapInArrow(lambda it: _parse_batches(it, keep), schema)
 

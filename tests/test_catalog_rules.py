@@ -111,13 +111,21 @@ def test_crawl_frontier(world):
     captured = {r["url"] for r in world.captures.select("url").collect()}
     root = f"{BASE}/ai-tools/"
     want = {("listing", root + s) for s in world.categories}
-    want |= {("listing", f"{root}{s}?page={n + 1}") for (s, n), (new, kept) in cut.items() if kept and new > 0}
+    want |= {("listing", f"{root}{s}?page={n + 1}") for (s, n), (new, kept) in cut.items() if kept and new > 0 and s in world.categories}
     want |= {("detail", u) for u in first}
     want = {kv for kv in want if kv[1] not in captured}
     got = K.crawl_frontier(world.d.categories(), world.d.cutoff(), world.d.deduped(), world.captures.select("url"))
     assert {(r["kind"], r["url"]) for r in got.collect()} == want
 
 
+def test_crawl_frontier_pages_through_discovered_slugs_only(spark):
+    cut = spark.createDataFrame([("known", 1, 3, True), ("made-up", 1, 3, True)], "slug string, page_num int, new_urls long, kept boolean")
+    none = spark.createDataFrame([], "url string")
+    got = K.crawl_frontier(spark.createDataFrame([("known", "Known")], "slug string, category string"), cut, none, none)
+    root = f"{BASE}/ai-tools/known"
+    assert {tuple(r) for r in got.collect()} == {("listing", root), ("listing", f"{root}?page=2")}
+
+
 def test_unseen_listings(world):
     first, _ = expected_dedup(world, expected_cutoff(world))
     seen = {r["url"] for r in world.seen.collect() if r["url"] is not None}

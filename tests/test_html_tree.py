@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from dirlens.sources.html_tree import parse_page, resolve_url
 
 
@@ -113,3 +115,15 @@ def test_title_and_textarea_hold_text_with_references_decoded():
     assert by_tag(els, "b") == [] and by_tag(els, "p") == []
     assert text_of(text, by_tag(els, "title")[0]) == "a <b> & c"
     assert text_of(text, by_tag(els, "textarea")[0]) == "<p>x</p><"
+
+
+def test_very_long_character_references_are_read_like_short_ones():
+    text, elements = parse_page(f"<p title='&#{'9' * 5000};'>&#{'0' * 5000}65;&#{'9' * 5000};</p>", "https://site.example/")
+    assert text.decode() == "A\ufffd" and dict(elements[-1]["attrs"]) == {"title": "\ufffd"}
+
+
+def test_many_open_elements_and_stray_end_tags_take_linear_time():
+    start = time.process_time()
+    for tags in ("</i>", "</p>", "<li>", "<td>"):
+        parse_page("<p><button>" + "<b>" * 20_000 + tags * 20_000, "https://site.example/")
+    assert time.process_time() - start < 20

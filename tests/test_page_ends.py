@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
 from dirlens.operators.catalog import pagination_cutoff
 from dirlens.sources import sinks
-from dirlens.sources.html_tree import parse_page
+from dirlens.sources import pages
+from dirlens.sources.html_tree import parse_page, parse_raw
 
 
 @pytest.mark.parametrize(
@@ -40,3 +42,15 @@ def test_exports_of_several_files_read_back_in_position_order(spark, tmp_path):
         write(flat, str(tmp_path / write.__name__), ["name"])
         names = [r["name"].lstrip("x") for r in read(spark, str(tmp_path / write.__name__), ["name"]).collect()]
         assert names == [str(i) for i in range(3000)]
+
+
+def test_a_page_that_cannot_be_parsed_is_reported_and_ends_no_job(spark, monkeypatch):
+    def fail(html, url, final_url=None):
+        if "bad" in url:
+            raise ValueError("made up for the test")
+        return parse_raw(html, url, final_url)
+
+    monkeypatch.setattr(pages, "parse_raw", fail)
+    batch = pa.RecordBatch.from_pydict({"url": ["https://site.example/bad", "https://site.example/good"], "html": ["<p>a</p>", "<p>b</p>"]})
+    found = next(pages._parse_batches(iter([batch]), ["url"])).to_pylist()
+    assert [(r["text"], len(r["elements"]), r["parse_error"]) for r in found] == [(b"", 0, "ValueError: made up for the test"), (b"b", 2, None)]
