@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dirlens.llm.columns import BETWEEN_SPACES, LOWER, Words, add_columns, utf8
-from dirlens.operators.components import connected_components
 from dirlens.session import ensure_checkpoint_dir, ship_package
 
 #: Words of a shingle, seed of its hash, and the most differing bits that link two documents.
@@ -157,6 +156,37 @@ def link_fingerprints(fingerprints: DataFrame, radius: int = RADIUS) -> DataFram
     return found.distinct()
 
 
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, component`` for each node of ``links`` (a, b): the smallest node that it can reach.
+
+    Every node has a label, at first the smallest node around it. In each round a node takes
+    the smallest label's label around it and passes it on to the node that its old label names;
+    so whole groups move at once, and a chain of n nodes needs about log2(n) rounds whatever its
+    order. Rounds go through checkpoints in the session's shared folder. Nodes with very many
+    links cost one row per task in the aggregations, and skewed join partitions are split by
+    adaptive execution. Self links are allowed; null nodes are left out.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    known = links.where("a is not null and b is not null").select("a", "b")
+    edges = known.union(known.select("b", "a")).distinct().checkpoint()
+    labels = edges.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label")).checkpoint()
+    while True:
+        above = labels.select(F.col("node").alias("named"), F.col("label").alias("above"))
+        state = labels.join(above, F.col("label") == F.col("named")).select("node", "label", "above").checkpoint()
+        around = edges.join(state, F.col("b") == F.col("node")).groupBy("a").agg(F.min("above").alias("near"))
+        # A node's own offer carries its old label, to tell whether anything has changed.
+        offers = F.array(
+            F.struct("node", F.least("above", "near").alias("label"), F.col("label").alias("old")),
+            F.struct(F.col("label").alias("node"), F.col("near").alias("label"), F.lit(None).alias("old")),
+        )
+        moved = state.join(around, F.col("node") == F.col("a")).select(F.inline(offers)).groupBy("node").agg(
+            F.min("label").alias("label"), F.max("old").alias("old")
+        ).checkpoint()
+        labels = moved.select("node", "label")
+        if moved.where("label <> old").isEmpty():
+            return labels.withColumnRenamed("label", "component")
+
+
 def near_duplicates(docs: DataFrame, radius: int = RADIUS, shingle: int = SHINGLE) -> DataFrame:
     """``doc_id, text_hash, simhash, component, component_id`` for each row of ``docs`` (doc_id, text).
 
@@ -177,10 +207,13 @@ def near_duplicates(docs: DataFrame, radius: int = RADIUS, shingle: int = SHINGL
 
 
 def keep_one_of_each(docs: DataFrame, radius: int = RADIUS, shingle: int = SHINGLE) -> DataFrame:
-    """``docs`` with one row of each near-duplicate group: the smallest doc_id, null last, then text hash."""
-    found = near_duplicates(docs, radius, shingle)
+    """``docs`` with one row of each near-duplicate group: the smallest doc_id, null last, then text hash.
+
+    All columns stay, whatever their names.
+    """
+    found = near_duplicates(docs.select("doc_id", "text"), radius, shingle)
     first = found.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash")).alias("row"))
-    chosen = first.select(F.col("row.doc_id").alias("_id"), F.col("row.text_hash").alias("_hash"))
-    hashed = docs.withColumn("_hash_of_text", F.xxhash64("text"))
-    kept = hashed.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash_of_text") == F.col("_hash")))
-    return kept.dropDuplicates(["doc_id", "_hash_of_text"]).select(*docs.columns)
+    chosen = first.select(F.col("row.doc_id").alias("chosen_id"), F.col("row.text_hash").alias("chosen_hash"))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("hash"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("kept"))
+    kept = rows.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen_id")) & (F.col("hash") == F.col("chosen_hash")))
+    return kept.dropDuplicates(["doc_id", "hash"]).select("kept.*")

@@ -353,6 +353,9 @@ def mark_repeats(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     ship_package(spark)
+    # Columns the work doesn't use get names that can't clash with its own.
+    names = {c: c if c in ("doc_id", "text") else f"other_{i}" for i, c in enumerate(docs.columns) if c.lower() not in ("n_words", "removed_words")}
+    docs = docs.select(*(F.col(f"`{c}`").alias(inner) for c, inner in names.items()))
     largest = F.lit(2**63 - 1)
     place, crc = F.coalesce(F.col("doc_id").cast("long"), largest), F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
     frequent, shards, first_runs = frequent_classes(docs.select(place.alias("place"), "text"))
@@ -377,7 +380,9 @@ def mark_repeats(docs: DataFrame) -> DataFrame:
 
         return work
 
-    return add_columns(matched, "n_words long, removed_words array<int>", make).drop("_place", "_crc", "_spans")
+    return add_columns(matched, "n_words long, removed_words array<int>", make).select(
+        *(F.col(inner).alias(c) for c, inner in names.items()), "n_words", "removed_words"
+    )
 
 
 def kept_digests(marked: DataFrame) -> DataFrame:
