@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dirlens.llm.columns import BETWEEN_SPACES, Words, add_columns, spread, utf8
+from dirlens.llm.columns import add_columns, spread, utf8
 
 #: Learned filters, the bytes that each one sees, the bytes of a chunk and the step from chunk to chunk.
 FILTERS, WIDTH, CHUNK, STEP = 12, 4, 256, 128
@@ -17,19 +17,8 @@ FILTERS, WIDTH, CHUNK, STEP = 12, 4, 256, 128
 SAMPLE_ROWS, SAMPLE_BYTES = 4000, 32 << 20
 #: Chunks whose filter sums are held at once in learning.
 BLOCK = 2048
-#: Inputs: a byte, once more for bytes of a word that repeats the one before it.
-SYMBOLS = 512
-
-
-def symbols(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Each byte, plus 256 in words equal to the word before them in the same text."""
-    words = Words(data, rows, BETWEEN_SPACES)
-    again = np.zeros(len(words), bool)
-    again[1:] = words.ids[1:] == words.ids[:-1]
-    again[words.first[:-1][words.first[:-1] < len(words)]] = False
-    out = data.astype(np.int16)
-    out[spread(words.starts[again], (words.ends - words.starts)[again])] += 256
-    return out
+#: Inputs: the values of a byte.
+SYMBOLS = 256
 
 
 def chunks(text: str) -> np.ndarray:
@@ -37,7 +26,7 @@ def chunks(text: str) -> np.ndarray:
     data, rows = utf8(pa.array([text], pa.string()))
     count = max(1, -(-(len(data) - CHUNK) // STEP) + 1)
     found = np.zeros(STEP * (count - 1) + CHUNK + WIDTH - 1, np.int16)
-    found[: len(data)] = symbols(data, rows)
+    found[: len(data)] = data
     return np.lib.stride_tricks.sliding_window_view(found, CHUNK + WIDTH - 1)[::STEP]
 
 
@@ -65,7 +54,7 @@ class Network:
         moved = rows + behind * np.arange(len(rows))
         begins, ends = moved[:-1], moved[1:] - behind
         found = np.zeros(moved[-1], np.int16)
-        found[spread(begins, ends - begins)] = symbols(data, rows)
+        found[spread(begins, ends - begins)] = data
         sums = self.responses(found)
         sums[spread(ends[:-1], np.full(len(ends) - 1, behind))] = -np.inf
         # Maxima of half chunks first; a chunk is two of them.
