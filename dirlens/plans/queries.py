@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dirlens.operators import alternatives as N
 from dirlens.operators import analysis as A
 from dirlens.operators import catalog as K
 from dirlens.operators import comparisons as M
@@ -471,6 +472,12 @@ def product_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.product_groups(_dir(spark, tables_dir, detail_fields=["official_url"]).matched())
 
 
+def tool_alternatives(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The tools of each tool's subcategory whose texts are most like its own, other entries of the same product aside."""
+    catalog = _dir(spark, tables_dir, detail_fields=["official_url", "full_description", "features"]).matched().checkpoint()
+    return N.tool_alternatives(catalog, M.product_groups(catalog), k)
+
+
 def field_fill_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Week by week, how often each field could be read, to notice changed site markup."""
     return H.field_fill_rates(capture_facts(read_captures(spark, tables_dir), ("listing", "detail")))
