@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from dirlens.llm.columns import LETTERS_DIGITS, LOWER, Words, add_columns, spread, utf8
 from dirlens.llm.fm_index import FMIndex
+from dirlens.session import ensure_checkpoint_dir
 
 #: Words of a window; a shorter benchmark item is one window.
 WINDOW = 10
@@ -107,15 +108,17 @@ def mark_passages(
     repeated ids once. Null texts have no words, null ids are empty. Existing columns of these
     names are replaced.
 
-    The benchmark is a set of queries: tasks hold ``block_bytes`` of it at a time, and a larger
-    one takes a pass over the documents for each block.
+    The benchmark is a set of queries: ``block_bytes`` of it are held at a time. A larger one
+    takes a pass over the documents for each block, which is written to the session's shared
+    checkpoint folder before the next block is read.
     """
     added = "n_words long, hit_words array<int>, hit_items array<string>"
     names = None if keep is None else [*keep, text]
     blocks = item_blocks(benchmark, block_bytes)
     found = add_columns(docs, added, _marker(windows_of(next(blocks, []), window), text, False), text, names, INDEX_BYTES)
     for block in blocks:
-        found = add_columns(found, added, _marker(windows_of(block, window), text, True), text, None, INDEX_BYTES)
+        ensure_checkpoint_dir(docs.sparkSession)
+        found = add_columns(found.checkpoint(), added, _marker(windows_of(block, window), text, True), text, None, INDEX_BYTES)
     return found if keep is None else found.select(*(c for c in found.columns if c != text or text in keep))
 
 
