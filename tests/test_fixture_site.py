@@ -170,17 +170,15 @@ def test_top_categories_and_counts(spark, site):
     assert rows(Q.top_categories(spark, site), "rank", "category", "tools") == [(1, "Writing", 6)]
 
 
-def test_crawl_frontier(spark, site):
+def test_crawl_frontier_leaves_out_undiscovered_slugs(spark, site):
     assert rows(Q.crawl_frontier(spark, site), "kind", "url") == sorted(
         [
             ("detail", f"{T}/my-app?ref=x"),
             ("detail", f"{T}/shared"),
             ("detail", "https://tooldex.example//h.example/tool/odd"),
             ("listing", f"{BASE}/ai-tools/code#top"),
-            ("listing", f"{BASE}/ai-tools/code?page=2"),
             ("listing", f"{BASE}/ai-tools/misc"),
             ("listing", f"{BASE}/ai-tools/seo?page=2"),
-            ("listing", f"{BASE}/ai-tools/unknown?page=2"),
             ("listing", f"{BASE}/ai-tools/x.ai-my_app"),
         ]
     )
