@@ -5,7 +5,7 @@ Both read every usable capture of a page, superseded ones included.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dirlens.operators.cards import CARD_FIELDS
@@ -14,6 +14,12 @@ from dirlens.operators.ranking import with_global_position
 from dirlens.operators.runs import BLOCK, running_totals
 
 
+def week_of(time: Column) -> Column:
+    """The Monday of a time's week."""
+    day = time.cast("date")
+    return F.date_sub(day, F.weekday(day))
+
+
 def field_fill_rates(facts: DataFrame) -> DataFrame:
     """Per week, page source and field: how many pages or cards there were and how many had the field.
 
@@ -22,8 +28,7 @@ def field_fill_rates(facts: DataFrame) -> DataFrame:
     the field 'cards' of listing pages is filled by at least one card. All counts of a page
     are summed in one aggregation of one row per week.
     """
-    day = F.col("fetched_at").cast("date")
-    week = F.date_sub(day, F.weekday(day))
+    week = week_of(F.col("fetched_at"))
     detail, listing = F.col("kind") == "detail", F.col("kind") == "listing"
 
     def filled(value: Column, data_type: str) -> Column:
@@ -77,3 +82,50 @@ def tool_page_history(facts: DataFrame, block: int = BLOCK) -> DataFrame:
     return versions.join(following, ["url", "version"], "left").select(
         "url", F.col("version").cast("int").alias("version"), "valid_from", "valid_to", "captures", *HISTORY_FIELDS
     )
+
+
+def markup_changes(pages: DataFrame) -> DataFrame:
+    """Per week and page kind, the share of captures with each element pattern, beside the week before.
+
+    ``pages`` holds kind, fetched_at and ``patterns`` of every capture. The week before is the
+    kind's previous week with captures; patterns that vanished since then are listed with 0 pages.
+    """
+    dated = pages.select(week_of(F.col("fetched_at")).alias("week"), "kind", "patterns").checkpoint()
+    by_week = Window.partitionBy("kind").orderBy("week")  # one row per week
+    weeks = dated.groupBy("kind", "week").agg(F.count(F.lit(1)).alias("total")).select(
+        "kind", "week", "total", F.lag("total").over(by_week).alias("previous_total"), F.lead("week").over(by_week).alias("next_week")
+    ).checkpoint()
+    counts = dated.select("kind", "week", F.explode("patterns").alias("pattern")).groupBy("kind", "week", "pattern").agg(F.count(F.lit(1)).alias("pages"))
+    # Each count stands in its own week, and in the next as the previous one.
+    places = F.array(
+        F.struct(F.col("week"), F.col("pages"), F.lit(0).cast("long").alias("previous_pages")),
+        F.struct(F.col("next_week").alias("week"), F.lit(0).cast("long").alias("pages"), F.col("pages").alias("previous_pages")),
+    )
+    moved = counts.join(weeks.select("kind", "week", "next_week"), ["kind", "week"]).select("kind", "pattern", F.inline(places))
+    summed = moved.filter(F.col("week").isNotNull()).groupBy("kind", "week", "pattern").agg(
+        F.sum("pages").alias("pages"), F.sum("previous_pages").alias("previous_pages")
+    )
+    return summed.join(weeks, ["kind", "week"]).select(
+        "week", "kind", "pattern", "total", "pages", (F.col("pages") / F.col("total")).alias("share"),
+        (F.col("previous_pages") / F.col("previous_total")).alias("previous_share"),
+    )
+
+
+#: Registers of a distinct-count summary, as a power of two: estimates err by about 0.8%.
+SUMMARY_SIZE = 14
+
+
+def weekly_summaries(listed: DataFrame) -> DataFrame:
+    """One mergeable summary of the distinct tool URLs of each category and week in ``listed`` (category, fetched_at, url)."""
+    week = week_of(F.col("fetched_at")).alias("week")
+    return listed.groupBy("category", week).agg(F.hll_sketch_agg("url", SUMMARY_SIZE).alias("summary"))
+
+
+def category_reach(summaries: DataFrame) -> DataFrame:
+    """About how many different tools each category listed in every span between two of its weeks, from summaries alone."""
+    starts = summaries.select("category", F.col("week").alias("from_week"))
+    spans = starts.join(summaries, "category").filter(F.col("week") >= F.col("from_week"))
+    so_far = Window.partitionBy("category", "from_week").orderBy("week").rowsBetween(Window.unboundedPreceding, 0)
+    return spans.select(
+        "category", "from_week", F.col("week").alias("to_week"), F.hll_sketch_estimate(F.hll_union_agg("summary").over(so_far)).alias("tools")
+    )

@@ -18,6 +18,7 @@ from dirlens.operators import cards as C
 from dirlens.operators import catalog as K
 from dirlens.operators import details as D
 from dirlens.operators import taxonomy as T
+from dirlens.operators.links import link_targets
 from dirlens.session import ensure_checkpoint_dir
 from dirlens.site import DEFAULT_SITE, SiteProfile
 from dirlens.sources.captures import scan_pages, usable_captures
@@ -42,9 +43,16 @@ def parsed_pages(
 
 
 def facts_of(
-    parsed: DataFrame, site: SiteProfile = DEFAULT_SITE, detail_fields: list[str] | None = None, with_details: bool = True
+    parsed: DataFrame,
+    site: SiteProfile = DEFAULT_SITE,
+    detail_fields: list[str] | None = None,
+    with_details: bool = True,
+    with_targets: bool = False,
 ) -> DataFrame:
-    """Per-page facts: links for index pages, cards for listings, details for detail pages if wanted."""
+    """Per-page facts: links for index pages, cards for listings, details for detail pages if wanted.
+
+    ``with_targets`` adds the site's URLs that any page links to.
+    """
     text, elements, kind = F.col("text"), F.col("elements"), F.col("kind")
     fields = (detail_fields or list(D.DETAIL_TYPES)) if with_details else []
     staged = parsed.select(
@@ -62,6 +70,7 @@ def facts_of(
             "cards"
         ),
         *([F.when(kind == "detail", D.detail_struct(text, elements, fields, site, staged=True)).alias("detail")] if fields else []),
+        *([link_targets(elements, site).alias("targets")] if with_targets else []),
     )
 
 

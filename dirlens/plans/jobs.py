@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dirlens.operators import catalog as K
+from dirlens.operators import history as H
+from dirlens.operators import links as N
 from dirlens.operators import runs as R
 from dirlens.operators import taxonomy as T
-from dirlens.plans.directory import ALL_KINDS, LISTING_KINDS, Directory, directory
+from dirlens.operators.cards import card_urls, explode_cards
+from dirlens.plans.directory import ALL_KINDS, LISTING_KINDS, Directory, capture_facts, directory, facts_of, parsed_pages
 from dirlens.session import ensure_checkpoint_dir, partitions_for
 from dirlens.site import DEFAULT_SITE, SiteProfile
 from dirlens.sources import sinks
@@ -146,6 +149,39 @@ def fetch_audit_job(
     return audit
 
 
+def link_check_job(captures: DataFrame, out_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
+    """The state of every link target; links that need a repair go to ``repairs``, one row for each page URL."""
+    ensure_checkpoint_dir(captures.sparkSession)
+    parsed = parsed_pages(captures, [*ALL_KINDS, "other"], site)
+    links = N.page_links(parsed.select("url", N.link_targets(F.col("elements"), site).alias("targets"))).checkpoint()
+    checked = N.link_check(links, captures).checkpoint()
+    broken = checked.filter(F.col("state") != "ok").select(F.col("url").alias("target"), "state", "moved_to")
+    links.join(broken, "target").write.mode("overwrite").parquet(f"{out_dir}/repairs")
+    return checked
+
+
+def page_importance_job(captures: DataFrame, out_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
+    """The weight of every captured or missing page by the links to it; missing pages go to ``next_urls``, most important first."""
+    ensure_checkpoint_dir(captures.sparkSession)
+    parsed = parsed_pages(captures, [*ALL_KINDS, "other"], site)
+    facts = facts_of(parsed, site, with_details=False, with_targets=True).checkpoint()
+    d = Directory(facts, site)
+    missing = K.crawl_frontier(d.categories(), d.cutoff(), d.deduped(), captures.select("url"), site)
+    weighed = N.page_importance(facts, missing, N.page_links(facts)).checkpoint()
+    ordered = weighed.filter(~F.col("captured")).orderBy(F.desc("importance"), "url")
+    ordered.select("url", "importance").write.mode("overwrite").parquet(f"{out_dir}/next_urls")
+    return weighed
+
+
+def category_reach_job(captures: DataFrame, out_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
+    """Distinct tools of each category in every span of weeks, answered from the ``summaries`` it writes, one for each week."""
+    categories = directory(captures, site, ("index",)).categories().select("slug", "category")
+    pages = capture_facts(captures, ("listing",), site=site)
+    cards = card_urls(explode_cards(pages, F.col("cards"), [], ["slug", "fetched_at"]), site)
+    H.weekly_summaries(cards.join(categories, "slug")).write.mode("overwrite").parquet(f"{out_dir}/summaries")
+    return H.category_reach(captures.sparkSession.read.parquet(f"{out_dir}/summaries"))
+
+
 def merge_rows(prior_catalog: DataFrame, current: DataFrame) -> DataFrame:
     """Prior export rows in (run_id, position) order, then this crawl's rows in arrival order."""
     fields = [c for c in K.LISTING_FIELDS]

@@ -15,17 +15,19 @@ from dirlens.operators import analysis as A
 from dirlens.operators import catalog as K
 from dirlens.operators import comparisons as M
 from dirlens.operators import history as H
+from dirlens.operators import lineage as G
 from dirlens.operators import runs as R
 from dirlens.operators import taxonomy as T
 from dirlens.operators.cards import CARD_FIELDS, LISTING_COLUMNS, card_urls
 from dirlens.plans import jobs as J
 from dirlens.plans.directory import ALL_KINDS, LISTING_KINDS, PAGE_META, Directory, capture_facts, directory, parsed_pages
-from dirlens.session import work_dir
+from dirlens.session import ensure_checkpoint_dir, work_dir
 from dirlens.site import DEFAULT_SITE, SiteProfile
 from dirlens.sources import sinks
-from dirlens.sources.captures import read_captures, read_table
+from dirlens.sources.captures import read_captures, read_table, usable_captures
 from dirlens.sources.captures import scan_pages as _scan_pages
 from dirlens.sources.pages import page_elements as _page_elements
+from dirlens.sources.pages import page_patterns
 
 CARD_KEY = ["page_id", "card_id"]
 
@@ -488,6 +490,31 @@ def tool_page_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.tool_page_history(capture_facts(read_captures(spark, tables_dir), ("detail",), H.HISTORY_FIELDS))
 
 
+def markup_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Week by week, which element patterns appear on each page kind or vanish from it."""
+    ensure_checkpoint_dir(spark)
+    pages = usable_captures(read_captures(spark, tables_dir), DEFAULT_SITE, [*ALL_KINDS, "other"])
+    return H.markup_changes(page_patterns(pages.select("kind", "fetched_at", "html")))
+
+
+def category_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About how many different tools each category listed in any span of weeks, from stored weekly summaries."""
+    return J.category_reach_job(read_captures(spark, tables_dir), work_dir(spark, "category-reach"))
+
+
+# -- links between pages --------------------------------------------------------------------
+
+
+def link_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checks every link between the directory's own pages; writes those that need a repair."""
+    return J.link_check_job(read_captures(spark, tables_dir), work_dir(spark, "link-check"))
+
+
+def page_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighs every page by the links that lead to it; writes the missing ones in that order for the next crawl."""
+    return J.page_importance_job(read_captures(spark, tables_dir), work_dir(spark, "page-importance"))
+
+
 # -- run analytics --------------------------------------------------------------------------
 
 
@@ -538,4 +565,9 @@ def fetch_capture_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def capture_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored capture with the crawl run and the attempt that fetched it."""
+    return G.capture_lineage(read_captures(spark, tables_dir), read_table(spark, tables_dir, "fetch_log"))
+
+
 __all__ = [name for name in dir() if not name.startswith("_")] + ["LISTING_COLUMNS"]

@@ -318,6 +318,36 @@ class _Builder(HTMLParser):
         return b"".join(self.chunks), self.elements
 
 
+class _StartTags(_Builder):
+    """Reads a page's markup like the tree builder, but only notes which tags with which classes start."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.patterns: set[str] = set()
+
+    def handle_starttag(self, tag, attrs):
+        if not self.template_depth:
+            classes = next((value for name, value in attrs if name == "class"), None) or ""
+            self.patterns.add(".".join([tag, *sorted(set(re.split("[ \t\n\f]+", classes)) - {""})]))
+        if tag == "template":
+            self.template_depth += 1
+
+    def handle_endtag(self, tag):
+        if tag == "template" and self.template_depth:
+            self.template_depth -= 1
+
+    def handle_data(self, data):
+        pass
+
+
+def start_patterns(html: str) -> list[str]:
+    """The distinct start tags of a page, each with its classes in order, as in ``div.card.new``."""
+    reader = _StartTags()
+    reader.feed(LONG_REFERENCE.sub(_short_reference, normalize_newlines(html)))
+    reader.close()
+    return sorted(reader.patterns)
+
+
 RAW_FIELDS = ("node_id", "end_id", "parent_id", "prev_id", "next_id", "depth", "tag", "attrs", "ts", "te")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dirlens.session import ship_package
-from dirlens.sources.html_tree import parse_raw
+from dirlens.sources.html_tree import parse_raw, start_patterns
 
 ELEMENT_TYPE = T.StructType(
     [
@@ -142,6 +142,26 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     return pages.mapInArrow(lambda it: _parse_batches(it, keep), schema)
 
 
+def _patterns_or_none(html: str) -> list[str]:
+    try:
+        return start_patterns(html)
+    except Exception:  # a page that can't be read has no patterns, and never ends a job
+        return []
+
+
+def page_patterns(pages: DataFrame) -> DataFrame:
+    """``pages`` with ``patterns``, the distinct start tags and classes of each page, in place of ``html``."""
+    ship_package(pages.sparkSession)
+    keep = [f for f in pages.schema.fields if f.name != "html"]
+
+    def read(batches):
+        for batch in batches:
+            patterns = pa.array(map(_patterns_or_none, batch.column("html").to_pylist()), pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in keep), patterns], names=[*(f.name for f in keep), "patterns"])
+
+    return pages.mapInArrow(read, T.StructType([*keep, T.StructField("patterns", T.ArrayType(T.StringType()))]))
+
+
 ELEMENT_COLUMNS = ["node_id", "end_id", "parent_id", "prev_id", "next_id", "depth", "tag", "attrs", "abs_url"]
 
 

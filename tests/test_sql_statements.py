@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from dirlens.operators import catalog as K
+from dirlens.operators import lineage as G
 from dirlens.operators import runs as R
 from dirlens.plans import queries as Q
 from dirlens.sources import captures as C
@@ -21,6 +22,7 @@ CASES = [
     ("run_throughput", Q.run_throughput, R.RUN_THROUGHPUT_SQL, ["run_events"]),
     ("recent_errors", Q.recent_errors, R.RECENT_ERRORS_SQL, ["run_events"]),
     ("open_tasks", Q.open_tasks, R.OPEN_TASKS_SQL, ["run_events"]),
+    ("capture_lineage", Q.capture_lineage, G.CAPTURE_LINEAGE_SQL, ["captures", "fetch_log"]),
 ]
 
 
