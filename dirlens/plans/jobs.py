@@ -9,6 +9,7 @@ from dirlens.operators import catalog as K
 from dirlens.operators import history as H
 from dirlens.operators import links as N
 from dirlens.operators import runs as R
+from dirlens.operators import search as S
 from dirlens.operators import taxonomy as T
 from dirlens.operators.cards import card_urls, explode_cards
 from dirlens.plans.directory import ALL_KINDS, LISTING_KINDS, Directory, capture_facts, directory, facts_of, parsed_pages
@@ -173,6 +174,13 @@ def page_importance_job(captures: DataFrame, out_dir: str, site: SiteProfile = D
     return weighed
 
 
+def search_index_job(captures: DataFrame, out_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
+    """The word index of the catalog, as written to ``index`` for searches."""
+    catalog = directory(captures, site, detail_fields=["full_description", "features"]).matched().checkpoint()
+    S.write_index(S.word_index(catalog), f"{out_dir}/index")
+    return captures.sparkSession.read.parquet(f"{out_dir}/index")
+
+
 def category_reach_job(captures: DataFrame, out_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Distinct tools of each category in every span of weeks, answered from the ``summaries`` it writes, one for each week."""
     categories = directory(captures, site, ("index",)).categories().select("slug", "category")

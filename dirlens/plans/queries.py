@@ -480,6 +480,11 @@ def tool_alternatives(spark: SparkSession, tables_dir: str, k: int = 5) -> DataF
     return N.tool_alternatives(catalog, M.product_groups(catalog), k)
 
 
+def search_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes a word index of the catalog, so that searches find and rank tools without reading their texts."""
+    return J.search_index_job(read_captures(spark, tables_dir), work_dir(spark, "search-index"))
+
+
 def field_fill_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Week by week, how often each field could be read, to notice changed site markup."""
     return H.field_fill_rates(capture_facts(read_captures(spark, tables_dir), ("listing", "detail")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -158,6 +158,46 @@ def run_run_timeline(spark: SparkSession, source: str, out_dir: str) -> DataFram
     return current_rows(spark, out_dir, ["run_id", "minute"])
 
 
+def fetch_cells(fetch_log: DataFrame, gap: str, lateness: str | None = None) -> DataFrame:
+    """What each run did with each URL in every stretch of time as long as ``gap``.
+
+    All aggregates stay the same when a row is repeated. With a ``lateness``, rows further
+    behind the newest may be ignored, and the state of stretches before that is dropped.
+    """
+    rows = fetch_log.withColumn("at", F.col("ts"))
+    if lateness is not None:  # watermarks need a time with a zone; UTC has no gaps
+        rows = rows.withColumn("at", F.concat(F.col("ts").cast("string"), F.lit("Z")).cast("timestamp")).withWatermark("at", lateness)
+    retry_due = F.col("error").isNotNull() & (F.col("attempt") < F.col("max_retries"))
+    row = F.struct("ts", "attempt", "max_retries", "status", F.xxhash64("error"))
+    return rows.groupBy("run_id", "url", F.window("at", gap).alias("cell")).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.every(retry_due).alias("stalled"), F.collect_set(row).alias("rows")
+    )
+
+
+def stalled_visits(cells: DataFrame, gap: str) -> DataFrame:
+    """Visits, with at most ``gap`` between neighbouring attempts, that broke off with retries left.
+
+    Attempts in one cell always belong to one visit, so only the cells' ends are compared. A
+    run has at most one cell for each URL and ``gap`` of its duration, however many rows.
+    """
+    in_order = Window.partitionBy("run_id", "url").orderBy("cell")
+    begins = F.col("first_ts") > F.lag("last_ts").over(in_order) + F.expr(f"INTERVAL '{gap}'")
+    marked = cells.withColumn("begins", F.coalesce(begins, F.lit(True)).cast("int"))
+    visits = marked.withColumn("visit", F.sum("begins").over(in_order)).groupBy("run_id", "url", "visit").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum(F.size("rows")).alias("attempts"), F.every("stalled").alias("stalled")
+    )
+    return visits.filter("stalled").select("run_id", "url", "first_ts", "last_ts", "attempts")
+
+
+def run_stalled_fetches(
+    spark: SparkSession, source: str, out_dir: str, gap: str = "2 minutes", lateness: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Run the fetch log to the end of its input; late rows correct earlier reports, and rerunning with the same out_dir resumes."""
+    query = _upsert_batches(fetch_cells(read_stream(spark, source, max_files_per_trigger), gap, lateness), out_dir)
+    query.awaitTermination()
+    return stalled_visits(current_rows(spark, out_dir, ["run_id", "url", "cell"]), gap)
+
+
 # -- the catalog, republished while pages stream in ----------------------------------------
 
 

@@ -49,3 +49,9 @@ def stream_run_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams run events and keeps a minute-by-minute timeline of each run current."""
     _prepare(spark)
     return I.run_run_timeline(spark, _table(tables_dir, "run_events"), work_dir(spark, "stream-run-timeline"))
+
+
+def stream_stalled_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams fetch attempts and reports page fetches that broke off while retries were left."""
+    _prepare(spark)
+    return I.run_stalled_fetches(spark, _table(tables_dir, "fetch_log"), work_dir(spark, "stream-stalled-fetches"))
