@@ -27,6 +27,8 @@ WINDOW, GRAM = 13, 2
 SHARD_WORDS, COPIES = 800_000, 2.9
 #: Indexes built one after the other from what is sent to a shard; they share the words' spelling.
 PARTS = 18
+#: Tasks that shards are dealt to at most; beyond, a task goes through several shards in turn.
+MOST_TASKS = 20_000
 #: Text bytes that are packed at once. Larger pieces repeat fewer words' spelling.
 PACKED_BYTES = 4 << 20
 #: Grams are counted in so many classes; frequent classes are avoided where a window has others.
@@ -363,7 +365,10 @@ def mark_repeats(docs: DataFrame) -> DataFrame:
         docs.select(place.alias("place"), crc.alias("crc"), "text"), PACKED, lambda: lambda batch: pack(batch, frequent, shards, first_runs),
         piece_bytes=PACKED_BYTES,
     )
-    found = packed.groupBy("shard").applyInArrow(search_shard, "place long, crc long, spans array<int>")
+    # Shards are dealt to tasks in turn; by a hash, several could meet in one task while others have none.
+    tasks = min(shards, MOST_TASKS)
+    dealt = packed.withColumn("task", F.col("shard") % tasks).repartitionById(tasks, "task")
+    found = dealt.groupBy("task", "shard").applyInArrow(search_shard, "place long, crc long, spans array<int>")
     spans = found.groupBy(F.col("place").alias("_place"), F.col("crc").alias("_crc")).agg(F.flatten(F.collect_list("spans")).alias("_spans")).checkpoint()
     matched = docs.join(spans, (place == F.col("_place")) & (crc == F.col("_crc")), "left")
 
