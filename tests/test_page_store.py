@@ -63,6 +63,8 @@ def test_a_small_delivery_writes_few_buckets(spark):
     second = store.deliver(spark.createDataFrame([newer], SCHEMA))
     written = {r[0] for r in store.pages().where(f"version = {second}").select("bucket").distinct().collect()}
     assert len(written) == 1 and store.pages().where(f"version = {first}").count() > 0
+    stored_html = spark.read.parquet(f"{store.path}/pages").groupBy("version").count().collect()
+    assert dict(map(tuple, stored_html)) == {first: 120, second: 1}  # no page's HTML is written anew
     assert stored(store.pages()) == scanned(spark, [*rows, newer])
 
 
