@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 
+from dirlens.sources import html_tree
 from dirlens.sources.html_tree import parse_page, resolve_url
 
 
@@ -127,3 +128,28 @@ def test_many_open_elements_and_stray_end_tags_take_linear_time():
     for tags in ("</i>", "</p>", "<li>", "<td>"):
         parse_page("<p><button>" + "<b>" * 20_000 + tags * 20_000, "https://site.example/")
     assert time.process_time() - start < 20
+
+
+def test_plain_links_of_a_page_need_no_resolving_of_their_own(monkeypatch):
+    resolved = []
+    monkeypatch.setattr(html_tree, "resolve_url", lambda base, ref: resolved.append(ref) or resolve_url(base, ref))
+    links = "".join(f'<a href="/tool/t{i}?page={i}">x</a><a href="https://other.example/{i}">y</a>' for i in range(500))
+    _, elements = html_tree.parse_page(links, "https://tooldex.example/tool/a")
+    assert len(resolved) < 5
+    assert [e["abs_url"] for e in elements if e["tag"] == "a"][:2] == ["https://tooldex.example/tool/t0?page=0", "https://other.example/0"]
+
+
+def test_page_links_resolve_like_single_urls():
+    refs = [
+        "/", "/a/b.html", "/a/../b", "/.a", "/a//b", "//x.example/z", "/a/?q=1&r=2", "/a?", "/a#f", "/a;p", "/é", " /a", "?q", "", "b",
+        "https://x.example", "https://x.example/", "http://x.example/a/", "https://X.example/a", "https://x.example:443/a", "mailto:a@x.example",
+    ]
+    for base in ["https://tooldex.example/tool/a", "https://tooldex.example", "http://u@H.example:80/a?b#c", "ftp://x.example/a", "", None]:
+        resolve = html_tree.url_resolver(base)
+        assert [resolve(ref) for ref in refs] == [resolve_url(base, ref) for ref in refs]
+
+
+def test_tags_read_alike_however_they_are_written():
+    plain = '<div class="a" id="b&amp;c"><script type="x">1<2</script><p title="">t</p><br></div>'
+    odd = "<DIV class='a'  id=b&amp;c ><SCRIPT type=x>1<2</SCRIPT ><P title=''>t</P ><BR></DIV >"
+    assert html_tree.parse_page(plain, None) == html_tree.parse_page(odd, None)
